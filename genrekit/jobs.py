@@ -308,3 +308,203 @@ def union_corpora(spark: SparkSession, tables: str) -> DataFrame:
         "label", "text",
     )
     return files.unionByName(crawled)
+
+
+# ---- training, stored models and scoring ------------------------------------------------
+
+from genrekit.operators import lsi as LSI  # noqa: E402
+from genrekit.plans import score as SC  # noqa: E402
+from genrekit.plans import train as TR  # noqa: E402
+from genrekit.plans.model import StageStore, load_model, save_model, stage_key  # noqa: E402
+from genrekit.session import workspace  # noqa: E402
+from genrekit.sources import fs  # noqa: E402
+from genrekit.sources.tables import table_path  # noqa: E402
+
+TRAINING_TABLES = ("lyric_files", "stop_words", "lexicon")
+
+
+def _training_inputs(spark: SparkSession, tables: str):
+    return documents(spark, tables), lexicon(spark, tables), stop_list(spark, tables)
+
+
+def _input_key(spark: SparkSession, tables: str, names=TRAINING_TABLES) -> str:
+    return fs.fingerprint(spark, [table_path(tables, n) for n in names])
+
+
+def _train_fresh(spark: SparkSession, tables: str, params: TR.TrainParams) -> TR.TrainResult:
+    docs, lex, sw = _training_inputs(spark, tables)
+    root = fresh_workspace(spark, "training")
+    return TR.train(spark, docs, lex, sw, root, params, _input_key(spark, tables))
+
+
+def stored_model(spark: SparkSession, tables: str, params: TR.TrainParams = TR.TrainParams()):
+    """The model trained on the folder's lyric corpus, trained once and then reused.
+
+    The model is kept under a key made of the input files' fingerprint and the parameters,
+    so a changed input or parameter trains a new one.
+    """
+    key = _input_key(spark, tables)
+    root = workspace(spark, "models", stage_key(key, sorted(vars(params).items())))
+    store = StageStore(spark, root)
+    found = store.find("model", "saved")
+    if found is not None:
+        return load_model(spark, found[0])
+    docs, lex, sw = _training_inputs(spark, tables)
+    result = TR.train(spark, docs, lex, sw, f"{root}/stages", params, key)
+    path = store.open("model", "saved")
+    save_model(result.model, path)
+    store.close(path, {})
+    return load_model(spark, path)
+
+
+def train_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Train on the lyric corpus (fitting features on all documents); train and test error."""
+    return _train_fresh(spark, tables, TR.TrainParams()).metrics
+
+
+def train_fit_on_train(spark: SparkSession, tables: str) -> DataFrame:
+    """As train_classifier, with vocabulary, IDF and topics fitted on the train split only."""
+    return _train_fresh(spark, tables, TR.TrainParams(fit_on="train")).metrics
+
+
+def train_from_stored(spark: SparkSession, tables: str) -> DataFrame:
+    """Interrupt training after the TF-IDF stage, then resume from the stored stages.
+
+    A stale stage (other parameters) stored beside it is not picked up, and the resumed run
+    reuses tokens, vocabulary and TF-IDF instead of recomputing them.
+    """
+    docs, lex, sw = _training_inputs(spark, tables)
+    key = _input_key(spark, tables)
+    root = fresh_workspace(spark, "training")
+    try:
+        TR.train(spark, docs, lex, sw, root, TR.TrainParams(min_df=6), key, stop_after="vocab")
+    except TR.TrainingInterrupted:
+        pass
+    try:
+        TR.train(spark, docs, lex, sw, root, TR.TrainParams(), key, stop_after="tfidf")
+    except TR.TrainingInterrupted:
+        pass
+    result = TR.train(spark, docs, lex, sw, root, TR.TrainParams(), key)
+    if not {"tokens", "vocab", "tfidf"} <= set(result.reused):
+        raise RuntimeError(f"resumed run did not reuse the stored stages: {result.reused}")
+    return result.metrics
+
+
+def train_on_crawled(spark: SparkSession, tables: str) -> DataFrame:
+    """Build and store the crawled corpus, then train and evaluate on it."""
+    corpus = _stored_crawl_corpus(spark, tables)
+    docs = corpus.select(
+        F.concat_ws("/", "label", F.col("n").cast("string")).alias("doc_id"), "label", "text"
+    )
+    root = fresh_workspace(spark, "training")
+    key = _input_key(spark, tables, ("genre_sources", "playlist_pages", "song_pages",
+                                     "stop_words", "lexicon"))
+    return TR.train(spark, docs, lexicon(spark, tables), stop_list(spark, tables), root,
+                    TR.TrainParams(), key).metrics
+
+
+def model_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Save the trained model as tables, load it back, and check it predicts the same."""
+    model = stored_model(spark, tables)
+    path = fresh_workspace(spark, "model-copy")
+    save_model(model, path)
+    reloaded = load_model(spark, path)
+    texts = read_table(spark, tables, "score_sheet").select(F.col("entry_text").alias("text"))
+    before = SC.score_distinct(model, texts).select(SC.KEY, F.col("label_id").alias("a"))
+    after = SC.score_distinct(reloaded, texts).select(SC.KEY, F.col("label_id").alias("b"))
+    differing = before.join(after, SC.KEY, "full_outer").where(
+        ~F.col("a").eqNullSafe(F.col("b"))
+    ).count()
+    if differing:
+        raise RuntimeError(f"reloaded model changes {differing} predictions")
+    return reloaded.vocab.select("token", "token_id", "df", "idf")
+
+
+def classify_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Label every sheet text with the stored model."""
+    model = stored_model(spark, tables)
+    sheet = read_table(spark, tables, "score_sheet")
+    return SC.classify(model, sheet, "entry_text").select(
+        "workbook", "sheet_row", "entry_name", "n_known", "label"
+    )
+
+
+def batch_classify(spark: SparkSession, tables: str) -> DataFrame:
+    """Label a whole sheet and write ``name<TAB>label`` lines; returns the file read back."""
+    model = stored_model(spark, tables)
+    rows = sheet_rows(read_table(spark, tables, "score_sheet"))
+    path = fresh_workspace(spark, "predictions")
+    labelled = SC.classify(model, rows, "text").select("name", "label")
+    SC.write_predictions(labelled, path)
+    SC.write_predictions(labelled, path)
+    return SC.read_predictions(spark, path)
+
+
+def classify_song_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Label the lyric of the current successful fetch of every song URL."""
+    model = stored_model(spark, tables)
+    texts = C.song_texts(read_table(spark, tables, "song_pages"))
+    return SC.classify(model, texts, "text").select("url", "page_id", "n_known", "label")
+
+
+def score_tfidf(spark: SparkSession, tables: str) -> DataFrame:
+    """TF-IDF weights of sheet texts under the corpus vocabulary, one row per sheet row."""
+    _, vocab = _vocabulary(spark, tables)
+    sheet = read_table(spark, tables, "score_sheet")
+    key = F.coalesce(F.col("entry_text"), F.lit(""))
+    distinct = sheet.select(key.alias("_k")).distinct()
+    tokens = TK.doc_to_tokens(distinct, ["_k"], lexicon(spark, tables), stop_list(spark, tables),
+                              text_col="_k")
+    weights = V.tfidf(tokens, vocab, ["_k"])
+    return sheet.withColumn("_k", key).join(weights, "_k").select(
+        "workbook", "sheet_row", "token_id", "weight"
+    )
+
+
+def _lsi_on_corpus(spark: SparkSession, tables: str):
+    tokens, vocab = _vocabulary(spark, tables)
+    weights = materialize(V.tfidf(tokens, vocab, ["doc_id"]))
+    basis, sigma = LSI.fit(weights, vocab.count())
+    return tokens, weights, basis, sigma
+
+
+def lsi_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank-50 truncated SVD of the corpus TF-IDF matrix; stores basis and spectrum."""
+    _, weights, basis, sigma = _lsi_on_corpus(spark, tables)
+    root = fresh_workspace(spark, "lsi")
+    LSI.basis_table(spark, basis).write.parquet(f"{root}/basis")
+    LSI.spectrum_table(spark, sigma, LSI.frobenius_sq(weights)).write.parquet(f"{root}/spectrum")
+    return spark.read.parquet(f"{root}/spectrum")
+
+
+def lsi_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank-50 topic features of every document, stored grouped by label."""
+    tokens, weights, basis, sigma = _lsi_on_corpus(spark, tables)
+    table = materialize(LSI.basis_table(spark, basis))
+    feats = LSI.project(weights, table, len(sigma), ["doc_id"], rows=tokens).join(
+        tokens.select("doc_id", "label"), "doc_id"
+    )
+    path = fresh_workspace(spark, "features")
+    feats.write.partitionBy("label").parquet(path)
+    return spark.read.schema("doc_id string, features array<double>, label string").parquet(
+        path
+    ).select("doc_id", "label", "features")
+
+
+def svm_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-class linear weights fitted on the train split's topic features."""
+    model = stored_model(spark, tables)
+    return model.weights.select("label_id", "label", "w", "b")
+
+
+def vectors_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the corpus TF-IDF vectors as one dataset per label and read them back."""
+    tokens, vocab = _vocabulary(spark, tables)
+    path = fresh_workspace(spark, "vectors")
+    CS.write_vectors(V.tfidf(tokens, vocab, ["doc_id", "label"]), path)
+    return CS.read_vectors(spark, path)
+
+
+def vectors_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Store vectors without a label column, then recover labels from the storage layout."""
+    return vectors_write(spark, tables)

@@ -44,14 +44,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs_and_path(spark, path)
     stream = fs.open(jpath)
     try:
-        chunks = []
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 65536)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        return b"".join(chunks).decode("utf-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
