@@ -21,6 +21,14 @@ from genrekit.operators.ordering import materialize
 from genrekit.plans import corpus_store as CS
 from genrekit.plans import crawl as C
 from genrekit.session import fresh_workspace
+from genrekit.operators import lsi as LSI
+from genrekit.operators import sketches as SK
+from genrekit.plans import score as SC
+from genrekit.plans import train as TR
+from genrekit.plans.model import StageStore, load_model, save_model, stage_key
+from genrekit.session import workspace
+from genrekit.sources import fs
+from genrekit.sources.tables import table_path
 from genrekit.sources.corpus import corpus_audit as _audit
 from genrekit.sources.corpus import corpus_documents
 from genrekit.sources.tables import read_table
@@ -285,19 +293,6 @@ def corpus_write(spark: SparkSession, tables: str) -> DataFrame:
     return CS.read_corpus(spark, path).select("label", "n", "text")
 
 
-def corpus_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Store an early crawl, merge the full crawl into it twice, and read it back."""
-    sources, playlists, songs = _crawl_inputs(spark, tables)
-    early = songs.where(F.col("fetched_at") < F.lit("2026-01-01 00:00:00").cast("timestamp"))
-    root = fresh_workspace(spark, "corpus-merge")
-    first = C.build_corpus(sources, playlists, early, SITE_PREFIX)
-    CS.merge_corpus(spark, root, first)
-    full = materialize(C.build_corpus(sources, playlists, songs, SITE_PREFIX))
-    CS.merge_corpus(spark, root, full)
-    CS.merge_corpus(spark, root, full)
-    return CS.current_corpus(spark, root)
-
-
 def union_corpora(spark: SparkSession, tables: str) -> DataFrame:
     files = documents(spark, tables).select(
         F.lit("files").alias("source"), "doc_id", "label", "text"
@@ -312,13 +307,6 @@ def union_corpora(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- training, stored models and scoring ------------------------------------------------
 
-from genrekit.operators import lsi as LSI  # noqa: E402
-from genrekit.plans import score as SC  # noqa: E402
-from genrekit.plans import train as TR  # noqa: E402
-from genrekit.plans.model import StageStore, load_model, save_model, stage_key  # noqa: E402
-from genrekit.session import workspace  # noqa: E402
-from genrekit.sources import fs  # noqa: E402
-from genrekit.sources.tables import table_path  # noqa: E402
 
 TRAINING_TABLES = ("lyric_files", "stop_words", "lexicon")
 
@@ -508,3 +496,15 @@ def vectors_write(spark: SparkSession, tables: str) -> DataFrame:
 def vectors_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Store vectors without a label column, then recover labels from the storage layout."""
     return vectors_write(spark, tables)
+
+
+# ---- one-pass sketches -----------------------------------------------------------------
+
+def approx_doc_freq(spark: SparkSession, tables: str) -> DataFrame:
+    """Document frequencies of the frequent tokens, estimated in one bounded-memory pass."""
+    return SK.frequent_doc_tokens(corpus_tokens(spark, tables))
+
+
+def approx_vocab_size(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct tokens per label and (label null) over all documents."""
+    return SK.distinct_tokens(corpus_tokens(spark, tables))

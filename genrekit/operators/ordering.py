@@ -22,10 +22,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint into ``spark.checkpoint.dir``."""
     from genrekit.session import checkpoint_root
 
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

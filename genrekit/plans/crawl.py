@@ -24,6 +24,16 @@ LYRIC_TAG = "div"
 LYRIC_ID = "lyric-content"
 
 
+def lyric_element(html: Column) -> Column:
+    """Text of the page's lyric element (null without one)."""
+    return element_text(html, LYRIC_TAG, LYRIC_ID)
+
+
+def lyric_text(html: Column) -> Column:
+    """The lyric with its credit lines cut off: what follows the last ASCII colon."""
+    return strip_credits(lyric_element(html))
+
+
 def seed_expand(sources: DataFrame) -> DataFrame:
     """``(source_group, source_pos, label, url)``, one row per list element, URL as stored."""
     return sources.select(
@@ -107,7 +117,7 @@ def dedup_titles(sources: DataFrame, playlist_pages: DataFrame, site_prefix: str
 def page_lookup(links: DataFrame, song_pages: DataFrame) -> DataFrame:
     """Every link with the ``page_id`` of its current successful fetch (null if none)."""
     latest = latest_song_pages(song_pages).select("url", "page_id")
-    return links.join(latest, "url", "left")
+    return links.join(latest, "url", "left").select(*links.columns, "page_id")
 
 
 def song_texts(song_pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
@@ -120,8 +130,7 @@ def song_texts(song_pages: DataFrame, urls: DataFrame | None = None) -> DataFram
     if urls is not None:
         latest = latest.join(urls.select("url").distinct(), "url", "left_semi")
     pages = song_pages.select("page_id", "html").join(latest, "page_id")
-    raw = element_text(F.col("html"), LYRIC_TAG, LYRIC_ID)
-    return pages.select("url", "page_id", raw.alias("raw")).withColumn(
+    return pages.select("url", "page_id", lyric_element(F.col("html")).alias("raw")).withColumn(
         "text", strip_credits(F.col("raw"))
     )
 
