@@ -62,24 +62,70 @@ def corpus_tokens(spark: SparkSession, tables: str, mode: str = TK.BEST) -> Data
 
 # ---- corpus scan and simple projections ------------------------------------------------
 
+# Reference SQL: files at lyrics/<label>/<name>, decoded as UTF-8.
+CORPUS_SCAN_SQL = """
+SELECT path AS doc_id, split_part(path, '/', 2) AS label, decode(content) AS text
+FROM lyric_files
+WHERE len(string_split(path, '/')) = 3
+"""
+
+
 def corpus_scan(spark: SparkSession, tables: str) -> DataFrame:
     """One labelled document per file directly under a genre folder."""
     return documents(spark, tables)
 
 
+# Reference SQL: every stored file with its status, label and emptiness.
+CORPUS_AUDIT_SQL = """
+SELECT path,
+       CASE WHEN len(string_split(path, '/')) > 3 THEN 'too_deep'
+            WHEN len(string_split(path, '/')) < 3 THEN 'top_level'
+            WHEN try(decode(content)) IS NOT NULL THEN 'document'
+            ELSE 'bad_encoding' END AS status,
+       CASE WHEN len(string_split(path, '/')) = 3 THEN split_part(path, '/', 2) END AS label,
+       octet_length(content) = 0 AS empty
+FROM lyric_files
+"""
+
+
 def corpus_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored file with whether it is read as a document, and why not."""
     return _audit(read_table(spark, tables, "lyric_files"))
 
 
+# Reference SQL: documents per label.
+CLASS_COUNTS_SQL = """
+SELECT split_part(path, '/', 2) AS label, count(*)::BIGINT AS n_docs
+FROM lyric_files WHERE len(string_split(path, '/')) = 3
+GROUP BY 1
+"""
+
+
 def class_counts(spark: SparkSession, tables: str) -> DataFrame:
     return L.class_counts(documents(spark, tables))
 
 
+# Reference SQL: distinct labels numbered in code-point order.
+LABEL_CATALOG_SQL = """
+SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_id
+FROM (SELECT DISTINCT split_part(path, '/', 2) AS label
+      FROM lyric_files WHERE len(string_split(path, '/')) = 3)
+"""
+
+
 def label_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return L.label_catalog(documents(spark, tables))
 
 
+# Reference SQL: each document's label and its catalog position.
+LABEL_ENCODE_SQL = """
+WITH docs AS (
+  SELECT path AS doc_id, split_part(path, '/', 2) AS label
+  FROM lyric_files WHERE len(string_split(path, '/')) = 3)
+SELECT doc_id, label, (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS label_id FROM docs
+"""
+
+
 def label_encode(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     return L.label_encode(docs.select("doc_id", "label"), L.label_catalog(docs)).select(
@@ -87,6 +133,17 @@ def label_encode(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Reference SQL: documents numbered within their label by doc_id.
+NUMBER_IN_LABEL_SQL = """
+WITH docs AS (
+  SELECT path AS doc_id, split_part(path, '/', 2) AS label
+  FROM lyric_files WHERE len(string_split(path, '/')) = 3)
+SELECT doc_id, label,
+       (row_number() OVER (PARTITION BY label ORDER BY doc_id) - 1)::BIGINT AS n
+FROM docs
+"""
+
+
 def number_in_label(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).select("doc_id", "label")
     return L.number_in_label(docs, "doc_id", "n").select(
@@ -94,10 +151,29 @@ def number_in_label(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Reference SQL: train when the first 8 hex digits of md5('42:' || doc_id) / 2^32 < 0.8.
+HOLDOUT_SPLIT_SQL = """
+SELECT path AS doc_id, split_part(path, '/', 2) AS label,
+       CASE WHEN ('0x' || substr(md5('42:' || path), 1, 8))::UBIGINT / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS split
+FROM lyric_files WHERE len(string_split(path, '/')) = 3
+"""
+
+
 def holdout_split(spark: SparkSession, tables: str) -> DataFrame:
     return S.holdout_split(documents(spark, tables).select("doc_id", "label"))
 
 
+# Reference SQL: one row per newline-separated piece, empty pieces kept.
+SPLIT_LINES_SQL = """
+WITH docs AS (
+  SELECT path AS doc_id, decode(content) AS text
+  FROM lyric_files WHERE len(string_split(path, '/')) = 3)
+SELECT doc_id, (g.i - 1)::INTEGER AS line_no, string_split(text, chr(10))[g.i] AS line
+FROM docs, LATERAL (SELECT unnest(range(1, len(string_split(text, chr(10))) + 1)) AS i) g
+"""
+
+
 def split_lines(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     return docs.select(
@@ -105,10 +181,26 @@ def split_lines(spark: SparkSession, tables: str) -> DataFrame:
     ).select("doc_id", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
+# Reference SQL: text without U+3000.
+REMOVE_CHARS_SQL = """
+SELECT path AS doc_id, replace(decode(content), chr(12288), '') AS text
+FROM lyric_files WHERE len(string_split(path, '/')) = 3
+"""
+
+
 def remove_chars(spark: SparkSession, tables: str) -> DataFrame:
     return documents(spark, tables).select("doc_id", TX.remove_chars(F.col("text")).alias("text"))
 
 
+# Reference SQL: Han runs are spaced out, then runs of letters, marks and numbers taken.
+TOKENIZE_SQL = """
+SELECT path AS doc_id,
+       regexp_extract_all(regexp_replace(decode(content), '(\\p{Han}+)', ' \\1 ', 'g'),
+                          '[\\p{L}\\p{M}\\p{N}]+') AS tokens
+FROM lyric_files WHERE len(string_split(path, '/')) = 3
+"""
+
+
 def tokenize(spark: SparkSession, tables: str) -> DataFrame:
     return TK.tokenize(documents(spark, tables), ["doc_id"])
 
@@ -143,10 +235,22 @@ def doc_to_tokens_cut_all(spark: SparkSession, tables: str) -> DataFrame:
     return corpus_tokens(spark, tables, TK.ALL)
 
 
+# Reference SQL: the distinct stop words, compared exactly.
+STOPWORDS_SCAN_SQL = """
+SELECT DISTINCT word FROM stop_words
+"""
+
+
 def stopwords_scan(spark: SparkSession, tables: str) -> DataFrame:
     return stop_list(spark, tables)
 
 
+# Reference SQL: the sheet's first two columns as name and text.
+BATCH_INPUT_SCAN_SQL = """
+SELECT entry_name AS name, entry_text AS text FROM score_sheet
+"""
+
+
 def batch_input_scan(spark: SparkSession, tables: str) -> DataFrame:
     return sheet_rows(read_table(spark, tables, "score_sheet"))
 
@@ -219,10 +323,30 @@ def _crawl_inputs(spark: SparkSession, tables: str):
     )
 
 
+# Reference SQL: one row per start URL with its position in the list.
+SEED_EXPAND_SQL = """
+SELECT source_group, (g.i - 1)::INTEGER AS source_pos, label, urls[g.i] AS url
+FROM genre_sources, LATERAL (SELECT unnest(range(1, len(urls) + 1)) AS i) g
+"""
+
+
 def seed_expand(spark: SparkSession, tables: str) -> DataFrame:
     return C.seed_expand(read_table(spark, tables, "genre_sources"))
 
 
+# Reference SQL: the latest status-200 fetch per URL and the URL's fetch count.
+LATEST_SONG_PAGES_SQL = """
+WITH ranked AS (
+  SELECT url, page_id, fetched_at, http_status,
+         count(*) OVER (PARTITION BY url) AS n_fetches,
+         row_number() OVER (PARTITION BY url, http_status = 200
+                            ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS r
+  FROM song_pages)
+SELECT url, page_id, fetched_at, n_fetches::BIGINT AS n_fetches
+FROM ranked WHERE http_status = 200 AND r = 1
+"""
+
+
 def latest_song_pages(spark: SparkSession, tables: str) -> DataFrame:
     return C.latest_song_pages(read_table(spark, tables, "song_pages"))
 

@@ -27,7 +27,6 @@ from genrekit.functions.text import all_digits, is_han_run, remove_chars, runs
 BEST = "best"
 ALL = "all"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
 
 
 def tokenize(docs: DataFrame, id_cols: list[str], text_col: str = "text",
