@@ -30,9 +30,10 @@ from genrekit.operators.ordering import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPICS = 50
-OVERSAMPLE = 60
-MAX_ITER = 60
-RITZ_TOL = 1e-11
+OVERSAMPLE = 200
+MAX_ITER = 40
+# Stop when no leading singular value moves by more than this share between passes.
+SIGMA_TOL = 1e-7
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
 SEED = 42
 
@@ -67,49 +68,82 @@ def _row_products(lengths, idx, val, block):
     return out
 
 
-def _gram_pass_partition(block_bc, width):
+def _gram_pass_partition(block_bc, chunk_rows: int):
+    """Per task: ``A_part^T (A_part Z)`` summed over the task's rows, emitted as dense
+    binary row-chunks of the result (only chunks the task touched)."""
+
     def run(batches):
+        z = block_bc.value
+        acc = np.zeros_like(z)
+        touched = np.zeros(z.shape[0], dtype=bool)
         for pdf in batches:
             lengths, idx, val = _csr(pdf)
             if len(idx) == 0:
                 continue
-            z = block_bc.value
-            y = _row_products(lengths, idx, val, z)
-            rows = np.repeat(np.arange(len(lengths)), lengths)
-            contrib = val[:, None] * y[rows]
-            order = np.argsort(idx, kind="stable")
-            sidx = idx[order]
-            uniq, first = np.unique(sidx, return_index=True)
-            sums = np.add.reduceat(contrib[order], first, axis=0)
-            yield pd.DataFrame({"token_id": uniq.astype(np.int32), "vec": list(sums)})
+            offsets = np.concatenate([[0], np.cumsum(lengths)])
+            # Cut the batch into row ranges of about SLICE_VALUES / width entries, so the
+            # (entries x width) temporaries stay small whatever the batch size.
+            per_slice = max(1, SLICE_VALUES // z.shape[1])
+            row = 0
+            while row < len(lengths):
+                end = int(np.searchsorted(offsets, offsets[row] + per_slice, side="right"))
+                end = max(end - 1, row + 1)
+                lo, hi = offsets[row], offsets[end]
+                if hi > lo:
+                    sl = lengths[row:end]
+                    si, sv = idx[lo:hi], val[lo:hi]
+                    y = _row_products(sl, si, sv, z)
+                    rows = np.repeat(np.arange(len(sl)), sl)
+                    order = np.argsort(si, kind="stable")
+                    uniq, first = np.unique(si[order], return_index=True)
+                    acc[uniq] += np.add.reduceat(sv[order, None] * y[rows[order]], first, axis=0)
+                    touched[uniq] = True
+                row = end
+        chunks = np.unique(np.nonzero(touched)[0] // chunk_rows)
+        yield pd.DataFrame(
+            {"chunk": chunks.astype(np.int32),
+             "data": [acc[c * chunk_rows:(c + 1) * chunk_rows].tobytes() for c in chunks]}
+        )
 
     return run
 
 
-def _sum_by_token(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("token_id").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("vec"))).alias("vec")
-    )
+def _sum_chunks(width: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for blob in pdf["data"]:
+            part = np.frombuffer(blob, dtype=np.float64)
+            total = part.copy() if total is None else total + part
+        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
 
+    return run
 
-def _to_matrix(rows, n_tokens: int, width: int) -> np.ndarray:
-    out = np.zeros((n_tokens, width))
-    for r in rows:
-        out[r["token_id"]] = r["vec"]
-    return out
+
+CHUNK_ROWS = 1024
+SLICE_VALUES = 8_000_000
 
 
 def _broadcast_gram(packed: DataFrame, z: np.ndarray) -> np.ndarray:
+    """One distributed pass ``A^T (A Z)``; partial sums are reduced per row-chunk on the
+    cluster, so the driver receives each chunk of the result once."""
     spark = packed.sparkSession
     bc = spark.sparkContext.broadcast(z)
+    width = z.shape[1]
     try:
         partials = packed.select("idx", "val").mapInPandas(
-            _gram_pass_partition(bc, z.shape[1]), "token_id int, vec array<double>"
+            _gram_pass_partition(bc, CHUNK_ROWS), "chunk int, data binary"
         )
-        rows = _sum_by_token(partials).collect()
+        rows = partials.groupBy("chunk").applyInPandas(
+            _sum_chunks(width), "chunk int, data binary"
+        ).collect()
     finally:
         bc.unpersist()
-    return _to_matrix(rows, z.shape[0], z.shape[1])
+    out = np.zeros_like(z)
+    for r in rows:
+        block = np.frombuffer(r["data"], dtype=np.float64).reshape(-1, width)
+        start = r["chunk"] * CHUNK_ROWS
+        out[start:start + block.shape[0]] = block
+    return out
 
 
 # ---- passes expressed as joins -----------------------------------------------------------
@@ -163,11 +197,14 @@ def _orthonormal(z: np.ndarray) -> np.ndarray:
 
 
 def _settled(prev, cur, k: int) -> bool:
-    if prev is None:
-        return False
-    a, b = prev[:k], cur[:k]
-    scale = np.maximum(np.abs(b), 1e-300)
-    return bool(np.max(np.abs(a - b) / scale) < RITZ_TOL)
+    """True when the leading ``k`` singular values (square roots of the Ritz values) moved
+    by less than ``SIGMA_TOL`` relative since the previous pass."""
+    if prev is None or k == 0:
+        return prev is not None
+    a = np.sqrt(np.maximum(prev[:k], 0.0))
+    b = np.sqrt(np.maximum(cur[:k], 0.0))
+    scale = np.maximum(b, 1e-300)
+    return bool(np.max(np.abs(a - b) / scale) < SIGMA_TOL)
 
 
 def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
