@@ -1,4 +1,4 @@
-"""Shared Spark session and test-data location for the test suite."""
+"""Shared Spark session, scratch folder and test-data location for the test suite."""
 
 import os
 import tempfile
@@ -10,14 +10,19 @@ from genrekit.session import apply_recommended_conf
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="genrekit-tests-")
+def scratch():
+    return tempfile.mkdtemp(prefix="genrekit-tests-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .appName("genrekit-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
@@ -42,3 +47,9 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
