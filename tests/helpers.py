@@ -60,8 +60,13 @@ def all_words(run: str, lexicon: dict, longest: int) -> list[str]:
     return [run[i:i + s] for i, s in sorted(spans)]
 
 
+_COSTS: dict = {}
+
+
 def segment(text: str, lexicon: dict, mode: str = "best") -> list[str]:
-    costs, unknown, longest = lexicon_costs(lexicon)
+    if id(lexicon) not in _COSTS:
+        _COSTS[id(lexicon)] = (lexicon, lexicon_costs(lexicon))
+    costs, unknown, longest = _COSTS[id(lexicon)][1]
     out = []
     for r in runs(text):
         if not is_han(r):
