@@ -64,7 +64,8 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Paths are made relative to ``root`` and prefixed with the root's own name, so the same
     three-part rule applies as for a stored table of files. Spark's file listing skips names
-    that start with ``.`` or ``_``, so such files never become documents here.
+    that start with ``.`` or ``_`` and empty files, so those never become documents here;
+    a stored table of files keeps them.
     """
     root = root.rstrip("/")
     raw = (
