@@ -134,3 +134,31 @@ def test_too_few_labels_fails_clearly(spark, scratch):
     stops = spark.createDataFrame([], "word string")
     with pytest.raises(ValueError, match="at least two labels"):
         TR.train(spark, docs, lex, stops, os.path.join(scratch, "one-label"), TR.TrainParams(min_df=1))
+
+
+def _objective_gradient(x, labels, cls, w, b, c=1.0):
+    xt = np.hstack([x, np.ones((len(x), 1))])
+    y = np.where(labels == cls, 1.0, -1.0)
+    wt = np.append(w, b)
+    margin = np.maximum(1 - y * (xt @ wt), 0)
+    return wt - 2 * c * (margin * y) @ xt
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_svm_solution_is_stationary(spark, n_classes):
+    from genrekit.operators import svm
+
+    rng = np.random.default_rng(7)
+    centers = rng.normal(size=(n_classes, 5)) * 2
+    labels = rng.integers(0, n_classes, 300)
+    x = centers[labels] + rng.normal(size=(300, 5))
+    rows = spark.createDataFrame(
+        [(x[i].tolist(), int(labels[i])) for i in range(300)], "features array<double>, label_id int"
+    ).repartition(4)
+    fitted = svm.fit(rows, n_classes, 5)
+    assert [f[0] for f in fitted] == list(range(n_classes))
+    if n_classes == 2:
+        assert fitted[0][1] == [0.0] * 5 and fitted[0][2] == 0.0
+    for cls, w, b in fitted[1:] if n_classes == 2 else fitted:
+        grad = _objective_gradient(x, labels, cls, np.array(w), b)
+        assert np.linalg.norm(grad) < 1e-4
