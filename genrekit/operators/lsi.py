@@ -31,6 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPICS = 50
 OVERSAMPLE = 200
+# Block Krylov: block width, most passes, and the driver memory all blocks may take.
+KRYLOV_BLOCK = 150
+KRYLOV_PASSES = 16
+KRYLOV_LIMIT_BYTES = 2 * 1024 * 1024 * 1024
+# Singular values below this share of the largest count as zero (numeric rank).
+RANK_TOL = 1e-6
 MAX_ITER = 40
 # Stop when no leading singular value moves by more than this share between passes.
 SIGMA_TOL = 1e-7
@@ -209,9 +215,14 @@ def _settled(prev, cur, k: int) -> bool:
 
 def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
         oversample: int = OVERSAMPLE, max_iter: int = MAX_ITER,
-        broadcast_limit: int = BROADCAST_LIMIT_BYTES):
+        broadcast_limit: int = BROADCAST_LIMIT_BYTES, krylov_limit: int = KRYLOV_LIMIT_BYTES):
     """Fit the topic basis from ``(doc_id, token_id, weight)`` rows.
 
+    Three methods, chosen by the size of what the driver must hold: block Krylov iteration
+    when all Krylov blocks fit ``krylov_limit``; subspace iteration with one broadcast block
+    when that block fits ``broadcast_limit``; otherwise subspace iteration with every pass
+    expressed as joins, so nothing that grows with the vocabulary sits on one machine.
+
     Returns ``(basis, sigma)``: a ``tokens x k`` NumPy basis when it fits the broadcast
     limit or a ``(token_id, loadings)`` DataFrame otherwise, and the ``k`` singular values.
     ``k`` is reduced to the numeric rank of the matrix.
@@ -222,6 +233,10 @@ def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
     n_docs = entries.select("doc_key").distinct().count()
     width = int(max(1, min(k + oversample, n_tokens, n_docs)))
     rng = np.random.default_rng(seed)
+    krylov_width = int(max(1, min(KRYLOV_BLOCK, n_tokens, n_docs)))
+    if n_tokens * krylov_width * (KRYLOV_PASSES + 1) * 8 <= krylov_limit:
+        packed = materialize(pack_rows(entries, ["doc_key"]))
+        return _fit_krylov(packed, n_tokens, krylov_width, k, rng)
     if n_tokens * width * 8 <= broadcast_limit:
         packed = materialize(pack_rows(entries, ["doc_key"]))
         z = _orthonormal(rng.standard_normal((n_tokens, width)))
@@ -235,14 +250,61 @@ def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
                 break
             prev = lam
             z = _orthonormal(zn)
-        rank = int(np.sum(lam > max(lam[0], 0.0) * 1e-20)) if lam[0] > 0 else 0
-        k_eff = max(0, min(k, rank))
+        k_eff = _numeric_rank(lam, k)
         basis = z @ vecs[:, :k_eff]
         basis = _flip(basis)
         return basis, np.sqrt(np.maximum(lam[:k_eff], 0.0))
     return _fit_by_joins(entries, n_tokens, width, k, seed, max_iter)
 
 
+def _numeric_rank(lam: np.ndarray, k: int) -> int:
+    """Topics kept: at most ``k``, and only singular values above 1e-6 of the largest."""
+    if len(lam) == 0 or lam[0] <= 0:
+        return 0
+    return int(min(k, np.sum(lam > lam[0] * RANK_TOL ** 2)))
+
+
+def _orthonormal_against(w: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
+    """Columns spanning what ``w`` adds to ``blocks`` (two rounds of Gram-Schmidt, then QR);
+    directions already covered (to rounding) are dropped."""
+    scale = max(np.linalg.norm(w), 1e-300)
+    for _ in range(2):
+        for q in blocks:
+            w = w - q @ (q.T @ w)
+    q, r = np.linalg.qr(w)
+    keep = np.abs(np.diag(r)) > scale * 1e-10
+    return q[:, keep]
+
+
+def _fit_krylov(packed: DataFrame, n_tokens: int, width: int, k: int, rng):
+    """Block Krylov iteration (block Lanczos with full reorthogonalisation).
+
+    Pass ``i`` computes ``W_i = A^T A Q_i`` for the newest orthonormal block ``Q_i``; the
+    Ritz values of ``A^T A`` on the span of all blocks converge far faster than those of plain
+    subspace iteration (Musco & Musco 2015), so fewer passes over the corpus are needed.
+    """
+    blocks = [_orthonormal(rng.standard_normal((n_tokens, width)))]
+    products: list[np.ndarray] = []
+    prev = None
+    for _ in range(KRYLOV_PASSES):
+        products.append(_broadcast_gram(packed, blocks[-1]))
+        q = np.hstack(blocks[:len(products)])
+        t = q.T @ np.hstack(products)
+        lam, vecs = np.linalg.eigh((t + t.T) / 2)
+        lam, vecs = lam[::-1], vecs[:, ::-1]
+        k_now = min(k, len(lam))
+        if k_now == k and _settled(prev, lam, k):
+            break
+        prev = lam if k_now == k else None
+        nxt = _orthonormal_against(products[-1], blocks)
+        if nxt.shape[1] == 0:
+            break
+        blocks.append(nxt)
+    k_eff = _numeric_rank(lam, k)
+    basis = _flip(q @ vecs[:, :k_eff])
+    return basis, np.sqrt(np.maximum(lam[:k_eff], 0.0))
+
+
 def _fit_by_joins(entries: DataFrame, n_tokens: int, width: int, k: int, seed: int,
                   max_iter: int):
     spark = entries.sparkSession
@@ -269,8 +331,7 @@ def _fit_by_joins(entries: DataFrame, n_tokens: int, width: int, k: int, seed: i
             break
         prev = lam
         z_df = _cholesky_orthonormal(zn, width)
-    rank = int(np.sum(lam > max(lam[0], 0.0) * 1e-20)) if lam[0] > 0 else 0
-    k_eff = max(0, min(k, rank))
+    k_eff = _numeric_rank(lam, k)
     basis = materialize(_apply_small(z_df, vecs[:, :k_eff]))
     return _flip_distributed(basis, k_eff), np.sqrt(np.maximum(lam[:k_eff], 0.0))
 
