@@ -399,11 +399,9 @@ def project(weights: DataFrame, basis: DataFrame, k: int, id_cols: list[str],
     scaled = weights.join(basis, "token_id").select(
         *id_cols, F.transform("loadings", lambda x: x * F.col("weight")).alias("v")
     )
-    summed = scaled.groupBy(*id_cols).agg(F.collect_list("v").alias("_vs")).select(
-        *id_cols,
-        F.aggregate("_vs", zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias(
-            "features"
-        ),
+    # A partial (map-side combined) vector sum per row: no row's entries are ever gathered.
+    summed = scaled.groupBy(*id_cols).agg(
+        vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("features")
     )
     if rows is None:
         return summed
