@@ -14,14 +14,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genrekit.session import checkpoint_root, fresh_workspace
+
 ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint into ``spark.checkpoint.dir``."""
-    from genrekit.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -29,7 +29,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def _bucket_column(df: DataFrame, key_cols: list[str], n_rows: int):
     n_buckets = max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
     if n_buckets == 1:
-        return F.lit(0)
+        return None
     key = F.struct(*[F.col(c) for c in key_cols])
     modulus = max(1, n_rows // (SAMPLES_PER_BUCKET * n_buckets))
     sample = (
@@ -40,7 +40,7 @@ def _bucket_column(df: DataFrame, key_cols: list[str], n_rows: int):
     )
     keys = [r["k"] for r in sample]
     if len(keys) < 2:
-        return F.lit(0)
+        return None
     step = len(keys) / n_buckets
     bounds = sorted({int(i * step) for i in range(1, n_buckets)})
     bound_keys = [keys[i] for i in bounds if 0 < i < len(keys)]
@@ -68,7 +68,20 @@ def sequential_ids(
     if not stored:
         df = materialize(df)
     n_rows = df.count()
-    bucketed = df.withColumn("_bucket", _bucket_column(df, key_cols, n_rows))
+    bucket = _bucket_column(df, key_cols, n_rows)
+    if _is_single_bucket(bucket):
+        # Up to ROWS_PER_BUCKET keys: one window per group numbers them, no offsets needed.
+        return df.withColumn(
+            id_col,
+            (F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)) - 1)
+            .cast("int"),
+        )
+    # Store the bucket of every key once as a table: later stages group by it and join on
+    # it, and a plain table read carries no derived constraints into those plans.
+    spark = df.sparkSession
+    path = fresh_workspace(spark, "numbering")
+    df.withColumn("_bucket", bucket).write.parquet(path)
+    bucketed = spark.read.parquet(path)
     local = bucketed.withColumn(
         "_local",
         F.row_number().over(
@@ -87,3 +100,7 @@ def sequential_ids(
         .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def _is_single_bucket(bucket) -> bool:
+    return bucket is None
