@@ -162,3 +162,14 @@ def test_svm_solution_is_stationary(spark, n_classes):
     for cls, w, b in fitted[1:] if n_classes == 2 else fitted:
         grad = _objective_gradient(x, labels, cls, np.array(w), b)
         assert np.linalg.norm(grad) < 1e-4
+
+
+def test_small_lsi_by_joins_matches(small):
+    """The path for vocabularies too large to broadcast gives the same spectrum."""
+    _, tokens, vocab = small
+    weights = V.tfidf(tokens, vocab, ["doc_id"])
+    basis, sigma = lsi.fit(weights, vocab.count(), k=50, broadcast_limit=0, krylov_limit=0,
+                           max_iter=6)
+    assert np.allclose(sigma, [2.190890, 2.049390, 0.894427, 0.447214], atol=1e-6)
+    # Tokens without any weight (here 'song', idf 0) have zero loadings and no stored row.
+    assert basis.count() == weights.select("token_id").distinct().count()
