@@ -559,6 +559,15 @@ def classify_song_pages(spark: SparkSession, tables: str) -> DataFrame:
     return SC.classify(model, texts, "text").select("url", "page_id", "n_known", "label")
 
 
+def label_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Which genres get mixed up: documents per (split, true label, predicted label) under the
+    stored model, with the same seeded split as training."""
+    model = stored_model(spark, tables)
+    params = model.params
+    return SC.confusion(model, documents(spark, tables), int(params.get("seed", S.SEED)),
+                        float(params.get("train_fraction", S.TRAIN_FRACTION)))
+
+
 def score_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF weights of sheet texts under the corpus vocabulary, one row per sheet row."""
     _, vocab = _vocabulary(spark, tables)

@@ -173,3 +173,13 @@ def test_small_lsi_by_joins_matches(small):
     assert np.allclose(sigma, [2.190890, 2.049390, 0.894427, 0.447214], atol=1e-6)
     # Tokens without any weight (here 'song', idf 0) have zero loadings and no stored row.
     assert basis.count() == weights.select("token_id").distinct().count()
+
+
+def test_confusion_agrees_with_error_rates(trained):
+    docs, _, _, _, result = trained
+    metrics = {r["split"]: (r["n"], r["err_count"]) for r in result.metrics.collect()}
+    counts = SC.confusion(result.model, docs).collect()
+    for split, (n, errors) in metrics.items():
+        rows = [r for r in counts if r["split"] == split]
+        assert sum(r["n_docs"] for r in rows) == n
+        assert sum(r["n_docs"] for r in rows if r["label"] != r["predicted"]) == errors
