@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,19 @@ def sheet_rows(sheet: DataFrame) -> DataFrame:
         F.col(cols[0]).cast("string").alias("name"),
         F.col(cols[1]).cast("string").alias("text"),
     )
+
+
+def read_sheet(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Read a sheet of texts to label as ``(name, text)``.
+
+    CSV files have a header row and may hold quoted multi-line cells; other formats (such as
+    Parquet) are read as they are. Columns are taken by position.
+    """
+    if fmt == "csv":
+        df = (
+            spark.read.option("header", True).option("multiLine", True)
+            .option("escape", '"').option("encoding", "UTF-8").csv(path)
+        )
+    else:
+        df = spark.read.format(fmt).load(path)
+    return sheet_rows(df)

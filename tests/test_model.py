@@ -183,3 +183,23 @@ def test_confusion_agrees_with_error_rates(trained):
         rows = [r for r in counts if r["split"] == split]
         assert sum(r["n_docs"] for r in rows) == n
         assert sum(r["n_docs"] for r in rows if r["label"] != r["predicted"]) == errors
+
+
+def test_batch_scoring_of_a_csv_sheet(spark, trained, scratch):
+    from genrekit.sources.wordlists import read_sheet
+
+    _, _, _, _, result = trained
+    path = os.path.join(scratch, "sheet.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('song,lyric\n'
+                'a,the moon\n'
+                'a,"two\nlines"\n'
+                'b,qqxzv wwzzq\n'
+                'c,\n'
+                ' d ,moon song\n')
+    rows = read_sheet(spark, path)
+    out = os.path.join(scratch, "sheet-labels")
+    SC.write_predictions(SC.classify(result.model, rows, "text").select("name", "label"), out)
+    back = SC.read_predictions(spark, out).collect()
+    assert sorted(r["name"] for r in back) == [" d ", "a", "a", "b", "c"]
+    assert all(r["label"] for r in back)
