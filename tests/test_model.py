@@ -203,3 +203,17 @@ def test_batch_scoring_of_a_csv_sheet(spark, trained, scratch):
     back = SC.read_predictions(spark, out).collect()
     assert sorted(r["name"] for r in back) == [" d ", "a", "a", "b", "c"]
     assert all(r["label"] for r in back)
+
+
+def test_stage_store_reuses_only_complete_attempts(spark, scratch):
+    from genrekit.plans.model import StageStore
+
+    store = StageStore(spark, os.path.join(scratch, "stages"))
+    partial = store.open("vocab", "k1")
+    spark.range(3).write.parquet(f"{partial}/vocab")
+    assert store.find("vocab", "k1") is None
+    done = store.open("vocab", "k1")
+    spark.range(3).write.parquet(f"{done}/vocab")
+    store.close(done, {"size": 3})
+    assert store.find("vocab", "k1") == (done, {"size": 3})
+    assert store.find("vocab", "k2") is None
