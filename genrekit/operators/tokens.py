@@ -26,6 +26,8 @@ from genrekit.functions.text import all_digits, is_han_run, remove_chars, runs
 
 BEST = "best"
 ALL = "all"
+# Stop lists up to this size are embedded in the plan; larger ones are applied by a join.
+MAX_INLINE_STOP_WORDS = 2000
 
 
 
@@ -171,17 +173,37 @@ def clean_dictionary(dictionary: DataFrame, stop_words: DataFrame | None,
 def assemble(run_rows: DataFrame, dictionary: DataFrame, id_cols: list[str]) -> DataFrame:
     """Join run occurrences with the dictionary and regroup each row's pieces in order."""
     joined = run_rows.join(dictionary, "run", "left")
+    return _regroup(joined.select(*id_cols, "run_no", "pieces"), id_cols)
+
+
+def _regroup(parts: DataFrame, id_cols: list[str]) -> DataFrame:
+    """``(*id_cols, run_no, pieces)`` -> ``(*id_cols, tokens)`` in run order; null pieces
+    (a document without runs, or a run left with nothing) add no tokens."""
     part = F.when(F.col("pieces").isNotNull(), F.struct("run_no", "pieces"))
-    return joined.groupBy(*id_cols).agg(F.array_sort(F.collect_list(part)).alias("_parts")).select(
+    return parts.groupBy(*id_cols).agg(F.array_sort(F.collect_list(part)).alias("_parts")).select(
         *id_cols, F.flatten(F.col("_parts.pieces")).alias("tokens")
     )
 
 
+def _split_assemble(run_rows: DataFrame, lexicon: DataFrame, mode: str, id_cols: list[str],
+                    keep=None) -> DataFrame:
+    """Only Han runs go through the segmentation dictionary (built once per distinct Han run
+    and joined back); other runs are their own single piece, filtered in place."""
+    keep = keep or (lambda pieces: pieces)
+    run = F.col("run")
+    han = run_rows.where(run.isNotNull() & is_han_run(run))
+    dictionary = segment_dictionary(han, lexicon, mode).select("run", keep(F.col("pieces")).alias("pieces"))
+    han_parts = han.join(dictionary, "run").select(*id_cols, "run_no", "pieces")
+    other_parts = run_rows.where(run.isNull() | ~is_han_run(run)).select(
+        *id_cols, "run_no", F.when(run.isNotNull(), keep(F.array(run))).alias("pieces")
+    )
+    return _regroup(han_parts.unionByName(other_parts), id_cols)
+
+
 def segment(docs: DataFrame, id_cols: list[str], lexicon: DataFrame, mode: str = BEST,
             text_col: str = "text") -> DataFrame:
     """Segmented tokens per row, ``(*id_cols, tokens)``, in text order."""
-    rr = doc_runs(docs, id_cols, text_col)
-    return assemble(rr, segment_dictionary(rr, lexicon, mode), id_cols)
+    return _split_assemble(doc_runs(docs, id_cols, text_col), lexicon, mode, id_cols)
 
 
 def filter_tokens(tokens: DataFrame, id_cols: list[str], stop_words: DataFrame | None,
@@ -200,6 +222,16 @@ def filter_tokens(tokens: DataFrame, id_cols: list[str], stop_words: DataFrame |
     )
 
 
+def _inline_stop_list(stop_words: DataFrame | None) -> list[str] | None:
+    """The distinct stop words when there are few enough to embed in the plan, else None."""
+    if stop_words is None:
+        return []
+    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+    if words.count() > MAX_INLINE_STOP_WORDS:
+        return None
+    return [r["word"] for r in words.collect()]
+
+
 def doc_to_tokens(docs: DataFrame, id_cols: list[str], lexicon: DataFrame,
                   stop_words: DataFrame | None, mode: str = BEST,
                   text_col: str = "text") -> DataFrame:
@@ -208,8 +240,19 @@ def doc_to_tokens(docs: DataFrame, id_cols: list[str], lexicon: DataFrame,
     Per line: delete U+3000, segment, drop stop words and all-digit tokens; lines are joined
     in order. A newline never belongs to a run, so cutting the whole text into runs gives the
     same runs as cutting each line; the line split therefore needs no separate explode.
+    A small stop list is applied inside each run's piece array; a large one by a join.
     """
     cleaned = docs.select(*id_cols, remove_chars(F.col(text_col)).alias("_text"))
     rr = doc_runs(cleaned, id_cols, "_text")
-    dictionary = clean_dictionary(segment_dictionary(rr, lexicon, mode), stop_words, True)
-    return assemble(rr, dictionary, id_cols)
+    stops = _inline_stop_list(stop_words)
+    if stops is None:
+        dictionary = clean_dictionary(segment_dictionary(rr, lexicon, mode), stop_words, True)
+        return assemble(rr, dictionary, id_cols)
+    stop_array = F.array(*[F.lit(w) for w in stops]).cast("array<string>")
+
+    def keep(pieces):
+        return F.filter(
+            pieces, lambda p: ~F.array_contains(stop_array, p) & ~all_digits(p)
+        )
+
+    return _split_assemble(rr, lexicon, mode, id_cols, keep)
