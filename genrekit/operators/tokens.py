@@ -75,21 +75,34 @@ def _candidates(han_runs: DataFrame, costs: DataFrame, longest: int) -> DataFram
 
 
 def _best_pieces(edges: Column, run: Column) -> Column:
-    """Right-to-left dynamic program over ``edges`` (start, len, cost), then the walk."""
+    """Right-to-left dynamic program over ``edges`` (start, len, cost), then the walk.
+
+    Every position has at least its one-character edge, so after sorting the edges by start
+    (descending) one fold visits each edge once: ``done`` holds the best cut of every later
+    position (``done[0]`` is the next one), ``cur`` the best cut found so far at ``pos``.
+    The result ``best[i]`` is the best (score, first piece length) from position ``i`` on,
+    with ``best[n] = (0, 0)``.
+    """
     best = F.expr(
         """
         aggregate(
-          sequence(char_length(run) - 1, 0, -1),
-          array(named_struct('score', 0L, 'len', 0)),
-          (acc, i) -> concat(array(
-            aggregate(
-              filter(edges, e -> e.start = i),
-              named_struct('score', -9223372036854775807L, 'len', 0),
-              (b, e) -> CASE
-                WHEN e.cost + acc[e.len - 1].score > b.score
-                  OR (e.cost + acc[e.len - 1].score = b.score AND e.len > b.len)
-                THEN named_struct('score', e.cost + acc[e.len - 1].score, 'len', e.len)
-                ELSE b END)), acc))
+          reverse(array_sort(edges)),
+          named_struct('pos', char_length(run), 'cur', named_struct('score', 0L, 'len', 0),
+                       'done', cast(array() as array<struct<score: bigint, len: int>>)),
+          (st, e) -> named_struct(
+            'pos', e.start,
+            'cur', CASE
+              WHEN e.start != st.pos
+                THEN named_struct('score', e.cost + (CASE WHEN e.len = 1 THEN st.cur.score
+                                                     ELSE st.done[e.len - 2].score END),
+                                  'len', e.len)
+              WHEN e.cost + st.done[e.len - 1].score > st.cur.score
+                OR (e.cost + st.done[e.len - 1].score = st.cur.score AND e.len > st.cur.len)
+                THEN named_struct('score', e.cost + st.done[e.len - 1].score, 'len', e.len)
+              ELSE st.cur END,
+            'done', CASE WHEN e.start != st.pos THEN concat(array(st.cur), st.done)
+                    ELSE st.done END),
+          st -> concat(array(st.cur), st.done))
         """
     )
     walk = F.expr(
