@@ -32,8 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOPICS = 50
 OVERSAMPLE = 200
 # Block Krylov: block width, most passes, and the driver memory all blocks may take.
-KRYLOV_BLOCK = 150
-KRYLOV_PASSES = 16
+KRYLOV_BLOCK = 100
+KRYLOV_PASSES = 20
 KRYLOV_LIMIT_BYTES = 2 * 1024 * 1024 * 1024
 # Singular values below this share of the largest count as zero (numeric rank).
 RANK_TOL = 1e-6
@@ -227,9 +227,9 @@ def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
     limit or a ``(token_id, loadings)`` DataFrame otherwise, and the ``k`` singular values.
     ``k`` is reduced to the numeric rank of the matrix.
     """
-    entries = materialize(
-        weights.select(F.col("doc_id").cast("string").alias("doc_key"), "token_id", "weight")
-    )
+    # Only the path that works by joins reads the entries more than once; the other paths
+    # read one stored copy of the packed rows.
+    entries = weights.select(F.col("doc_id").cast("string").alias("doc_key"), "token_id", "weight")
     n_docs = entries.select("doc_key").distinct().count()
     width = int(max(1, min(k + oversample, n_tokens, n_docs)))
     rng = np.random.default_rng(seed)
@@ -254,7 +254,7 @@ def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
         basis = z @ vecs[:, :k_eff]
         basis = _flip(basis)
         return basis, np.sqrt(np.maximum(lam[:k_eff], 0.0))
-    return _fit_by_joins(entries, n_tokens, width, k, seed, max_iter)
+    return _fit_by_joins(materialize(entries), n_tokens, width, k, seed, max_iter)
 
 
 def _numeric_rank(lam: np.ndarray, k: int) -> int:
@@ -286,10 +286,18 @@ def _fit_krylov(packed: DataFrame, n_tokens: int, width: int, k: int, rng):
     blocks = [_orthonormal(rng.standard_normal((n_tokens, width)))]
     products: list[np.ndarray] = []
     prev = None
+    # t = Q^T A^T A Q is symmetric, so each pass only adds the new block column (and row).
+    t = np.zeros((0, 0))
     for _ in range(KRYLOV_PASSES):
         products.append(_broadcast_gram(packed, blocks[-1]))
         q = np.hstack(blocks[:len(products)])
-        t = q.T @ np.hstack(products)
+        column = q.T @ products[-1]
+        old, new = t.shape[0], column.shape[0]
+        grown = np.zeros((new, new))
+        grown[:old, :old] = t
+        grown[:, old:] = column
+        grown[old:, :old] = column[:old].T
+        t = grown
         lam, vecs = np.linalg.eigh((t + t.T) / 2)
         lam, vecs = lam[::-1], vecs[:, ::-1]
         k_now = min(k, len(lam))
