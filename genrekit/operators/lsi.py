@@ -15,11 +15,12 @@ that its largest absolute loading is positive.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -106,42 +107,62 @@ def _gram_pass_partition(block_bc, chunk_rows: int):
                     touched[uniq] = True
                 row = end
         chunks = np.unique(np.nonzero(touched)[0] // chunk_rows)
+        context = TaskContext.get()
+        part = context.partitionId() if context is not None else 0
         yield pd.DataFrame(
             {"chunk": chunks.astype(np.int32),
+             "part": np.full(len(chunks), part, dtype=np.int32),
              "data": [acc[c * chunk_rows:(c + 1) * chunk_rows].tobytes() for c in chunks]}
         )
 
     return run
 
 
-def _sum_chunks(width: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for blob in pdf["data"]:
-            part = np.frombuffer(blob, dtype=np.float64)
-            total = part.copy() if total is None else total + part
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "data": [total.tobytes()]})
-
-    return run
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = None
+    for blob in pdf["data"]:
+        part = np.frombuffer(blob, dtype=np.float64)
+        total = part.copy() if total is None else total + part
+    return pd.DataFrame(
+        {"chunk": [int(pdf["chunk"].iloc[0])], "part": [int(pdf["part"].iloc[0])],
+         "data": [total.tobytes()]}
+    )
 
 
 CHUNK_ROWS = 1024
 SLICE_VALUES = 8_000_000
+# At most this many partial sums of one row-chunk are added up in one group.
+REDUCE_FAN_IN = 32
+PARTIALS_SCHEMA = "chunk int, part int, data binary"
+
+
+def _tree_sum(partials: DataFrame, n_parts: int) -> DataFrame:
+    """Sum the ``(chunk, part, data)`` partials per chunk, level by level.
+
+    Each level maps task ``part`` to ``part mod w`` for a ``w`` that leaves at most
+    ``REDUCE_FAN_IN`` partials per group, so no group's input grows with the task count.
+    """
+    width = max(1, n_parts)
+    while True:
+        width = max(1, math.ceil(width / REDUCE_FAN_IN))
+        partials = partials.withColumn("part", F.pmod(F.col("part"), F.lit(width))).groupBy(
+            "chunk", "part"
+        ).applyInPandas(_sum_chunks, PARTIALS_SCHEMA)
+        if width == 1:
+            return partials
 
 
 def _broadcast_gram(packed: DataFrame, z: np.ndarray) -> np.ndarray:
     """One distributed pass ``A^T (A Z)``; partial sums are reduced per row-chunk on the
-    cluster, so the driver receives each chunk of the result once."""
+    cluster by a bounded-fan-in tree, so the driver receives each chunk of the result once."""
     spark = packed.sparkSession
     bc = spark.sparkContext.broadcast(z)
     width = z.shape[1]
     try:
         partials = packed.select("idx", "val").mapInPandas(
-            _gram_pass_partition(bc, CHUNK_ROWS), "chunk int, data binary"
+            _gram_pass_partition(bc, CHUNK_ROWS), PARTIALS_SCHEMA
         )
-        rows = partials.groupBy("chunk").applyInPandas(
-            _sum_chunks(width), "chunk int, data binary"
-        ).collect()
+        rows = _tree_sum(partials, packed.rdd.getNumPartitions()).select("chunk", "data").collect()
     finally:
         bc.unpersist()
     out = np.zeros_like(z)

@@ -217,3 +217,24 @@ def test_stage_store_reuses_only_complete_attempts(spark, scratch):
     store.close(done, {"size": 3})
     assert store.find("vocab", "k1") == (done, {"size": 3})
     assert store.find("vocab", "k2") is None
+
+
+def test_gram_pass_tree_sum_over_many_tasks(spark):
+    """A pass over more tasks than one reduce group takes is summed in several levels and
+    still equals the dense product; empty documents and untouched chunks are harmless."""
+    rng = np.random.default_rng(7)
+    n_docs, n_tokens, width = 400, 2500, 6
+    dense = np.zeros((n_docs, n_tokens))
+    rows = []
+    for d in range(n_docs):
+        # Every tenth document is empty; the others hold a few random tokens.
+        ids = [] if d % 10 == 0 else sorted(rng.choice(n_tokens, size=5, replace=False).tolist())
+        vals = rng.random(len(ids)).tolist()
+        dense[d, ids] = vals
+        rows.append((str(d), ids, vals))
+    packed = spark.createDataFrame(rows, "doc_key string, idx array<int>, val array<double>")
+    packed = packed.repartition(70)
+    assert packed.rdd.getNumPartitions() > lsi.REDUCE_FAN_IN
+    z = rng.standard_normal((n_tokens, width))
+    got = lsi._broadcast_gram(packed, z)
+    assert np.allclose(got, dense.T @ (dense @ z), atol=1e-9)
