@@ -334,7 +334,8 @@ def seed_expand(spark: SparkSession, tables: str) -> DataFrame:
     return C.seed_expand(read_table(spark, tables, "genre_sources"))
 
 
-# Reference SQL: the latest status-200 fetch per URL and the URL's fetch count.
+# Reference SQL: the latest status-200 fetch per URL and the URL's fetch count. The fetch
+# time is returned as a plain UTC timestamp, the type Spark's timestamps are read back as.
 LATEST_SONG_PAGES_SQL = """
 WITH ranked AS (
   SELECT url, page_id, fetched_at, http_status,
@@ -342,7 +343,7 @@ WITH ranked AS (
          row_number() OVER (PARTITION BY url, http_status = 200
                             ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS r
   FROM song_pages)
-SELECT url, page_id, fetched_at, n_fetches::BIGINT AS n_fetches
+SELECT url, page_id, timezone('UTC', fetched_at) AS fetched_at, n_fetches::BIGINT AS n_fetches
 FROM ranked WHERE http_status = 200 AND r = 1
 """
 

@@ -423,8 +423,13 @@ def project(weights: DataFrame, basis: DataFrame, k: int, id_cols: list[str],
     """``(*id_cols, features)`` = ``x V`` per row, by a join with the basis on token_id.
 
     With ``rows``, every row of it gets features, zeros when it has no weights.
+    The basis is broadcast when its measured size (stored tokens times ``k`` doubles) is under
+    ``BROADCAST_LIMIT_BYTES``: the weights then keep their partitioning, so each row's sum is
+    combined before any shuffle. A larger basis is joined by a shuffle on token_id.
     """
     zeros = F.array_repeat(F.lit(0.0), k)
+    if basis.count() * max(k, 1) * 8 <= BROADCAST_LIMIT_BYTES:
+        basis = F.broadcast(basis)
     scaled = weights.join(basis, "token_id").select(
         *id_cols, F.transform("loadings", lambda x: x * F.col("weight")).alias("v")
     )

@@ -240,9 +240,11 @@ def _inline_stop_list(stop_words: DataFrame | None) -> list[str] | None:
     if stop_words is None:
         return []
     words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
-    if words.count() > MAX_INLINE_STOP_WORDS:
+    # One job: fetching one word more than the limit tells whether the list is too large.
+    found = words.limit(MAX_INLINE_STOP_WORDS + 1).collect()
+    if len(found) > MAX_INLINE_STOP_WORDS:
         return None
-    return [r["word"] for r in words.collect()]
+    return [r["word"] for r in found]
 
 
 def doc_to_tokens(docs: DataFrame, id_cols: list[str], lexicon: DataFrame,

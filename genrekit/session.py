@@ -1,8 +1,9 @@
 """Session settings and the shared working folder.
 
 Jobs that store tables (models, corpora, stream state) put them under the folder that the
-cluster names in ``spark.checkpoint.dir``. The folder is read from the session and never
-invented here, so a cluster's shared storage is always used.
+cluster names in ``spark.checkpoint.dir``. The folder is read from the session, so a
+cluster's shared storage is always used; a cluster session without it is an error. Only a
+``local`` session, which runs on one machine, gets a fresh folder of its own when unset.
 """
 
 from __future__ import annotations

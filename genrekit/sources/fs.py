@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -55,15 +57,28 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Names, sizes and modification times of the files below ``paths``, for cache keys."""
-    items = []
+    """A digest of the names, sizes and modification times of the files below ``paths``,
+    for cache keys.
+
+    Files are combined by adding their own hashes, so the listing order does not matter and
+    the driver holds one number, not the listing, however many files a table has.
+    """
+    total = 0
+    count = 0
     for p in paths:
         fs, jpath = _fs_and_path(spark, p)
         if not fs.exists(jpath):
-            items.append(f"{p}:missing")
+            item = f"{p}:missing"
+            total = (total + int(hashlib.sha256(item.encode("utf-8")).hexdigest(), 16)) % _MOD
+            count += 1
             continue
         it = fs.listFiles(jpath, True)
         while it.hasNext():
             st = it.next()
-            items.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(items))
+            item = f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}"
+            total = (total + int(hashlib.sha256(item.encode("utf-8")).hexdigest(), 16)) % _MOD
+            count += 1
+    return f"{count}:{total:064x}"
+
+
+_MOD = 1 << 256
