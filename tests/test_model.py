@@ -144,8 +144,10 @@ def _objective_gradient(x, labels, cls, w, b, c=1.0):
     return wt - 2 * c * (margin * y) @ xt
 
 
+@pytest.mark.parametrize("n_parts", [4, 70])
 @pytest.mark.parametrize("n_classes", [2, 3])
-def test_svm_solution_is_stationary(spark, n_classes):
+def test_svm_solution_is_stationary(spark, n_classes, n_parts):
+    """Also over more tasks than one merge group takes, so per-task sums go through the tree."""
     from genrekit.operators import svm
 
     rng = np.random.default_rng(7)
@@ -154,7 +156,7 @@ def test_svm_solution_is_stationary(spark, n_classes):
     x = centers[labels] + rng.normal(size=(300, 5))
     rows = spark.createDataFrame(
         [(x[i].tolist(), int(labels[i])) for i in range(300)], "features array<double>, label_id int"
-    ).repartition(4)
+    ).repartition(n_parts)
     fitted = svm.fit(rows, n_classes, 5)
     assert [f[0] for f in fitted] == list(range(n_classes))
     if n_classes == 2:
