@@ -151,11 +151,21 @@ def segment_dictionary(run_rows: DataFrame, lexicon: DataFrame, mode: str = BEST
             F.struct(F.col("start").cast("int").alias("start"), F.col("len").cast("int").alias("len")),
         )
         grouped = cands.groupBy("run").agg(F.collect_list(words).alias("words"))
+        # Characters covered by no word, in one fold over the words sorted by start: ``reach``
+        # is the end of the coverage so far, and the gap before each word's start is uncovered.
         singles = F.expr(
-            """transform(
-                 filter(sequence(0, char_length(run) - 1),
-                        p -> NOT exists(words, w -> w.start <= p AND p < w.start + w.len)),
-                 p -> named_struct('start', p, 'len', 1))"""
+            """aggregate(
+                 concat(array_sort(words),
+                        array(named_struct('start', char_length(run), 'len', 0))),
+                 named_struct('reach', 0,
+                              'out', cast(array() as array<struct<start: int, len: int>>)),
+                 (st, w) -> named_struct(
+                   'reach', greatest(st.reach, w.start + w.len),
+                   'out', CASE WHEN w.start > st.reach
+                     THEN concat(st.out, transform(sequence(st.reach, w.start - 1),
+                                                   p -> named_struct('start', p, 'len', 1)))
+                     ELSE st.out END),
+                 st -> st.out)"""
         )
         ordered = F.array_sort(F.concat(F.col("words"), singles))
         segmented = grouped.select("run", ordered.alias("spans")).select(
