@@ -108,3 +108,26 @@ def test_corpus_merge_is_idempotent(spark, scratch):
     assert CS.merge_corpus(spark, root, later) == 3
     assert CS.merge_corpus(spark, root, later) == 0
     assert sorted(map(tuple, CS.current_corpus(spark, root).collect())) == sorted(map(tuple, later.collect()))
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark, scratch):
+    """The input digest that keys stored models: independent of the order of the paths,
+    different when a file changes, and defined for a missing path."""
+    import tempfile
+
+    from genrekit.sources import fs
+
+    root = tempfile.mkdtemp(dir=scratch, prefix="fingerprint-")
+    a, b = os.path.join(root, "a"), os.path.join(root, "b")
+    os.makedirs(a)
+    os.makedirs(b)
+    for folder, name, body in [(a, "1.parquet", b"one"), (a, "2.parquet", b"two"), (b, "3.parquet", b"x")]:
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(body)
+    missing = os.path.join(root, "missing")
+    first = fs.fingerprint(spark, [a, b, missing])
+    assert first == fs.fingerprint(spark, [missing, b, a])
+    assert first.startswith("4:")
+    with open(os.path.join(a, "2.parquet"), "wb") as out:
+        out.write(b"two, longer")
+    assert fs.fingerprint(spark, [a, b, missing]) != first
