@@ -4,7 +4,9 @@ Documents and vectors are written as Parquet partitioned by ``label`` (one datas
 label); the label comes back from the folder layout as a string, so ``01`` and ``r.b`` stay
 as written. A stored corpus is updated by merging: each merge appends only the changed
 rows (puts and deletes) as a new version, and the current corpus is the latest version of
-each key. A merge that changes nothing writes nothing.
+each key. A merge that changes nothing writes nothing. Every ``SNAPSHOT_EVERY`` versions the
+current corpus is also written whole as a snapshot, and reads start from the newest complete
+snapshot, so their cost does not grow with the number of merges.
 """
 
 from __future__ import annotations
@@ -59,22 +61,43 @@ _CHANGE_SCHEMA = T.StructType(
     ]
 )
 KEY = ["label", "title"]
+SNAPSHOT_EVERY = 20
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
     out = []
     for name in fs.list_dirs(spark, root):
-        if name.startswith("version=") and fs.is_complete(spark, f"{root}/{name}"):
+        if name.startswith(prefix + "=") and fs.is_complete(spark, f"{root}/{name}"):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return _complete(spark, root, "version")
+
+
 def _read_changes(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
+    """The newest complete snapshot (as puts of its version) plus the versions after it."""
+    snapshots = _complete(spark, root, "snapshot")
+    snap = snapshots[-1] if snapshots else None
+    versions = [v for v in _versions(spark, root) if snap is None or v > snap]
+    parts = []
+    if snap is not None:
+        parts.append(
+            spark.read.schema("label string, title string, url string, text string")
+            .parquet(f"{root}/snapshot={snap}")
+            .select(*KEY, "url", "text", F.lit(False).alias("deleted"),
+                    F.lit(snap).cast("bigint").alias("version"))
+        )
+    if versions:
+        paths = [f"{root}/version={v}" for v in versions]
+        parts.append(
+            spark.read.schema(_CHANGE_SCHEMA).option("basePath", root).parquet(*paths)
+            .select(*KEY, "url", "text", "deleted", "version")
+        )
+    if not parts:
         return None
-    paths = [f"{root}/version={v}" for v in versions]
-    return spark.read.schema(_CHANGE_SCHEMA).option("basePath", root).parquet(*paths)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def current_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +141,8 @@ def merge_corpus(spark: SparkSession, root: str, incoming: DataFrame) -> int:
     if n_changed:
         changed.write.mode("errorifexists").parquet(f"{root}/version={version}")
     changed.unpersist()
+    if n_changed and version % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+        current_corpus(spark, root).write.mode("overwrite").parquet(f"{root}/snapshot={version}")
     return n_changed
 
 

@@ -131,3 +131,25 @@ def test_fingerprint_ignores_order_and_sees_changes(spark, scratch):
     with open(os.path.join(a, "2.parquet"), "wb") as out:
         out.write(b"two, longer")
     assert fs.fingerprint(spark, [a, b, missing]) != first
+
+
+def test_corpus_merges_across_snapshots(spark, scratch, monkeypatch):
+    """With a snapshot every two versions, every merge still leaves exactly its input stored:
+    updates, additions, removals and a key that comes back after being removed."""
+    monkeypatch.setattr(CS, "SNAPSHOT_EVERY", 2)
+    root = os.path.join(scratch, "merge-snapshots")
+    schema = "label string, title string, url string, text string"
+    crawls = [
+        [("a", "t1", "u1", "x"), ("a", "t2", "u2", "y")],
+        [("a", "t1", "u1", "x2"), ("b", "t3", "u3", "z")],
+        [("b", "t3", "u3", "z"), ("b", "t4", "u4", None)],
+        [("a", "t2", "u2b", "y"), ("b", "t4", "u4", "w")],
+        [("a", "t2", "u2b", "y")],
+    ]
+    for rows in crawls:
+        CS.merge_corpus(spark, root, spark.createDataFrame(rows, schema))
+        got = sorted(map(tuple, CS.current_corpus(spark, root).collect()), key=str)
+        assert got == sorted(rows, key=str)
+    assert sorted(n for n in os.listdir(root) if n.startswith("snapshot=")) == [
+        "snapshot=1", "snapshot=3"
+    ]
