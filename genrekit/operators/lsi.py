@@ -1,10 +1,12 @@
 """Latent semantic indexing: truncated SVD of the document-by-token TF-IDF matrix.
 
 ``A`` (documents x tokens, not centred) is factored as ``A ~ U S V^T`` with ``k`` topics,
-``k`` capped at the numeric rank. The basis ``V`` is found by randomized subspace iteration
-(Halko, Martinsson & Tropp 2011) on ``A^T A``: each iteration is one distributed pass over
-the documents, ``Z <- A^T (A Z)``, followed by a Rayleigh-Ritz step on a small ``l x l``
-matrix. Iteration stops when the leading Ritz values settle.
+``k`` capped at the numeric rank. The basis ``V`` is found from ``A^T A`` by block Krylov
+iteration (Musco & Musco 2015) when all its blocks fit the driver, else by randomized subspace
+iteration (Halko, Martinsson & Tropp 2011). Either way each iteration is one distributed pass
+over the documents, ``Z <- A^T (A Z)``, followed by a Rayleigh-Ritz step on a small matrix,
+and iteration stops when the leading Ritz values settle. A pass's per-task partial sums are
+added up on the cluster through a tree of bounded fan-in.
 
 The ``tokens x l`` block ``Z`` is broadcast to the tasks only when its size is under a
 checked limit; otherwise every pass is expressed as two joins keyed by token and by
