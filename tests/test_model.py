@@ -240,3 +240,31 @@ def test_gram_pass_tree_sum_over_many_tasks(spark):
     z = rng.standard_normal((n_tokens, width))
     got = lsi._broadcast_gram(packed, z)
     assert np.allclose(got, dense.T @ (dense @ z), atol=1e-9)
+
+
+def test_projection_without_broadcast_matches(small, monkeypatch, capsys):
+    """A basis too large to broadcast is joined by a shuffle; the features are the same."""
+    _, tokens, vocab = small
+    weights = V.tfidf(tokens, vocab, ["doc_id"])
+    basis, sigma = lsi.fit(weights, vocab.count(), k=50)
+    table = lsi.basis_table(weights.sparkSession, basis)
+
+    def features():
+        rows = lsi.project(weights, table, len(sigma), ["doc_id"], rows=tokens).collect()
+        return {r["doc_id"]: r["features"] for r in rows}
+
+    broadcast = features()
+    monkeypatch.setattr(lsi, "BROADCAST_LIMIT_BYTES", 0)
+    spark = weights.sparkSession
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        lsi.project(weights, table, len(sigma), ["doc_id"]).explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+        shuffled = features()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert broadcast.keys() == shuffled.keys()
+    for doc, values in broadcast.items():
+        assert np.allclose(values, shuffled[doc], atol=1e-12)
