@@ -14,7 +14,8 @@ def label_catalog(docs: DataFrame) -> DataFrame:
     Labels are compared whole and exactly, dots included.
     """
     distinct = docs.select("label").where(F.col("label").isNotNull()).distinct()
-    return sequential_ids(distinct, ["label"], "label_id")
+    numbered = sequential_ids(distinct, ["label"], "label_id")
+    return numbered.withColumn("label_id", F.col("label_id").cast("int"))
 
 
 def label_encode(docs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,23 +1,19 @@
 """Gap-free numbering 0..n-1 in a sort order, without funnelling rows into one task.
 
-A global ``row_number()`` window puts every row into a single partition. Instead, rows are
-cut into key ranges ("buckets") whose boundaries come from a deterministic hash sample of
-the keys; each bucket is numbered by a window of its own, and the sizes of earlier buckets
-are added as offsets. Because bucket boundaries depend only on the data, recomputing a lost
-partition gives the same numbers.
+A global ``row_number()`` window puts every row into a single partition. Here rows are
+range-partitioned and sorted by key instead, so a row's place within its partition plus the
+sizes of the earlier partitions is its rank.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genrekit.session import checkpoint_root, fresh_workspace
+from genrekit.session import checkpoint_root
 
-ROWS_PER_BUCKET = 1_000_000
-SAMPLES_PER_BUCKET = 64
+# ``monotonically_increasing_id`` holds the partition above this bit, the row's place below it.
+PLACE_BITS = 33
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -26,81 +22,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _bucket_column(df: DataFrame, key_cols: list[str], n_rows: int):
-    n_buckets = max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
-    if n_buckets == 1:
-        return None
-    key = F.struct(*[F.col(c) for c in key_cols])
-    modulus = max(1, n_rows // (SAMPLES_PER_BUCKET * n_buckets))
-    sample = (
-        df.select(key.alias("k"))
-        .where(F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(modulus)) == 0)
-        .orderBy("k")
-        .collect()
-    )
-    keys = [r["k"] for r in sample]
-    if len(keys) < 2:
-        return None
-    step = len(keys) / n_buckets
-    bounds = sorted({int(i * step) for i in range(1, n_buckets)})
-    bound_keys = [keys[i] for i in bounds if 0 < i < len(keys)]
-    literal = F.array(
-        *[F.struct(*[F.lit(getattr(b, c)).alias(c) for c in key_cols]) for b in bound_keys]
-    )
-    return F.size(F.filter(literal, lambda b: b <= key))
-
-
 def sequential_ids(
-    df: DataFrame,
-    order_cols: list[str],
-    id_col: str,
-    group_cols: list[str] | None = None,
-    stored: bool = False,
+    df: DataFrame, order_cols: list[str], id_col: str, group_cols: list[str] | None = None
 ) -> DataFrame:
-    """Add ``id_col``: the 0-based rank of each row by ``order_cols`` within ``group_cols``.
+    """Add ``id_col`` (bigint): the 0-based rank of each row by ``order_cols`` in its group.
 
-    Keys are expected to be distinct within a group. The input is read several times (count,
-    sample, numbering, bucket sizes), so it is checkpointed first unless ``stored`` says it
-    already is a stored table.
+    Nulls sort first. Rows with equal keys get different, adjacent numbers. The sorted rows are
+    checkpointed: range bounds are sampled, so a recomputed sort could cut them elsewhere.
+    Pass only the columns that are needed.
     """
-    group_cols = list(group_cols or [])
-    key_cols = group_cols + list(order_cols)
-    if not stored:
-        df = materialize(df)
-    n_rows = df.count()
-    bucket = _bucket_column(df, key_cols, n_rows)
-    if _is_single_bucket(bucket):
-        # Up to ROWS_PER_BUCKET keys: one window per group numbers them, no offsets needed.
-        return df.withColumn(
-            id_col,
-            (F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)) - 1)
-            .cast("int"),
-        )
-    # Store the bucket of every key once as a table: later stages group by it and join on
-    # it, and a plain table read carries no derived constraints into those plans.
-    spark = df.sparkSession
-    path = fresh_workspace(spark, "numbering")
-    df.withColumn("_bucket", bucket).write.parquet(path)
-    bucketed = spark.read.parquet(path)
-    local = bucketed.withColumn(
-        "_local",
-        F.row_number().over(
-            Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
-        ) - 1,
+    groups = list(group_cols or [])
+    keys = [F.col(c) for c in groups + list(order_cols)]
+    placed = materialize(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_place", PLACE_BITS))
+    )
+    # One row per partition, plus one per group: the first place and the rows before it.
+    pieces = placed.groupBy("_part", *groups).agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")
     )
-    counts = bucketed.groupBy("_bucket", *group_cols).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
-        "_bucket", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    offsets = pieces.select(
+        F.col("_part").alias("_piece"),
+        *[F.col(g).alias(f"_group_{i}") for i, g in enumerate(groups)],
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
     )
-    return (
-        local.join(offsets, ["_bucket", *group_cols])
-        .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_local", "_offset")
+    same = F.col("_part") == F.col("_piece")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_group_{i}"))
+    return placed.join(offsets, same).select(
+        *[F.col(c) for c in df.columns], (F.col("_place") + F.col("_shift")).alias(id_col)
     )
-
-
-def _is_single_bucket(bucket) -> bool:
-    return bucket is None

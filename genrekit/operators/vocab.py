@@ -29,9 +29,10 @@ def prune(freqs: DataFrame, min_df: int = MIN_DF) -> DataFrame:
     return freqs.where(F.col("df") >= min_df)
 
 
-def number_tokens(pruned: DataFrame, stored: bool = False) -> DataFrame:
-    """Add ``token_id``: the 0-based rank of each token in code-point order."""
-    return sequential_ids(pruned, ["token"], "token_id", stored=stored)
+def number_tokens(pruned: DataFrame) -> DataFrame:
+    """Add ``token_id`` (int): the 0-based rank of each token in code-point order."""
+    numbered = sequential_ids(pruned, ["token"], "token_id")
+    return numbered.withColumn("token_id", F.col("token_id").cast("int"))
 
 
 def with_idf(vocab: DataFrame, n_docs: int) -> DataFrame:
@@ -42,7 +43,7 @@ def build_vocabulary(tokens: DataFrame, n_docs: int, min_df: int = MIN_DF) -> Da
     """``(token, token_id, df, idf)`` from token lists; the pruned counts are checkpointed
     so that numbering reads them, not the corpus, several times."""
     pruned = materialize(prune(doc_freq(tokens), min_df))
-    return with_idf(number_tokens(pruned, stored=True), n_docs).select(
+    return with_idf(number_tokens(pruned), n_docs).select(
         "token", "token_id", "df", "idf"
     )
 

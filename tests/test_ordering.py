@@ -1,4 +1,4 @@
-"""Gap-free numbering, including the multi-range path used for large inputs."""
+"""Gap-free numbering over many range partitions."""
 
 from collections import defaultdict
 
@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from genrekit.operators import ordering as O
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1000, 1_000_000])
+@pytest.mark.parametrize("partitions", ["1", "8", "40"])
 @pytest.mark.parametrize("groups", [[], ["g"]])
-def test_sequential_ids_are_ranks(spark, monkeypatch, rows_per_bucket, groups):
-    monkeypatch.setattr(O, "ROWS_PER_BUCKET", rows_per_bucket)
-    monkeypatch.setattr(O, "SAMPLES_PER_BUCKET", 16)
-    df = spark.range(5000).select(
-        F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"),
-        (F.col("id") % 3).cast("string").alias("g"),
-    )
-    out = O.sequential_ids(df, ["k"], "i", group_cols=groups).collect()
+def test_sequential_ids_are_ranks(spark, partitions, groups):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.range(5000).select(
+            F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"),
+            F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("g"),
+        )
+        numbered = O.sequential_ids(df, ["k"], "i", group_cols=groups)
+        out = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert dict(numbered.dtypes)["i"] == "bigint"
     assert len(out) == 5000
     by = defaultdict(list)
     for r in out:
@@ -25,3 +30,11 @@ def test_sequential_ids_are_ranks(spark, monkeypatch, rows_per_bucket, groups):
     for pairs in by.values():
         keys = sorted(k for k, _ in pairs)
         assert sorted(pairs) == [(k, i) for i, k in enumerate(keys)]
+
+
+def test_equal_and_null_keys_get_different_numbers(spark):
+    rows = [(None,), (None,), ("a",), ("a",), ("b",)]
+    out = O.sequential_ids(spark.createDataFrame(rows, "k string"), ["k"], "i").collect()
+    assert sorted(r["i"] for r in out) == [0, 1, 2, 3, 4]
+    assert {r["i"] for r in out if r["k"] is None} == {0, 1}
+    assert O.sequential_ids(spark.createDataFrame([], "k string"), ["k"], "i").count() == 0
