@@ -86,7 +86,8 @@ def element_text(html: Column, tag: str = "div", element_id: str = "lyric-conten
     def _extract(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: element_text_of(h, tag, element_id))
 
-    return _extract(html)
+    # Catalyst would move a filter on the result below joins, and so parse pages nobody needs.
+    return _extract.asNondeterministic()(html)
 
 
 class _TableRows(HTMLParser):

@@ -282,7 +282,12 @@ def vocab_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    return _vocabulary(spark, tables)[1]
+    """Store the vocabulary, and beside it the document count behind its IDF; return it read back."""
+    tokens, n_docs = _tokens_and_n(spark, tables)
+    root = fresh_workspace(spark, "vocabulary")
+    V.build_vocabulary(tokens, n_docs).write.parquet(f"{root}/tokens")
+    spark.createDataFrame([(n_docs,)], "n_docs bigint").write.parquet(f"{root}/corpus")
+    return spark.read.parquet(f"{root}/tokens")
 
 
 def idf(spark: SparkSession, tables: str) -> DataFrame:
@@ -573,10 +578,11 @@ def score_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF weights of sheet texts under the corpus vocabulary, one row per sheet row."""
     _, vocab = _vocabulary(spark, tables)
     sheet = read_table(spark, tables, "score_sheet")
-    key = F.coalesce(F.col("entry_text"), F.lit(""))
-    distinct = sheet.select(key.alias("_k")).distinct()
+    text = F.col("entry_text")
+    key = SC.text_key(text)
+    distinct = sheet.select(key.alias("_k"), text.alias("_text")).dropDuplicates(["_k"])
     tokens = TK.doc_to_tokens(distinct, ["_k"], lexicon(spark, tables), stop_list(spark, tables),
-                              text_col="_k")
+                              text_col="_text")
     weights = V.tfidf(tokens, vocab, ["_k"])
     return sheet.withColumn("_k", key).join(weights, "_k").select(
         "workbook", "sheet_row", "token_id", "weight"

@@ -107,7 +107,7 @@ def frequent_doc_tokens(tokens: DataFrame, eps: float = FREQ_ERROR,
 def distinct_tokens(tokens: DataFrame, label_col: str = "label",
                     lg_k: int = HLL_LG_K) -> DataFrame:
     """``(label, distinct_est)`` per label plus a row with a null label for all documents."""
-    per_label = tokens.select(label_col, F.explode("tokens").alias("token")).groupBy(
+    per_label = tokens.select(label_col, F.explode_outer("tokens").alias("token")).groupBy(
         label_col
     ).agg(F.hll_sketch_agg("token", lg_k).alias("_sk"))
     per_label = materialize(per_label)

@@ -231,15 +231,19 @@ def segment(docs: DataFrame, id_cols: list[str], lexicon: DataFrame, mode: str =
 
 def filter_tokens(tokens: DataFrame, id_cols: list[str], stop_words: DataFrame | None,
                   drop_digits: bool) -> DataFrame:
-    """Drop stop words and/or all-digit tokens from token arrays; order and repeats stay."""
+    """Drop stop words and/or all-digit tokens from token arrays; order and repeats stay.
+
+    A row that loses all its tokens stays, with an empty array.
+    """
     pos = tokens.select(*id_cols, F.posexplode_outer("tokens").alias("pos", "token"))
-    kept = pos
+    kept, keeps = pos, F.col("token").isNotNull()
     if stop_words is not None:
         sw = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("_stop")).distinct()
-        kept = kept.join(sw, "token", "left").where(F.col("_stop").isNull())
+        kept = kept.join(sw, "token", "left")
+        keeps = keeps & F.col("_stop").isNull()
     if drop_digits:
-        kept = kept.where(F.col("token").isNull() | ~all_digits(F.col("token")))
-    part = F.when(F.col("token").isNotNull(), F.struct("pos", "token"))
+        keeps = keeps & ~all_digits(F.col("token"))
+    part = F.when(keeps, F.struct("pos", "token"))
     return kept.groupBy(*id_cols).agg(F.array_sort(F.collect_list(part)).alias("_t")).select(
         *id_cols, F.col("_t.token").alias("tokens")
     )

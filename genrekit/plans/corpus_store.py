@@ -120,8 +120,11 @@ def merge_corpus(spark: SparkSession, root: str, incoming: DataFrame) -> int:
     Changed url or text replaces the stored row, new keys are added and keys missing from
     ``incoming`` are removed. Only the changes are written, as the next version.
     """
-    versions = _versions(spark, root)
-    version = (versions[-1] + 1) if versions else 0
+    # An interrupted merge leaves an incomplete version; its number is skipped.
+    version = 1 + max(
+        (int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, root) if n.startswith("version=")),
+        default=-1,
+    )
     new = incoming.select(*KEY, "url", "text", F.lit(True).alias("_in_new"))
     old = current_corpus(spark, root).withColumn("_in_old", F.lit(True))
     joined = new.alias("n").join(old.alias("o"), KEY, "full_outer")
@@ -141,12 +144,8 @@ def merge_corpus(spark: SparkSession, root: str, incoming: DataFrame) -> int:
     if n_changed:
         changed.write.mode("errorifexists").parquet(f"{root}/version={version}")
     changed.unpersist()
-    if n_changed and version % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-        current_corpus(spark, root).write.mode("overwrite").parquet(f"{root}/snapshot={version}")
+    last = max(_complete(spark, root, "snapshot"), default=-1)
+    if n_changed and sum(v > last for v in _versions(spark, root)) >= SNAPSHOT_EVERY:
+        current_corpus(spark, root).write.parquet(f"{root}/snapshot={version}")
     return n_changed
 
-
-def merge_or_create(spark: SparkSession, root: str, incoming: DataFrame) -> int:
-    """Store ``incoming`` as the first version, or merge it into what is stored."""
-    return merge_corpus(spark, root, incoming)
-

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from genrekit.functions.html import element_text, playlist_links
 from genrekit.functions.text import strip_credits
+from genrekit.operators.ordering import materialize
 from genrekit.operators.labels import number_in_label
 
 LYRIC_TAG = "div"
@@ -144,8 +145,8 @@ def corpus_rows(links: DataFrame, song_pages: DataFrame) -> DataFrame:
 def build_corpus(sources: DataFrame, playlist_pages: DataFrame, song_pages: DataFrame,
                  site_prefix: str) -> DataFrame:
     """``(label, n, title, url, text)``: the deduplicated corpus, numbered per label by title."""
-    links = crawl_links(sources, playlist_pages, site_prefix)
-    rows = corpus_rows(links, song_pages)
+    links = materialize(crawl_links(sources, playlist_pages, site_prefix))
+    rows = materialize(corpus_rows(links, song_pages))
     return number_in_label(rows, "title", "n").select(
         "label", F.col("n").cast("int").alias("n"), "title", "url", "text"
     )

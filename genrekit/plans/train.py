@@ -181,7 +181,3 @@ def train(spark: SparkSession, docs: DataFrame, lexicon: DataFrame, stop_words:
         params={**asdict(params), "k": k, "n_docs": int(vocab_meta["n_docs"])},
     )
     return TrainResult(metrics=metrics, model=model, reused=reused)
-
-
-def store_model(result: TrainResult, root: str) -> None:
-    save_model(result.model, root)

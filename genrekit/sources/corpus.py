@@ -74,7 +74,9 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
     )
     name = root.rsplit("/", 1)[-1]
-    rel = F.regexp_replace(F.col("path"), r"^.*?/" + _escape(name) + "/", name + "/")
+    # The listing names files in full, with a scheme; what follows the whole root is relative.
+    after = F.element_at(F.split(F.col("path"), _escape(root.split(":", 1)[-1].lstrip("/") + "/"), 2), -1)
+    rel = F.concat(F.lit(name + "/"), after)
     return raw.select(
         rel.alias("path"),
         F.col("length").alias("size_bytes"),
