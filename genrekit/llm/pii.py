@@ -167,7 +167,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     per_text = terms.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(
         "start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(TERM).alias("kind"), "value",
     ))).alias("terms"))
-    key = F.when(F.size("base") > 0, F.sha2("text", 256))
+    # Texts without entities match nothing; hashes spread them over all tasks.
+    key = F.when(F.size("base") > 0, F.sha2("text", 256)).otherwise(F.xxhash64("text").cast("string"))
     return found.withColumn("_key", key).join(
         per_text, F.col("_key") == F.col("text_key"), "left"
     ).select(*[F.col(f"`{c}`") for c in kept.columns], "base",

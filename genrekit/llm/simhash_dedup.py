@@ -46,13 +46,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``docs(doc_id, text)``."""
+    """``(doc_id, text_hash, fingerprint)`` of every row of ``docs(doc_id, text)``."""
 
     @F.pandas_udf(T.LongType())
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64")
 
-    return docs.select("doc_id", hashed("text").alias("fingerprint"))
+    return docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), hashed("text").alias("fingerprint"))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -104,13 +105,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
 
 
-def near_copy_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
-) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Fingerprinted rows with ``component_id`` and ``root``, the group's smallest fingerprint.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links, null only if all ids of the
-    group are null. Null and wordless texts have fingerprint zero and are linked like others.
     Exact copies meet in one fingerprint first, so they never meet as pairs.
     """
     hashed = materialize(with_fingerprint(docs, shingle_words))
@@ -120,24 +117,38 @@ def near_copy_groups(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return hashed.join(groups, "fingerprint")
+
+
+def near_copy_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, null only if all ids of the
+    group are null. Null and wordless texts have fingerprint zero and are linked like others.
+    """
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """The rows of ``docs`` with one document of each near-copy group: its smallest ``doc_id``.
+    """One row of ``docs`` for each near-copy group, that with the smallest ``doc_id``.
 
-    All columns are kept. Of rows that repeat a kept id, any one stays.
+    All columns are kept. A null id counts as the largest. Of rows that repeat both id and text,
+    any one stays.
     """
-    groups = near_copy_groups(docs, shingle_words, max_bits)
+    member = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     kept = (
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy(F.col("doc_id").alias("_kept_id"))
-        .agg(F.count("*").alias("_rows"))
+        _grouped(docs, shingle_words, max_bits)
+        .groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+        .groupBy("root").agg(F.min_by(F.struct("doc_id", "text_hash", "rows"), member).alias("_kept"))
+        .select("_kept")
     )
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
-    single = rows.where(F.col("_rows") == 1)
-    repeated = rows.where(F.col("_rows") > 1).dropDuplicates(["doc_id"])
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept.doc_id"))
+                     & (F.xxhash64("text") == F.col("_kept.text_hash")))
+    single = rows.where(F.col("_kept.rows") == 1)
+    repeated = rows.where(F.col("_kept.rows") > 1).dropDuplicates(["doc_id", "text"])
     return single.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
