@@ -17,7 +17,7 @@ from genrekit.operators import labels as L
 from genrekit.operators import split as S
 from genrekit.operators import tokens as TK
 from genrekit.operators import vocab as V
-from genrekit.operators.ordering import materialize
+from genrekit.operators.ordering import materialize, sequential_ids
 from genrekit.plans import corpus_store as CS
 from genrekit.plans import crawl as C
 from genrekit.session import fresh_workspace
@@ -30,7 +30,7 @@ from genrekit.session import workspace
 from genrekit.sources import fs
 from genrekit.sources.tables import table_path
 from genrekit.sources.corpus import corpus_audit as _audit
-from genrekit.sources.corpus import corpus_documents
+from genrekit.sources.corpus import corpus_documents, strict_utf8
 from genrekit.sources.tables import read_table
 from genrekit.sources.wordlists import lexicon_words, sheet_rows, stopwords_set
 
@@ -648,3 +648,29 @@ def approx_doc_freq(spark: SparkSession, tables: str) -> DataFrame:
 def approx_vocab_size(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct tokens per label and (label null) over all documents."""
     return SK.distinct_tokens(corpus_tokens(spark, tables))
+
+
+def classify_folder(spark: SparkSession, tables: str) -> DataFrame:
+    """Label every file of a folder without genres; a file that isn't UTF-8 is an error."""
+    model = stored_model(spark, tables)
+    files = read_table(spark, tables, "unlabelled_files").select(
+        "path", strict_utf8(F.col("content"), F.col("path")).alias("text"))
+    return SC.classify(model, files, "text").select("path", "n_known", "label")
+
+
+def genre_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The words that mark each genre, ranked by their mean TF-IDF weight in its lyrics."""
+    tokens, vocab = _vocabulary(spark, tables)
+    vocab = materialize(vocab)
+    ids = ["doc_id", "label"]
+    held = V.bag_of_words(tokens, vocab, ids).select(*ids, "token_id")
+    weights = V.tfidf(tokens, vocab, ids).select(*ids, "token_id", "weight")
+    sums = held.join(weights, [*ids, "token_id"], "left").groupBy("label", "token_id").agg(
+        F.count("*").alias("n_docs"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total"))
+    sizes = tokens.groupBy("label").agg(F.count("*").alias("size"))
+    means = sums.join(sizes, "label").join(vocab.select("token_id", "token"), "token_id").select(
+        "label", "token", "n_docs", F.round(F.col("total") / F.col("size"), 6).alias("mean_weight"))
+    ranked = sequential_ids(
+        means.withColumn("_low", -F.col("mean_weight")), ["_low", "token"], "_rank", ["label"])
+    return ranked.select("label", (F.col("_rank") + 1).cast("int").alias("rank"), "token", "n_docs",
+                         "mean_weight")
