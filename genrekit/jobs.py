@@ -592,7 +592,7 @@ def score_tfidf(spark: SparkSession, tables: str) -> DataFrame:
 def _lsi_on_corpus(spark: SparkSession, tables: str):
     tokens, vocab = _vocabulary(spark, tables)
     weights = materialize(V.tfidf(tokens, vocab, ["doc_id"]))
-    basis, sigma = LSI.fit(weights, vocab.count())
+    basis, sigma = LSI.fit(weights)
     return tokens, weights, basis, sigma
 
 
@@ -600,7 +600,7 @@ def lsi_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Rank-50 truncated SVD of the corpus TF-IDF matrix; stores basis and spectrum."""
     _, weights, basis, sigma = _lsi_on_corpus(spark, tables)
     root = fresh_workspace(spark, "lsi")
-    LSI.basis_table(spark, basis).write.parquet(f"{root}/basis")
+    basis.write.parquet(f"{root}/basis")
     LSI.spectrum_table(spark, sigma, LSI.frobenius_sq(weights)).write.parquet(f"{root}/spectrum")
     return spark.read.parquet(f"{root}/spectrum")
 
@@ -608,8 +608,7 @@ def lsi_fit(spark: SparkSession, tables: str) -> DataFrame:
 def lsi_features(spark: SparkSession, tables: str) -> DataFrame:
     """Rank-50 topic features of every document, stored grouped by label."""
     tokens, weights, basis, sigma = _lsi_on_corpus(spark, tables)
-    table = materialize(LSI.basis_table(spark, basis))
-    feats = LSI.project(weights, table, len(sigma), ["doc_id"], rows=tokens).join(
+    feats = LSI.project(weights, basis, len(sigma), ["doc_id"], rows=tokens).join(
         tokens.select("doc_id", "label"), "doc_id"
     )
     path = fresh_workspace(spark, "features")

@@ -1,16 +1,16 @@
 """Latent semantic indexing: truncated SVD of the document-by-token TF-IDF matrix.
 
 ``A`` (documents x tokens, not centred) is factored as ``A ~ U S V^T`` with ``k`` topics,
-``k`` capped at the numeric rank. The basis ``V`` is found from ``A^T A`` by block Krylov
-iteration (Musco & Musco 2015) when all its blocks fit the driver, else by randomized subspace
-iteration (Halko, Martinsson & Tropp 2011). Either way each iteration is one distributed pass
-over the documents, ``Z <- A^T (A Z)``, followed by a Rayleigh-Ritz step on a small matrix,
-and iteration stops when the leading Ritz values settle. A pass's per-task partial sums are
-added up on the cluster through a tree of bounded fan-in.
-
-The ``tokens x l`` block ``Z`` is broadcast to the tasks only when its size is under a
-checked limit; otherwise every pass is expressed as two joins keyed by token and by
-document, so nothing that grows with the vocabulary has to fit on one machine.
+``k`` capped at the numeric rank. The basis ``V`` is found by randomized subspace iteration
+(Halko, Martinsson & Tropp 2011): a block ``Z`` of more than ``k`` columns is multiplied by
+``A^T A`` until its leading singular values settle. Chebyshev polynomials speed this up
+(Zhou & Saad 2007).
+
+``A`` is stored as sparse tiles of ``PIECE`` documents by ``PIECE`` tokens, ``Z`` and ``A Z`` as
+pieces of ``PIECE`` rows. A product joins tiles with pieces and adds up the results through a tree
+of bounded fan-in. So a task holds a few pieces at a time, however large the vocabulary and the
+corpus are, and only matrices of the block's width reach the driver.
+
 Topic features are ``x V`` (not divided by the singular values); each topic is flipped so
 that its largest absolute loading is positive.
 """
@@ -18,398 +18,187 @@ that its largest absolute loading is positive.
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genrekit.operators.ordering import materialize
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from genrekit.operators.ordering import materialize, sequential_ids
 
 TOPICS = 50
+#: Columns of the block beyond the wanted topics; more of them save passes.
 OVERSAMPLE = 200
-# Block Krylov: block width, most passes, and the driver memory all blocks may take.
-KRYLOV_BLOCK = 100
-KRYLOV_PASSES = 20
-KRYLOV_LIMIT_BYTES = 2 * 1024 * 1024 * 1024
-# Singular values below this share of the largest count as zero (numeric rank).
+#: Singular values below this share of the largest count as zero (numeric rank).
 RANK_TOL = 1e-6
-MAX_ITER = 40
-# Stop when no leading singular value moves by more than this share between passes.
-SIGMA_TOL = 1e-7
+#: The fit ends when no wanted singular value moves by more than this share in a pass.
+SIGMA_TOL = 1e-6
+MAX_PASSES = 60
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
 SEED = 42
+#: Rows of a piece, and documents and tokens of a tile.
+PIECE = 1024
+#: At most this many partial sums are added up in one group.
+REDUCE_FAN_IN = 32
+#: Piece ``key`` of a matrix, stored row by row. Pieces of one key with different ``part`` add up.
+PIECES = "key long, part long, data binary"
 
 
-def pack_rows(weights: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One row per document: ``(*id_cols, idx array<int>, val array<double>)``."""
-    entries = F.array_sort(F.collect_list(F.struct("token_id", "weight")))
-    return weights.groupBy(*id_cols).agg(entries.alias("_e")).select(
-        *id_cols, F.col("_e.token_id").alias("idx"), F.col("_e.weight").alias("val")
-    )
-
-
-# ---- passes with a broadcast block -------------------------------------------------------
-
-def _csr(pdf: pd.DataFrame):
-    lengths = np.fromiter((len(x) for x in pdf["idx"]), dtype=np.int64, count=len(pdf))
-    if lengths.sum() == 0:
-        return lengths, np.zeros(0, np.int64), np.zeros(0)
-    idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["idx"]])
-    val = np.concatenate([np.asarray(x, dtype=np.float64) for x in pdf["val"]])
-    return lengths, idx, val
-
-
-def _row_products(lengths, idx, val, block):
-    """``A_batch @ block`` for a batch of packed rows (rows without entries give zeros)."""
-    out = np.zeros((len(lengths), block.shape[1]))
-    nz = lengths > 0
-    if not nz.any():
-        return out
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nz]
-    out[nz] = np.add.reduceat(val[:, None] * block[idx], starts, axis=0)
-    return out
-
-
-def _gram_pass_partition(block_bc, chunk_rows: int):
-    """Per task: ``A_part^T (A_part Z)`` summed over the task's rows, emitted as dense
-    binary row-chunks of the result (only chunks the task touched)."""
-
-    def run(batches):
-        z = block_bc.value
-        acc = np.zeros_like(z)
-        touched = np.zeros(z.shape[0], dtype=bool)
-        for pdf in batches:
-            lengths, idx, val = _csr(pdf)
-            if len(idx) == 0:
-                continue
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            # Cut the batch into row ranges of about SLICE_VALUES / width entries, so the
-            # (entries x width) temporaries stay small whatever the batch size.
-            per_slice = max(1, SLICE_VALUES // z.shape[1])
-            row = 0
-            while row < len(lengths):
-                end = int(np.searchsorted(offsets, offsets[row] + per_slice, side="right"))
-                end = max(end - 1, row + 1)
-                lo, hi = offsets[row], offsets[end]
-                if hi > lo:
-                    sl = lengths[row:end]
-                    si, sv = idx[lo:hi], val[lo:hi]
-                    y = _row_products(sl, si, sv, z)
-                    rows = np.repeat(np.arange(len(sl)), sl)
-                    order = np.argsort(si, kind="stable")
-                    uniq, first = np.unique(si[order], return_index=True)
-                    acc[uniq] += np.add.reduceat(sv[order, None] * y[rows[order]], first, axis=0)
-                    touched[uniq] = True
-                row = end
-        chunks = np.unique(np.nonzero(touched)[0] // chunk_rows)
-        context = TaskContext.get()
-        part = context.partitionId() if context is not None else 0
-        yield pd.DataFrame(
-            {"chunk": chunks.astype(np.int32),
-             "part": np.full(len(chunks), part, dtype=np.int32),
-             "data": [acc[c * chunk_rows:(c + 1) * chunk_rows].tobytes() for c in chunks]}
-        )
-
-    return run
-
-
-def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = None
-    for blob in pdf["data"]:
-        part = np.frombuffer(blob, dtype=np.float64)
-        total = part.copy() if total is None else total + part
-    return pd.DataFrame(
-        {"chunk": [int(pdf["chunk"].iloc[0])], "part": [int(pdf["part"].iloc[0])],
-         "data": [total.tobytes()]}
-    )
+def _piece(key: int, part: int, data: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"key": [key], "part": [part], "data": [data.tobytes()]})
 
 
-CHUNK_ROWS = 1024
-SLICE_VALUES = 8_000_000
-# At most this many partial sums of one row-chunk are added up in one group.
-REDUCE_FAN_IN = 32
-PARTIALS_SCHEMA = "chunk int, part int, data binary"
+def add_pieces(pieces: DataFrame, parts: int) -> DataFrame:
+    """One piece per key, the sum of its parts, which are numbered from 0 to ``parts - 1``."""
+    def add(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return _piece(*keys, sum(np.frombuffer(data) for data in pdf["data"]))
 
+    while parts > 1:
+        parts = math.ceil(parts / REDUCE_FAN_IN)
+        pieces = pieces.withColumn("part", F.col("part") % parts).groupBy("key", "part").applyInPandas(
+            add, PIECES)
+    return pieces
 
-def _tree_sum(partials: DataFrame, n_parts: int) -> DataFrame:
-    """Sum the ``(chunk, part, data)`` partials per chunk, level by level.
 
-    Each level maps task ``part`` to ``part mod w`` for a ``w`` that leaves at most
-    ``REDUCE_FAN_IN`` partials per group, so no group's input grows with the task count.
-    """
-    width = max(1, n_parts)
-    while True:
-        width = max(1, math.ceil(width / REDUCE_FAN_IN))
-        partials = partials.withColumn("part", F.pmod(F.col("part"), F.lit(width))).groupBy(
-            "chunk", "part"
-        ).applyInPandas(_sum_chunks, PARTIALS_SCHEMA)
-        if width == 1:
-            return partials
-
-
-def _broadcast_gram(packed: DataFrame, z: np.ndarray) -> np.ndarray:
-    """One distributed pass ``A^T (A Z)``; partial sums are reduced per row-chunk on the
-    cluster by a bounded-fan-in tree, so the driver receives each chunk of the result once."""
-    spark = packed.sparkSession
-    bc = spark.sparkContext.broadcast(z)
-    width = z.shape[1]
-    try:
-        partials = packed.select("idx", "val").mapInPandas(
-            _gram_pass_partition(bc, CHUNK_ROWS), PARTIALS_SCHEMA
-        )
-        rows = _tree_sum(partials, packed.rdd.getNumPartitions()).select("chunk", "data").collect()
-    finally:
-        bc.unpersist()
-    out = np.zeros_like(z)
-    for r in rows:
-        block = np.frombuffer(r["data"], dtype=np.float64).reshape(-1, width)
-        start = r["chunk"] * CHUNK_ROWS
-        out[start:start + block.shape[0]] = block
-    return out
-
-
-# ---- passes expressed as joins -----------------------------------------------------------
-
-def _scaled_sum(df: DataFrame, key: str, vec: str, scale: str) -> DataFrame:
-    scaled = F.transform(F.col(vec), lambda x: x * F.col(scale))
-    return df.groupBy(key).agg(
-        vector_to_array(Summarizer.sum(array_to_vector(scaled))).alias("vec")
-    )
+def _tiles(weights: DataFrame) -> DataFrame:
+    """``(docs, tokens, row, col, val)``: the entries of each tile, at most ``PIECE ** 2``."""
+    entries = weights.where("weight != 0").select(
+        F.col("doc_id").cast("string").alias("doc_key"), "token_id", "weight")
+    numbered = sequential_ids(entries.select("doc_key").distinct(), ["doc_key"], "doc")
+    entry = F.struct((F.col("doc") % PIECE).cast("int").alias("row"),
+                     (F.col("token_id") % PIECE).cast("int").alias("col"), "weight")
+    tiles = entries.join(numbered, "doc_key").groupBy(
+        F.expr(f"doc div {PIECE}").alias("docs"), F.expr(f"token_id div {PIECE}").alias("tokens")
+    ).agg(F.array_sort(F.collect_list(entry)).alias("e"))
+    return materialize(tiles.select(
+        "docs", "tokens", F.col("e.row").alias("row"), F.col("e.col").alias("col"),
+        F.col("e.weight").alias("val")))
 
 
-def _join_gram(entries: DataFrame, z_df: DataFrame) -> DataFrame:
-    """``A^T (A Z)`` with ``Z`` as a ``(token_id, vec)`` table."""
-    y = _scaled_sum(entries.join(z_df, "token_id"), "doc_key", "vec", "weight")
-    return _scaled_sum(entries.join(y, "doc_key"), "token_id", "vec", "weight")
-
-
-def _pair_gram(left: DataFrame, right: DataFrame, width: int) -> np.ndarray:
-    """``L^T R`` for two ``(token_id, vec)`` tables, summed on the cluster."""
-    outer = F.flatten(
-        F.transform(F.col("l.vec"), lambda a: F.transform(F.col("r.vec"), lambda b: a * b))
-    )
-    joined = left.alias("l").join(right.alias("r"), "token_id")
-    total = joined.agg(vector_to_array(Summarizer.sum(array_to_vector(outer))).alias("g")).first()
-    return np.asarray(total["g"]).reshape(width, width)
+def multiply(tiles: DataFrame, pieces: DataFrame, width: int, parts: int, over: str, to: str) -> DataFrame:
+    """``A Z`` for ``over="tokens", to="docs"``, and ``A^T Y`` the other way round.
 
+    ``parts`` is the number of pieces that ``over`` counts.
+    """
+    def times(pdf: pd.DataFrame) -> pd.DataFrame:
+        tile = pdf.iloc[0]
+        dense = np.zeros((PIECE, PIECE))
+        dense[tile["row"], tile["col"]] = tile["val"]
+        factor = np.frombuffer(tile["data"]).reshape(PIECE, width)
+        return _piece(tile[to], tile[over], (dense if to == "docs" else dense.T) @ factor)
 
-def _apply_small(z_df: DataFrame, mat: np.ndarray) -> DataFrame:
-    """``Z @ mat`` for a distributed ``Z`` and a small matrix embedded in the plan."""
-    cols = [F.lit(float(v)) for v in mat.T.ravel()]
-    m = F.array(*cols)
-    width_in, width_out = mat.shape
+    joined = tiles.join(pieces.select(F.col("key").alias(over), "data"), over)
+    return add_pieces(joined.groupBy("docs", "tokens").applyInPandas(times, PIECES), parts)
 
-    def column(j: int):
-        offset = F.lit(j * width_in)
-        return F.aggregate(
-            F.sequence(F.lit(0), F.lit(width_in - 1)),
-            F.lit(0.0),
-            lambda acc, i: acc + F.col("vec")[i] * m[offset + i],
-        )
 
-    out = [column(j) for j in range(width_out)]
-    return z_df.select("token_id", F.array(*out).alias("vec"))
+def grams(matrices: list[DataFrame], width: int, parts: int) -> list[np.ndarray]:
+    """``B^T B`` of each matrix of ``width`` columns and at most ``parts`` pieces, in one job."""
+    def square(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = np.frombuffer(pdf["data"].iloc[0]).reshape(-1, width)
+        return _piece(*keys, rows.T @ rows)
 
+    pieces = None
+    for i, matrix in enumerate(matrices):
+        named = matrix.select(F.lit(i).cast("long").alias("matrix"), "key", "data")
+        pieces = named if pieces is None else pieces.unionByName(named)
+    squares = pieces.groupBy("matrix", "key").applyInPandas(square, PIECES)
+    found = {r["key"]: r["data"] for r in add_pieces(squares, parts).collect()}
+    return [np.frombuffer(found[i]).reshape(width, width) for i in range(len(matrices))]
 
-# ---- the fit ---------------------------------------------------------------------------
 
-def _orthonormal(z: np.ndarray) -> np.ndarray:
-    q, _ = np.linalg.qr(z)
-    return q
+def _next_block(product: DataFrame, block: DataFrame, turn: np.ndarray, noise: float) -> DataFrame:
+    """The next block and, as ``before``, this one, both times ``turn``.
 
+    A step of the Chebyshev recurrence that damps squared singular values from 0 to ``noise``, so
+    that far fewer passes are needed than with the ``product`` alone.
+    """
+    zeros = bytes(8 * PIECE * len(turn))
 
-def _settled(prev, cur, k: int) -> bool:
-    """True when the leading ``k`` singular values (square roots of the Ritz values) moved
-    by less than ``SIGMA_TOL`` relative since the previous pass."""
-    if prev is None or k == 0:
-        return prev is not None
-    a = np.sqrt(np.maximum(prev[:k], 0.0))
-    b = np.sqrt(np.maximum(cur[:k], 0.0))
-    scale = np.maximum(b, 1e-300)
-    return bool(np.max(np.abs(a - b) / scale) < SIGMA_TOL)
+    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+        new, now, before = (np.frombuffer(pdf[c].iloc[0] or zeros).reshape(-1, len(turn))
+                            for c in ("product", "data", "before"))
+        new = new - noise / 2 * now - (noise / 4) ** 2 * before
+        return _piece(pdf["key"].iloc[0], 0, new @ turn).assign(before=[(now @ turn).tobytes()])
 
+    both = product.select("key", F.col("data").alias("product")).join(block, "key")
+    return both.groupBy("key").applyInPandas(step, PIECES + ", before binary")
 
-def fit(weights: DataFrame, n_tokens: int, k: int = TOPICS, seed: int = SEED,
-        oversample: int = OVERSAMPLE, max_iter: int = MAX_ITER,
-        broadcast_limit: int = BROADCAST_LIMIT_BYTES, krylov_limit: int = KRYLOV_LIMIT_BYTES):
-    """Fit the topic basis from ``(doc_id, token_id, weight)`` rows.
 
-    Three methods, chosen by the size of what the driver must hold: block Krylov iteration
-    when all Krylov blocks fit ``krylov_limit``; subspace iteration with one broadcast block
-    when that block fits ``broadcast_limit``; otherwise subspace iteration with every pass
-    expressed as joins, so nothing that grows with the vocabulary sits on one machine.
+def _ritz(products: np.ndarray, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared singular values of ``A`` within the span of ``Z``, falling, and their directions.
 
-    Returns ``(basis, sigma)``: a ``tokens x k`` NumPy basis when it fits the broadcast
-    limit or a ``(token_id, loadings)`` DataFrame otherwise, and the ``k`` singular values.
-    ``k`` is reduced to the numeric rank of the matrix.
+    ``products`` is ``(AZ)^T AZ`` and ``overlaps`` is ``Z^T Z``, so ``Z`` needn't be orthonormal.
     """
-    # Only the path that works by joins reads the entries more than once; the other paths
-    # read one stored copy of the packed rows.
-    entries = weights.select(F.col("doc_id").cast("string").alias("doc_key"), "token_id", "weight")
-    n_docs = entries.select("doc_key").distinct().count()
-    width = int(max(1, min(k + oversample, n_tokens, n_docs)))
-    rng = np.random.default_rng(seed)
-    krylov_width = int(max(1, min(KRYLOV_BLOCK, n_tokens, n_docs)))
-    if n_tokens * krylov_width * (KRYLOV_PASSES + 1) * 8 <= krylov_limit:
-        packed = materialize(pack_rows(entries, ["doc_key"]))
-        return _fit_krylov(packed, n_tokens, krylov_width, k, rng)
-    if n_tokens * width * 8 <= broadcast_limit:
-        packed = materialize(pack_rows(entries, ["doc_key"]))
-        z = _orthonormal(rng.standard_normal((n_tokens, width)))
-        prev = None
-        for _ in range(max_iter):
-            zn = _broadcast_gram(packed, z)
-            m = z.T @ zn
-            lam, vecs = np.linalg.eigh((m + m.T) / 2)
-            lam, vecs = lam[::-1], vecs[:, ::-1]
-            if _settled(prev, lam, min(k, width)):
-                break
-            prev = lam
-            z = _orthonormal(zn)
-        k_eff = _numeric_rank(lam, k)
-        basis = z @ vecs[:, :k_eff]
-        basis = _flip(basis)
-        return basis, np.sqrt(np.maximum(lam[:k_eff], 0.0))
-    return _fit_by_joins(materialize(entries), n_tokens, width, k, seed, max_iter)
-
-
-def _numeric_rank(lam: np.ndarray, k: int) -> int:
-    """Topics kept: at most ``k``, and only singular values above 1e-6 of the largest."""
-    if len(lam) == 0 or lam[0] <= 0:
-        return 0
-    return int(min(k, np.sum(lam > lam[0] * RANK_TOL ** 2)))
-
-
-def _orthonormal_against(w: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
-    """Columns spanning what ``w`` adds to ``blocks`` (two rounds of Gram-Schmidt, then QR);
-    directions already covered (to rounding) are dropped."""
-    scale = max(np.linalg.norm(w), 1e-300)
-    for _ in range(2):
-        for q in blocks:
-            w = w - q @ (q.T @ w)
-    q, r = np.linalg.qr(w)
-    keep = np.abs(np.diag(r)) > scale * 1e-10
-    return q[:, keep]
-
-
-def _fit_krylov(packed: DataFrame, n_tokens: int, width: int, k: int, rng):
-    """Block Krylov iteration (block Lanczos with full reorthogonalisation).
-
-    Pass ``i`` computes ``W_i = A^T A Q_i`` for the newest orthonormal block ``Q_i``; the
-    Ritz values of ``A^T A`` on the span of all blocks converge far faster than those of plain
-    subspace iteration (Musco & Musco 2015), so fewer passes over the corpus are needed.
+    size, turn = np.linalg.eigh(overlaps)
+    kept = size > size[-1] * 1e-12
+    whiten = turn[:, kept] / np.sqrt(size[kept])
+    values, vectors = np.linalg.eigh(whiten.T @ products @ whiten)
+    values, vectors = values[::-1], (whiten @ vectors)[:, ::-1]
+    real = values > max(values[0], 0.0) * RANK_TOL ** 2
+    return values[real], vectors[:, real]
+
+
+def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int = OVERSAMPLE,
+        max_passes: int = MAX_PASSES) -> tuple[DataFrame, np.ndarray]:
+    """Fit the topics of ``weights(doc_id, token_id, weight)``.
+
+    Returns ``(basis, sigma)``: a table ``(token_id, loadings)`` of the tokens with loadings, and
+    the singular values, at most ``k`` and no more than the matrix's numeric rank. Raises
+    ``RuntimeError`` if the values haven't settled after ``max_passes``.
     """
-    blocks = [_orthonormal(rng.standard_normal((n_tokens, width)))]
-    products: list[np.ndarray] = []
-    prev = None
-    # t = Q^T A^T A Q is symmetric, so each pass only adds the new block column (and row).
-    t = np.zeros((0, 0))
-    for _ in range(KRYLOV_PASSES):
-        products.append(_broadcast_gram(packed, blocks[-1]))
-        q = np.hstack(blocks[:len(products)])
-        column = q.T @ products[-1]
-        old, new = t.shape[0], column.shape[0]
-        grown = np.zeros((new, new))
-        grown[:old, :old] = t
-        grown[:, old:] = column
-        grown[old:, :old] = column[:old].T
-        t = grown
-        lam, vecs = np.linalg.eigh((t + t.T) / 2)
-        lam, vecs = lam[::-1], vecs[:, ::-1]
-        k_now = min(k, len(lam))
-        if k_now == k and _settled(prev, lam, k):
-            break
-        prev = lam if k_now == k else None
-        nxt = _orthonormal_against(products[-1], blocks)
-        if nxt.shape[1] == 0:
-            break
-        blocks.append(nxt)
-    k_eff = _numeric_rank(lam, k)
-    basis = _flip(q @ vecs[:, :k_eff])
-    return basis, np.sqrt(np.maximum(lam[:k_eff], 0.0))
-
-
-def _fit_by_joins(entries: DataFrame, n_tokens: int, width: int, k: int, seed: int,
-                  max_iter: int):
-    spark = entries.sparkSession
-    ids = spark.range(n_tokens).select(F.col("id").cast("int").alias("token_id"))
-    z_df = materialize(
-        ids.select(
-            "token_id",
-            F.transform(
-                F.sequence(F.lit(1), F.lit(width)),
-                lambda j: F.hash(F.col("token_id"), j, F.lit(seed)).cast("double")
-                / F.lit(2147483648.0),
-            ).alias("vec"),
-        )
-    )
-    z_df = _cholesky_orthonormal(z_df, width)
-    prev = None
-    lam = vecs = None
-    for _ in range(max_iter):
-        zn = materialize(_join_gram(entries, z_df))
-        m = _pair_gram(z_df, zn, width)
-        lam, vecs = np.linalg.eigh((m + m.T) / 2)
-        lam, vecs = lam[::-1], vecs[:, ::-1]
-        if _settled(prev, lam, min(k, width)):
-            break
-        prev = lam
-        z_df = _cholesky_orthonormal(zn, width)
-    k_eff = _numeric_rank(lam, k)
-    basis = materialize(_apply_small(z_df, vecs[:, :k_eff]))
-    return _flip_distributed(basis, k_eff), np.sqrt(np.maximum(lam[:k_eff], 0.0))
-
-
-def _cholesky_orthonormal(z_df: DataFrame, width: int) -> DataFrame:
-    """Orthonormalize a distributed block by two rounds of Cholesky QR."""
-    for _ in range(2):
-        g = _pair_gram(z_df, z_df, width)
-        w, u = np.linalg.eigh((g + g.T) / 2)
-        keep = w > w.max() * 1e-14
-        inv_root = u[:, keep] / np.sqrt(w[keep])
-        full = np.zeros((width, width))
-        full[:, : inv_root.shape[1]] = inv_root
-        z_df = materialize(_apply_small(z_df, full))
-    return z_df
-
-
-def _flip(basis: np.ndarray) -> np.ndarray:
-    if basis.size == 0:
-        return basis
-    rows = np.argmax(np.abs(basis), axis=0)
-    signs = np.sign(basis[rows, np.arange(basis.shape[1])])
-    signs[signs == 0] = 1.0
-    return basis * signs
-
-
-def _flip_distributed(basis: DataFrame, k: int) -> DataFrame:
-    if k == 0:
-        return basis
-    pivots = basis.agg(
-        *[F.max_by(F.col("vec")[j], F.abs(F.col("vec")[j])).alias(f"p{j}") for j in range(k)]
-    ).first()
-    signs = F.array(*[F.lit(-1.0 if (pivots[f"p{j}"] or 0) < 0 else 1.0) for j in range(k)])
+    tiles = _tiles(weights)
+    last = tiles.agg(F.max("docs"), F.max("tokens")).first()
+    if last[0] is None:
+        return weights.sparkSession.createDataFrame([], BASIS), np.zeros(0)
+    doc_parts, token_parts = last[0] + 1, last[1] + 1
+    width = min(k + oversample, PIECE)
+
+    def random(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = int(pdf["key"].iloc[0])
+        start = np.random.default_rng([seed, key]).standard_normal((PIECE, width))
+        return _piece(key, 0, start)
+
+    # Starting from random documents, not tokens, leaves unused tokens without loadings.
+    keys = tiles.select(F.col("docs").alias("key")).distinct()
+    start = multiply(tiles, keys.groupBy("key").applyInPandas(random, PIECES), width, doc_parts,
+                     "docs", "tokens")
+    block = materialize(start.withColumn("before", F.lit(None).cast("binary")))
+    before = np.zeros(0)
+    for _ in range(max_passes):
+        by_doc = materialize(multiply(tiles, block, width, token_parts, "tokens", "docs"))
+        values, vectors = _ritz(*grams([by_doc, block], width, max(doc_parts, token_parts)))
+        sigma = np.sqrt(values[:k])
+        if len(sigma) == len(before) and np.all(np.abs(sigma - before) <= SIGMA_TOL * sigma):
+            return _basis(block, vectors[:, :k]), sigma
+        before = sigma
+        # Dividing by the squared values keeps the columns near unit length.
+        product = multiply(tiles, by_doc, width, doc_parts, "docs", "tokens")
+        noise = float(values[-1]) if len(values) == width > k else 0.0
+        block = materialize(_next_block(product, block, vectors / values, noise))
+        width = len(values)
+    raise RuntimeError(f"The singular values have not settled after {max_passes} passes.")
+
+
+BASIS = "token_id int, loadings array<double>"
+
+
+def _basis(block: DataFrame, turn: np.ndarray) -> DataFrame:
+    """``(token_id, loadings)`` of the block times ``turn``, each topic's largest absolute loading
+    positive."""
+    def rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        loadings = np.frombuffer(pdf["data"].iloc[0]).reshape(-1, len(turn)) @ turn
+        used = np.flatnonzero(loadings.any(axis=1))
+        return pd.DataFrame({"token_id": pdf["key"].iloc[0] * PIECE + used,
+                             "loadings": list(loadings[used])})
+
+    basis = materialize(block.groupBy("key").applyInPandas(rows, BASIS))
+    pivots = basis.select(F.posexplode("loadings").alias("topic", "value")).groupBy("topic").agg(
+        F.max_by("value", F.struct(F.abs("value"), "value")).alias("pivot")).orderBy("topic").collect()
+    signs = F.array(*[F.lit(math.copysign(1.0, r["pivot"])) for r in pivots])
     return basis.select(
-        "token_id", F.zip_with(F.col("vec"), signs, lambda a, s: a * s).alias("vec")
-    )
-
-
-def basis_table(spark, basis) -> DataFrame:
-    """``(token_id, loadings)`` from a NumPy basis or a distributed one."""
-    if isinstance(basis, DataFrame):
-        return basis.select("token_id", F.col("vec").alias("loadings"))
-    pdf = pd.DataFrame(
-        {"token_id": np.arange(basis.shape[0], dtype=np.int32),
-         "loadings": [row.tolist() for row in basis]}
-    )
-    return spark.createDataFrame(pdf, "token_id int, loadings array<double>")
+        "token_id", F.zip_with("loadings", signs, lambda value, sign: value * sign).alias("loadings"))
 
 
 def spectrum_table(spark, sigma: np.ndarray, frobenius_sq: float) -> DataFrame:

@@ -128,8 +128,8 @@ def train(spark: SparkSession, docs: DataFrame, lexicon: DataFrame, stop_words:
     k_lsi = stage_key("lsi", k_tfidf, params.topics, params.seed)
 
     def build_lsi(path):
-        basis, sigma = lsi.fit(fit_weights, int(vocab_meta["size"]), params.topics, params.seed)
-        lsi.basis_table(spark, basis).write.parquet(f"{path}/basis")
+        basis, sigma = lsi.fit(fit_weights, params.topics, params.seed)
+        basis.write.parquet(f"{path}/basis")
         lsi.spectrum_table(spark, sigma, lsi.frobenius_sq(fit_weights)).write.parquet(
             f"{path}/spectrum"
         )

@@ -47,11 +47,10 @@ def test_small_vocabulary_and_weights(small):
 def test_small_lsi_rank_and_features(small):
     _, tokens, vocab = small
     weights = V.tfidf(tokens, vocab, ["doc_id"])
-    basis, sigma = lsi.fit(weights, vocab.count(), k=50)
+    basis, sigma = lsi.fit(weights, k=50)
     assert np.allclose(sigma, [2.190890, 2.049390, 0.894427, 0.447214], atol=1e-6)
-    table = lsi.basis_table(weights.sparkSession, basis)
     feats = {r["doc_id"]: r["features"] for r in
-             lsi.project(weights, table, len(sigma), ["doc_id"], rows=tokens).collect()}
+             lsi.project(weights, basis, len(sigma), ["doc_id"], rows=tokens).collect()}
     assert np.allclose(np.abs(feats["0"][:2]), [0.670820, 0.664211], atol=1e-5)
     assert np.allclose(np.abs(feats["9"][:2]), [0.5, 0.594089], atol=1e-5)
     energy = sum(np.square(f) for f in feats.values())
@@ -166,15 +165,16 @@ def test_svm_solution_is_stationary(spark, n_classes, n_parts):
         assert np.linalg.norm(grad) < 1e-4
 
 
-def test_small_lsi_by_joins_matches(small):
-    """The path for vocabularies too large to broadcast gives the same spectrum."""
+def test_lsi_fit_that_does_not_settle_fails(small):
     _, tokens, vocab = small
-    weights = V.tfidf(tokens, vocab, ["doc_id"])
-    basis, sigma = lsi.fit(weights, vocab.count(), k=50, broadcast_limit=0, krylov_limit=0,
-                           max_iter=6)
-    assert np.allclose(sigma, [2.190890, 2.049390, 0.894427, 0.447214], atol=1e-6)
-    # Tokens without any weight (here 'song', idf 0) have zero loadings and no stored row.
-    assert basis.count() == weights.select("token_id").distinct().count()
+    with pytest.raises(RuntimeError, match="not settled"):
+        lsi.fit(V.tfidf(tokens, vocab, ["doc_id"]), k=2, max_passes=1)
+
+
+def test_lsi_of_no_weights(small):
+    _, tokens, vocab = small
+    basis, sigma = lsi.fit(V.tfidf(tokens, vocab, ["doc_id"]).where("false"))
+    assert len(sigma) == 0 and basis.count() == 0
 
 
 def test_confusion_agrees_with_error_rates(trained):
@@ -221,36 +221,44 @@ def test_stage_store_reuses_only_complete_attempts(spark, scratch):
     assert store.find("vocab", "k2") is None
 
 
-def test_gram_pass_tree_sum_over_many_tasks(spark):
-    """A pass over more tasks than one reduce group takes is summed in several levels and
-    still equals the dense product; empty documents and untouched chunks are harmless."""
-    rng = np.random.default_rng(7)
-    n_docs, n_tokens, width = 400, 2500, 6
-    dense = np.zeros((n_docs, n_tokens))
-    rows = []
-    for d in range(n_docs):
-        # Every tenth document is empty; the others hold a few random tokens.
-        ids = [] if d % 10 == 0 else sorted(rng.choice(n_tokens, size=5, replace=False).tolist())
-        vals = rng.random(len(ids)).tolist()
-        dense[d, ids] = vals
-        rows.append((str(d), ids, vals))
-    packed = spark.createDataFrame(rows, "doc_key string, idx array<int>, val array<double>")
-    packed = packed.repartition(70)
-    assert packed.rdd.getNumPartitions() > lsi.REDUCE_FAN_IN
-    z = rng.standard_normal((n_tokens, width))
-    got = lsi._broadcast_gram(packed, z)
-    assert np.allclose(got, dense.T @ (dense @ z), atol=1e-9)
+def test_product_of_many_pieces(spark, monkeypatch):
+    """More pieces than one group adds up are summed in several levels, as a dense product is."""
+    monkeypatch.setattr(lsi, "REDUCE_FAN_IN", 3)
+    random = np.random.default_rng(7)
+    parts, width = 11, 4
+    pieces = random.standard_normal((parts, 5, width))
+    rows = [(i, 0, piece.tobytes()) for i, piece in enumerate(pieces)]
+    dense = pieces.reshape(-1, width)
+    assert np.allclose(lsi.grams([spark.createDataFrame(rows, lsi.PIECES)], width, parts)[0],
+                       dense.T @ dense)
+
+
+def test_lsi_over_several_tiles(spark):
+    """Documents and tokens on both sides of a tile's edge give the dense matrix's values."""
+    random = np.random.default_rng(3)
+    entries = {(int(d), int(t)): float(w) for d, t, w in zip(
+        random.integers(0, 1500, 9000), random.integers(0, 2500, 9000), random.random(9000))}
+    dense = np.zeros((1500, 2500))
+    for at, weight in entries.items():
+        dense[at] = weight
+    weights = spark.createDataFrame(
+        [(str(d), t, w) for (d, t), w in entries.items()], "doc_id string, token_id int, weight double")
+    basis, sigma = lsi.fit(weights, k=5)
+    assert np.allclose(sigma, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-4)
+    loadings = np.zeros((2500, 5))
+    for row in basis.collect():
+        loadings[row["token_id"]] = row["loadings"]
+    assert np.allclose(loadings.T @ loadings, np.eye(5), atol=1e-6)
 
 
 def test_projection_without_broadcast_matches(small, monkeypatch, capsys):
     """A basis too large to broadcast is joined by a shuffle; the features are the same."""
     _, tokens, vocab = small
     weights = V.tfidf(tokens, vocab, ["doc_id"])
-    basis, sigma = lsi.fit(weights, vocab.count(), k=50)
-    table = lsi.basis_table(weights.sparkSession, basis)
+    basis, sigma = lsi.fit(weights, k=50)
 
     def features():
-        rows = lsi.project(weights, table, len(sigma), ["doc_id"], rows=tokens).collect()
+        rows = lsi.project(weights, basis, len(sigma), ["doc_id"], rows=tokens).collect()
         return {r["doc_id"]: r["features"] for r in rows}
 
     broadcast = features()
@@ -260,7 +268,7 @@ def test_projection_without_broadcast_matches(small, monkeypatch, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         capsys.readouterr()
-        lsi.project(weights, table, len(sigma), ["doc_id"]).explain()
+        lsi.project(weights, basis, len(sigma), ["doc_id"]).explain()
         assert "SortMergeJoin" in capsys.readouterr().out
         shuffled = features()
     finally:
