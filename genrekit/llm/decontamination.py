@@ -1,14 +1,16 @@
 """Finds benchmark items in documents, also when their numbers, names or units were changed.
 
 Both sides become templates: a number, a unit and a name inside a sentence turn into a typed
-placeholder. Windows of template words are hashed and joined. A match counts only where each
-value of the item always stands for the same value of the document, so a re-parameterised item
-is found, and a text that merely has the same shape is not.
+placeholder. Windows of template words are hashed and joined. Windows make up a match where they
+lie together in the document and in the item's order, and where each value of the item always
+stands for the same value of the document. So a re-parameterised item is found, and a text that
+merely has the same shape, or holds common phrases of the item here and there, is not.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,31 +87,34 @@ def _windows(texts: list[str], table: WordTable, bitmap: np.ndarray | None) -> l
         bit = hashes & np.uint64(FILTER_BITS - 1)
         whole &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
     found: list[list[dict]] = [[] for _ in texts]
+    slots = np.where(kinds == PLAIN, np.uint64(0), values).view(np.int64)
     for i in np.flatnonzero(whole):
-        slots = [int(values[j]) for j in range(i, i + WINDOW_WORDS) if kinds[j] != PLAIN]
         text = text_of[i]
         found[text].append({"hash": int(hashes[i:i + 1].view(np.int64)[0]),
-                            "place": int(i - starts[text]),
-                            "slots": list(np.array(slots, np.uint64).view(np.int64))})
+                            "place": int(i - starts[text]), "n_words": int(lengths[text]),
+                            "slots": slots[i:i + WINDOW_WORDS].tolist()})
     return found
 
 
 def template_windows(rows: DataFrame, id_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``(id_col, n_words, hash, place, slots)``: the template windows of ``rows(id_col, text)``.
+    """``(id_col, text_key, hash, place, n_words, slots)``: the windows of ``rows(id_col, text)``.
 
-    ``slots`` are hashes of the values behind the placeholders. With a ``bitmap``, only windows
-    whose bit is set are returned.
+    ``text_key`` tells texts with the same id apart, ``n_words`` is the text's length. ``slots``
+    has a number for each word: a hash of the value behind a placeholder, 0 for a plain word.
+    With a ``bitmap``, only windows whose bit is set are returned.
     """
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
-    @F.pandas_udf("array<struct<hash:long,place:int,slots:array<long>>>")
+    @F.pandas_udf("array<struct<hash:long,place:int,n_words:int,slots:array<long>>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = WordTable(_describe)
         for batch in batches:
             yield pd.Series([w for chunk in text_chunks(batch)
                              for w in _windows(chunk, table, shared.value)], dtype=object)
 
-    return rows.select(id_col, F.explode(cut("text")).alias("w")).select(id_col, "w.*")
+    windows = rows.select(id_col, F.xxhash64("text").alias("text_key"), cut("text").alias("all"))
+    return windows.select(id_col, "text_key", F.explode("all").alias("w")).select(
+        id_col, "text_key", "w.*")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -123,47 +128,90 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERED) -> DataFrame:
-    """``(doc_id, item_id, covered, changed_values)``: the benchmark items found in documents.
+def _stands_for(windows: list[dict], known: dict[int, int]) -> dict[int, int] | None:
+    """``known`` with what the item's values stand for in ``windows``; None if one is ambiguous."""
+    known = dict(known)
+    for w in windows:
+        for own, value in zip(w["own"], w["slots"]):
+            if own and known.setdefault(own, value) != value:
+                return None
+    return known
 
-    Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. ``covered`` is the share of the
-    item's words that matching windows cover, ``changed_values`` tells whether any number, name
-    or unit differs. Case, punctuation and white space don't matter. Items of fewer than
-    ``WINDOW_WORDS`` words identify nothing. Null texts hold nothing. Rows that share an id are
-    judged together.
+
+def _best_match(windows: list[dict], n_words: int, least: float) -> tuple[float, bool] | None:
+    """The share of an item that one match covers, and whether a value differs in it.
+
+    ``windows`` were found near each other. Those at the same distance from their places in the
+    item belong together. Other distances, as after an inserted word, join them where they keep
+    the item's order, stay within its length, and agree on the values.
     """
+    by_shift: dict[int, list[dict]] = defaultdict(list)
+    for w in windows:
+        by_shift[w["place"] - w["at"]].append(w)
+    for shift in sorted(by_shift, key=lambda s: (-len(by_shift[s]), s)):
+        chosen = by_shift[shift]
+        values = _stands_for(chosen, {})
+        if values is None:
+            continue
+        for other in sorted(by_shift, key=lambda s: (abs(s - shift), s))[1:]:
+            at, place = (np.array([w[k] for w in chosen]) for k in ("at", "place"))
+            fitting = [
+                w for w in by_shift[other]
+                if ((at - w["at"]) * (place - w["place"]) > 0).all()
+                and (abs(place - w["place"]) < n_words).all()
+            ]
+            more = _stands_for(fitting, values)
+            if more is not None:
+                chosen, values = chosen + fitting, more
+        covered = {w["at"] + i for w in chosen for i in range(WINDOW_WORDS)}
+        if len(covered) >= least * n_words:
+            return len(covered) / n_words, any(own != value for own, value in values.items())
+    return None
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, text_key, item_id, covered, changed_values)``, with a row or more for each match."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     wanted = materialize(template_windows(items, "item_id"))
-    sizes = items.groupBy(F.col("item_id").alias("sized")).agg(
-        F.max(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " "))).alias("n_words")
-    )
     found = template_windows(docs.select("doc_id", "text"), "doc_id", _bitmap(wanted))
-    item = wanted.select("hash", "item_id", F.col("place").alias("at"), F.col("slots").alias("own"))
-    # One place of the document can only hold one place of the item: group by their distance.
-    occurrences = found.join(item, "hash").groupBy(
-        "doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")
-    ).agg(
-        F.collect_set("at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("own", "slots")))).alias("pairs"),
-    )
-    values = F.array_distinct(F.transform("pairs", lambda p: p["own"]))
-    consistent = occurrences.where(F.size(values) == F.size("pairs"))
-    words = F.flatten(F.transform(
-        "places", lambda p: F.sequence(p, p + F.lit(WINDOW_WORDS - 1))))
-    return (
-        consistent.groupBy("doc_id", "item_id")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set(words))).alias("words"),
-            F.max(F.exists("pairs", lambda p: p["own"] != p["slots"])).alias("changed_values"),
-        )
-        .join(sizes, F.col("item_id").eqNullSafe(F.col("sized")))
-        .select("doc_id", "item_id", (F.size("words") / F.col("n_words")).alias("covered"),
-                "changed_values")
-        .where(F.col("covered") >= least)
+    item = wanted.select("hash", "item_id", F.col("text_key").alias("item_key"), "n_words",
+                         F.col("place").alias("at"), F.col("slots").alias("own"))
+    # Stretches of two item lengths, one starting at each item length: any match lies within one.
+    stretch = F.floor(F.col("place") / F.col("n_words"))
+    near = (
+        found.drop("n_words").join(item, "hash")
+        .withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+        .groupBy("doc_id", "text_key", "item_id", "item_key", "n_words", "stretch")
+        .agg(F.collect_list(F.struct("place", "at", "slots", "own")).alias("windows"))
+        .where(F.size(F.array_distinct("windows.at")) * WINDOW_WORDS >= F.col("n_words") * least)
     )
 
+    @F.pandas_udf("covered double, changed_values boolean")
+    def judge(windows: pd.Series, n_words: pd.Series) -> pd.DataFrame:
+        rows = [_best_match(list(w), n, least) or (None, None) for w, n in zip(windows, n_words)]
+        return pd.DataFrame(rows, columns=["covered", "changed_values"])
+
+    return near.withColumn("match", judge("windows", "n_words")).select(
+        "doc_id", "text_key", "item_id", "match.*").where(F.col("covered").isNotNull())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERED) -> DataFrame:
+    """``(doc_id, item_id, covered, changed_values)``: the benchmark items found in documents.
+
+    Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. ``covered`` is the share of the
+    item's words that its best match covers, ``changed_values`` tells whether any number, name
+    or unit differs there. A match is no longer than about the item. Case, punctuation and white
+    space don't matter. Items of fewer than ``WINDOW_WORDS`` words identify nothing. Null texts
+    hold nothing.
+    """
+    best = F.max(F.struct("covered", (~F.col("changed_values")).alias("same")))
+    return _matches(docs, benchmark, least).groupBy("doc_id", "item_id").agg(best.alias("m")).select(
+        "doc_id", "item_id", "m.covered", (~F.col("m.same")).alias("changed_values"))
+
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document holds no benchmark item."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERED) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item."""
+    leaking = _matches(docs, benchmark, least).select(
+        F.col("doc_id").alias("_leaking"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking"))
+                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")

@@ -166,6 +166,22 @@ def test_changed_values_are_found_only_if_consistent(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_only_windows_near_each_other_make_a_match(spark):
+    item = "Which river is one of the most polluted in Asia at the end of the century?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    phrases = ["This is one of the most read books.", "We met at the end of the road."]
+    longer = item.replace("polluted", "badly polluted")
+    docs = spark.createDataFrame([
+        (1, (" nothing to see here" * 50).join(phrases)), (2, f"{phrases[0]} {item}"), (3, longer),
+        (None, phrases[0]), (None, phrases[1]), (None, item),
+    ], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {r["doc_id"] for r in found} == {2, 3, None}
+    kept = decontamination.drop_leaks(docs, benchmark).collect()
+    assert sorted(r["text"] for r in kept if r["doc_id"] is None) == sorted(phrases)
+    assert {r["doc_id"] for r in kept} == {1, None}
+
+
 # ---- language ---------------------------------------------------------------------------
 
 def test_best_path_equals_brute_force():
