@@ -4,7 +4,8 @@ Both sides become templates: a number, a unit and a name inside a sentence turn
 placeholder. Windows of template words are hashed and joined. Windows make up a match where they
 lie together in the document and in the item's order, and where each value of the item always
 stands for the same value of the document. So a re-parameterised item is found, and a text that
-merely has the same shape, or holds common phrases of the item here and there, is not.
+merely has the same shape, or holds common phrases of the item here and there, is not. Where
+placeholders make up most of a match, its shape proves little, and the values must be the same.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from genrekit.llm.words import WordTable, text_chunks
 from genrekit.operators.ordering import materialize
 
 WINDOW_WORDS = 5
-#: Words of a window that must not be placeholders; other windows prove nothing.
-LEAST_PLAIN = 3
+#: Share of a match's words that must be plain for its values to differ.
+LEAST_PLAIN = 0.5
 #: Share of an item's words that matching windows must cover.
 LEAST_COVERED = 0.5
 #: Windows are first looked up in a bitmap of this many bits, whatever the benchmark's size.
@@ -49,6 +50,7 @@ def _hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode())
 
 
+_IN = np.uint64(_hash("in"))
 _SLOTS = np.array([0] + [_hash(f"<{_SLOT_NAMES[kind]}>") for kind in (NUMBER, UNIT, CAPITAL)],
                   np.uint64)
 
@@ -74,15 +76,19 @@ def _windows(texts: list[str], table: WordTable, bitmap: np.ndarray | None) -> l
     opens = np.concatenate([[True], ends[:-1]]) if len(ends) else ends
     opens[starts[lengths > 0]] = True
     kinds[(kinds == CAPITAL) & opens] = PLAIN
+    after_number = np.concatenate([[False], kinds[:-1] == NUMBER])[:len(kinds)] & ~opens
+    kinds[(values == _IN) & ~after_number] = PLAIN
     template = np.where(kinds == PLAIN, values, _SLOTS[kinds])
     n = max(0, len(template) - WINDOW_WORDS + 1)
-    hashes, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+    hashes, exact, plain = np.zeros(n, np.uint64), np.zeros(n, np.uint64), np.zeros(n, bool)
     for i in range(WINDOW_WORDS):
         hashes += template[i:i + n] * _MULTIPLIERS[i]
-        plain += kinds[i:i + n] == PLAIN
+        exact += values[i:i + n] * _MULTIPLIERS[i]
+        plain |= kinds[i:i + n] == PLAIN
+    hashes = np.where(plain, hashes, exact)  # placeholders alone would match any table of numbers
     hashes ^= hashes >> np.uint64(32)
     text_of = np.repeat(np.arange(len(texts)), lengths)
-    whole = (plain >= LEAST_PLAIN) & (text_of[:n] == text_of[len(text_of) - n:])
+    whole = text_of[:n] == text_of[len(text_of) - n:]
     if bitmap is not None:
         bit = hashes & np.uint64(FILTER_BITS - 1)
         whole &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
@@ -143,8 +149,10 @@ def _best_match(windows: list[dict], n_words: int, least: float) -> tuple[float,
 
     ``windows`` were found near each other. Those at the same distance from their places in the
     item belong together. Other distances, as after an inserted word, join them where they keep
-    the item's order, stay within its length, and agree on the values.
+    the item's order, stay within its length, and agree on the values. If the match is mostly
+    placeholders and a value differs, only the windows without a difference count.
     """
+    unproven = False
     by_shift: dict[int, list[dict]] = defaultdict(list)
     for w in windows:
         by_shift[w["place"] - w["at"]].append(w)
@@ -163,10 +171,14 @@ def _best_match(windows: list[dict], n_words: int, least: float) -> tuple[float,
             more = _stands_for(fitting, values)
             if more is not None:
                 chosen, values = chosen + fitting, more
-        covered = {w["at"] + i for w in chosen for i in range(WINDOW_WORDS)}
+        covered = {w["at"] + i: own == 0 for w in chosen for i, own in enumerate(w["own"])}
+        changed = any(own != value for own, value in values.items())
         if len(covered) >= least * n_words:
-            return len(covered) / n_words, any(own != value for own, value in values.items())
-    return None
+            if not changed or sum(covered.values()) >= LEAST_PLAIN * len(covered):
+                return len(covered) / n_words, changed
+            unproven = True
+    same = [w for w in windows if list(w["own"]) == list(w["slots"])] if unproven else []
+    return _best_match(same, n_words, least) if same else None
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:

@@ -182,6 +182,18 @@ def test_only_windows_near_each_other_make_a_match(spark):
     assert {r["doc_id"] for r in kept} == {1, None}
 
 
+def test_items_rich_in_values_are_found(spark):
+    values = "Anna has 12 kg, Ben has 7 kg, Tom has 9 kg."
+    places = "They lived in Rome in winter and in Paris in May."
+    benchmark = spark.createDataFrame([(1, values), (2, places)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"It says: {values} So it goes."), (2, "Mary has 3 kg, Sam has 4 kg, Lea has 8 kg."),
+        (3, places.replace("Rome", "Oslo")), (4, "The rope is 12 in long."),
+    ], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["changed_values"]) for r in found} == {(1, 1, False), (3, 2, True)}
+
+
 # ---- language ---------------------------------------------------------------------------
 
 def test_best_path_equals_brute_force():
