@@ -16,8 +16,14 @@ from genrekit.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters."""
-    found = language_id.with_language(docs, language_id.fit_languages(docs), "_language")
+    """Drops documents without a language: null texts and texts without letters.
+
+    If no document is labelled with a language, there is none to tell apart, and letters decide.
+    """
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, model, "_language")
     return found.where(F.col("_language.lang") != language_id.UNDETERMINED).drop("_language")
 
 

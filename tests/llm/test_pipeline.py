@@ -6,6 +6,15 @@ import corpus_pipeline
 from genrekit.llm import decontamination, simhash_dedup
 
 
+def test_texts_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame(
+        [(1, "Some words", None), (2, "слова", None), (3, "12 + 3", None), (4, None, None)],
+        "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2}
+
+
 def test_stages_take_effect(spark, odd):
     out = corpus_pipeline.run(spark, odd).cache()
     docs = spark.read.parquet(f"{odd}/documents.parquet")
