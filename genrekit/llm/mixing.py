@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from genrekit.llm.columns import word_array
 from genrekit.operators.ordering import materialize, sequential_ids
+from genrekit.session import fresh_workspace
 
 #: Relative weights of the sources in code-point order, repeated as often as needed.
 WEIGHTS = (1, 2, 3)
@@ -30,7 +31,7 @@ CORRECTIONS = 3
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """``(source, source_size, documents, target)`` from ``sizes(source, doc_id, size)``.
+    """``(source, source_size, documents, target)`` from ``sizes(source, size)``.
 
     The targets add up to the size of all sources. A source's excess over ``most`` times its size
     is shared among the others by weight. The null source comes last.
@@ -71,13 +72,13 @@ def _settle(state: Column, new: Column) -> Column:
     old = state["open"]
     to_old = F.least(old["size"] - old["mass"], new["mass"])
     to_new = F.least(old["mass"], new["size"] - new["mass"])
-    draw = F.pmod(F.xxhash64(old["doc_id"], new["doc_id"], F.lit(SEED)), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64(old["row"], new["row"], F.lit(SEED)), F.lit(1 << 30)) / (1 << 30)
     old_gains = draw * (to_old + to_new) < to_new
     both = old["mass"] + new["mass"]
 
     def ends(done: Column, taken: int, other: Column, mass: Column) -> Column:
-        settled = F.struct(done["doc_id"].alias("doc_id"), F.lit(taken).alias("extra"))
-        left = F.struct(other["doc_id"].alias("doc_id"), other["size"].alias("size"),
+        settled = F.struct(done["row"].alias("row"), F.lit(taken).alias("extra"))
+        left = F.struct(other["row"].alias("row"), other["size"].alias("size"),
                         mass.alias("mass"))
         return F.struct(left.alias("open"), F.concat(state["done"], F.array(settled)).alias("done"))
 
@@ -92,27 +93,27 @@ def _settle(state: Column, new: Column) -> Column:
 
 
 def _round_blocks(units: DataFrame) -> DataFrame:
-    """Fold each block of ``units(source, block, doc_id, size, mass)`` into settled documents
+    """Fold each block of ``units(source, block, row, size, mass)`` into settled documents
     and one that stays open."""
-    members = F.array_sort(F.collect_list(F.struct("doc_id", "size", "mass")))
+    members = F.array_sort(F.collect_list(F.struct("row", "size", "mass")))
     blocks = units.groupBy("source", "block").agg(members.alias("members"))
     start = F.struct(
         F.get("members", F.lit(0)).alias("open"),
-        F.array().cast("array<struct<doc_id:string,extra:int>>").alias("done"),
+        F.array().cast("array<struct<row:bigint,extra:int>>").alias("done"),
     )
     others = F.slice("members", F.lit(2), F.size("members"))
     return blocks.select("source", "block", F.aggregate(others, start, _settle).alias("state"))
 
 
 def rounded_extras(units: DataFrame, most_documents: int) -> DataFrame:
-    """``(source, doc_id, extra)``: 1 for the documents of ``units`` that get one more copy.
+    """``(source, row, extra)``: 1 for the documents of ``units`` that get one more copy.
 
-    ``units(source, documents, doc_id, size, mass)`` holds a document's size and the part of it
+    ``units(source, documents, row, size, mass)`` holds a document's size and the part of it
     that is wanted. ``most_documents`` is the size of the largest source.
     """
     blocks = F.ceil(F.col("documents") / F.lit(BLOCK))
-    level = units.select("source", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), blocks).alias("block"),
-                         "doc_id", "size", "mass")
+    level = units.select("source", F.pmod(F.xxhash64("row", F.lit(SEED)), blocks).alias("block"),
+                         "row", "size", "mass")
     height = max(1, math.ceil(math.log(max(2, math.ceil(most_documents / BLOCK)), BLOCK)) + 1)
     settled = []
     for _ in range(height):
@@ -122,8 +123,8 @@ def rounded_extras(units: DataFrame, most_documents: int) -> DataFrame:
         level = rounded.select("source", F.floor(F.col("block") / BLOCK).alias("block"),
                                "state.open.*")
     # One document per source is left; chance decides by how much of it is wanted.
-    draw = F.pmod(F.xxhash64("source", "doc_id", F.lit(SEED + 1)), F.lit(1 << 30)) / (1 << 30)
-    extras = level.select("source", "doc_id",
+    draw = F.pmod(F.xxhash64("source", "row", F.lit(SEED + 1)), F.lit(1 << 30)) / (1 << 30)
+    extras = level.select("source", "row",
                           (draw * F.col("size") < F.col("mass")).cast("int").alias("extra"))
     for part in settled:
         extras = extras.unionByName(part)
@@ -138,63 +139,70 @@ def _even_out(units: DataFrame) -> DataFrame:
     change = F.when(F.col("extra") == 0, F.col("size")).otherwise(-F.col("size"))
     left = F.abs(F.col("gap") - change)
     picks = near.where(left < F.abs("gap")).groupBy("of").agg(
-        F.min(F.struct(left.alias("left"), "doc_id")).alias("pick"))
-    flip = F.col("pick.doc_id").isNotNull()
+        F.min(F.struct(left.alias("left"), "row")).alias("pick"))
+    flip = F.col("pick.row").isNotNull()
     return units.join(
-        picks, F.col("source").eqNullSafe(F.col("of")) & (F.col("doc_id") == F.col("pick.doc_id")),
+        picks, F.col("source").eqNullSafe(F.col("of")) & (F.col("row") == F.col("pick.row")),
         "left",
-    ).select("source", "doc_id", "size", "mass",
+    ).select("source", "row", "size", "mass",
              F.when(flip, 1 - F.col("extra")).otherwise(F.col("extra")).alias("extra"))
 
 
-def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """How often the mix takes each row of ``docs(doc_id, source, text)``.
+def _plan(rows: DataFrame, weights, most: int) -> DataFrame:
+    """The plan of ``plan_mix`` for ``rows(place, doc_id, source, text)``, with their ``place``.
 
-    Returns ``(doc_id, source, size, source_size, target, copies)`` with sizes in words. Rows of a
-    source that share an id are taken equally often. Reruns over the same rows agree. Documents
-    without words weigh nothing; they are taken as often as their source's whole copies.
+    Rows are numbered by what they hold, so the plan doesn't depend on where they are stored.
+    Only rows without any difference are told apart by ``place``.
     """
-    listed = materialize(docs.select(
-        F.col("doc_id"), F.col("source"), F.size(word_array(F.col("text"))).cast("long").alias("size")
-    ))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
-    units = listed.groupBy("source", key).agg(F.sum("size").alias("size"))
-    targets = materialize(source_targets(units.withColumnRenamed("key", "doc_id"), weights, most))
+    content = rows.select(
+        "place", "doc_id", "source", F.size(word_array(F.col("text"))).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_key"),
+    )
+    listed = materialize(
+        sequential_ids(content, ["source", "doc_id", "text_key", "place"], "row").drop("text_key"))
+    targets = materialize(source_targets(listed, weights, most))
     target = targets.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     fraction = F.col("wanted") - F.floor("wanted")
-    open_units = (
-        units.join(target, same).withColumn("wanted", copies)
-        .select("source", "documents", F.col("key").alias("doc_id"),
-                F.col("size").cast("double").alias("size"),
-                (F.col("size") * fraction).alias("mass"))
-        .where("mass > 0")
-    )
+    wanted = listed.join(target, same).withColumn("wanted", copies)
+    open_units = wanted.select(
+        "source", "documents", "row", F.col("size").cast("double").alias("size"),
+        (F.col("size") * fraction).alias("mass"),
+    ).where("mass > 0")
     most_documents = targets.agg(F.coalesce(F.max("documents"), F.lit(0))).first()[0]
-    rounded = rounded_extras(open_units, most_documents).select(
-        F.col("source").alias("from"), F.col("doc_id").alias("unit"), "extra")
-    settled = open_units.join(rounded, F.col("source").eqNullSafe(F.col("from"))
-                              & (F.col("doc_id") == F.col("unit"))).drop("from", "unit")
+    rounded = rounded_extras(open_units, most_documents).select("row", "extra")
+    settled = open_units.join(rounded, "row")
     for _ in range(CORRECTIONS):
         settled = _even_out(materialize(settled))
-    extras = settled.select(F.col("source").alias("from"), F.col("doc_id").alias("unit"), "extra")
-    return (
-        listed.join(target, same).withColumn("wanted", copies)
-        .join(extras, F.col("source").eqNullSafe(F.col("from")) & (key == F.col("unit")), "left")
-        .select("doc_id", "source", "size", "source_size", "target",
-                (F.floor("wanted") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
-    )
+    return wanted.join(settled.select("row", "extra"), "row", "left").select(
+        "place", "doc_id", "source", "size", "source_size", "target",
+        (F.floor("wanted") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+
+
+def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """How often the mix takes each row of ``docs(doc_id, source, text)``.
+
+    Returns ``(doc_id, source, size, source_size, target, copies)`` with sizes in words. Each row
+    is taken or left by itself, also if its id is null or repeated. Reruns over the same rows
+    agree. Documents without words weigh nothing; they are taken as often as their source's whole
+    copies.
+    """
+    rows = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("place"))
+    return _plan(rows, weights, most).drop("place")
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    taken = (
-        plan_mix(docs, weights, most).where("copies > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_from"))
-        .agg(F.max("copies").alias("_copies"))
-    )
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & F.col("source").eqNullSafe(F.col("_from")))
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    The rows are stored with a number each, by which they meet their plan.
+    """
+    folder = fresh_workspace(docs.sparkSession, "mix")
     own = [F.col(f"`{c}`") for c in docs.columns]
-    return rows.select(*own, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    docs.select(F.struct(*own).alias("doc"), F.monotonically_increasing_id().alias("place")
+                ).write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+    rows = stored.select("place", "doc.doc_id", "doc.source", "doc.text")
+    taken = _plan(rows, weights, most).where("copies > 0").select("place", "copies")
+    return stored.join(taken, "place").select(
+        "doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -144,6 +144,21 @@ def test_mix_of_odd_rows(odd_docs):
     assert mixing.plan_mix(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
+    ids = F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, 7).otherwise(F.col("id"))
+    docs = spark.range(600).select(
+        ids.alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 2).alias("source"),
+        F.concat(F.lit("a b c d "), (F.col("id") % 200).cast("string")).alias("text"))
+    rows = mixing.plan_mix(docs).collect()
+    taken = defaultdict(int)
+    for r in rows:
+        taken[r["source"]] += r["size"] * r["copies"]
+    assert len(rows) == 600
+    assert all(abs(taken[r["source"]] - r["target"]) <= 5 for r in rows)
+    mixed = mixing.mix(docs).groupBy("source").count().collect()
+    assert {r["source"]: 5 * r["count"] for r in mixed} == taken
+
+
 # ---- benchmark items --------------------------------------------------------------------
 
 ITEM = "A farmer has 12 cows and Paul buys 5 cows for 300 euros. How many cows are left after 12 days?"
