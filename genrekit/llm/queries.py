@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrekit.llm import decontamination, html_text, language_id, mixing, pii, quality_rules
-from genrekit.llm import sharding, simhash_dedup, toxicity
+from genrekit.llm import decontamination, html_text, language_id, merkle, mixing, pii
+from genrekit.llm import hard_negatives as mining
+from genrekit.llm import quality_classifier, quality_rules, sharding, simhash_dedup, toxicity
 from genrekit.sources.tables import read_table
 
 
@@ -104,3 +105,43 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     groups = simhash_dedup.near_copy_groups(read_table(spark, tables, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def score_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document. A fifth of the labelled ones is held out from training."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    model = quality_classifier.fit_quality(docs, read_table(spark, tables, "labels").where(~held_out))
+    return quality_classifier.with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """For a hundredth of the vectors and their nearest positives, the hardest negatives.
+
+    Every seventh label is shifted by one, so that labels and neighbourhoods differ in places.
+    """
+    rows = read_table(spark, tables, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mining.mine_hard_negatives(rows.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Leaf, root and proof of every document, and whether the proof holds for what's there now.
+
+    About a seventh of the documents count as tampered with since: their ``n_chars`` is one higher.
+    """
+    docs = read_table(spark, tables, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.digest_of_fields(*map(F.col, ["doc_id", "source", "lang"]), n_chars, F.col("text"))
+
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
+    found = merkle.build_manifest(leaves, "leaf", "lang", ["doc_id"])
+    folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
