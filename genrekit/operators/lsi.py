@@ -1,15 +1,15 @@
 """Latent semantic indexing: truncated SVD of the document-by-token TF-IDF matrix.
 
 ``A`` (documents x tokens, not centred) is factored as ``A ~ U S V^T`` with ``k`` topics,
-``k`` capped at the numeric rank. The basis ``V`` is found by randomized subspace iteration
-(Halko, Martinsson & Tropp 2011): a block ``Z`` of more than ``k`` columns is multiplied by
-``A^T A`` until its leading singular values settle. Chebyshev polynomials speed this up
-(Zhou & Saad 2007).
+``k`` capped at the numeric rank. The basis ``V`` comes from a block Lanczos method (Golub &
+Underwood 1977): starting from random combinations of documents, a block of vectors is multiplied by
+``A^T A`` in each pass, and the singular values are read off the span of all blocks so far, until the
+wanted ones settle.
 
-``A`` is stored as sparse tiles of ``PIECE`` documents by ``PIECE`` tokens, ``Z`` and ``A Z`` as
-pieces of ``PIECE`` rows. A product joins tiles with pieces and adds up the results through a tree
-of bounded fan-in. So a task holds a few pieces at a time, however large the vocabulary and the
-corpus are, and only matrices of the block's width reach the driver.
+``A`` is stored sparsely, in blocks of documents with about ``BLOCK_ENTRIES`` entries each. A pass
+sends each block only the rows of its own tokens and gets as many back, so the data moved grows with
+the entries of ``A``. Vectors stay in a table by token; only matrices of the blocks' width reach the
+driver.
 
 Topic features are ``x V`` (not divided by the singular values); each topic is flipped so
 that its largest absolute loading is positive.
@@ -18,126 +18,173 @@ that its largest absolute loading is positive.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genrekit.operators.ordering import materialize, sequential_ids
+from genrekit.operators.ordering import materialize
 
 TOPICS = 50
-#: Columns of the block beyond the wanted topics; more of them save passes.
-OVERSAMPLE = 200
-#: Singular values below this share of the largest count as zero (numeric rank).
+#: Vectors of a block beyond the wanted topics; more of them save passes.
+OVERSAMPLE = 100
+#: Directions shorter than this share of the longest count as zero (numeric rank).
 RANK_TOL = 1e-6
 #: The fit ends when no wanted singular value moves by more than this share in a pass.
-SIGMA_TOL = 1e-6
-MAX_PASSES = 60
+SIGMA_TOL = 1e-5
+MAX_PASSES = 40
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
 SEED = 42
-#: Rows of a piece, and documents and tokens of a tile.
-PIECE = 1024
-#: At most this many partial sums are added up in one group.
-REDUCE_FAN_IN = 32
-#: Piece ``key`` of a matrix, stored row by row. Pieces of one key with different ``part`` add up.
-PIECES = "key long, part long, data binary"
-
-
-def _piece(key: int, part: int, data: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"key": [key], "part": [part], "data": [data.tobytes()]})
-
-
-def add_pieces(pieces: DataFrame, parts: int) -> DataFrame:
-    """One piece per key, the sum of its parts, which are numbered from 0 to ``parts - 1``."""
-    def add(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return _piece(*keys, sum(np.frombuffer(data) for data in pdf["data"]))
-
-    while parts > 1:
-        parts = math.ceil(parts / REDUCE_FAN_IN)
-        pieces = pieces.withColumn("part", F.col("part") % parts).groupBy("key", "part").applyInPandas(
-            add, PIECES)
-    return pieces
+#: Entries of a block of documents, about.
+BLOCK_ENTRIES = 250_000
+#: Entries that are multiplied at once.
+ENTRIES_AT_ONCE = 16_384
+#: Tokens whose partial rows are added up together.
+TOKENS_AT_ONCE = 2_048
+#: Partial products of vectors are added up in so many tasks, then by the driver.
+REDUCERS = 8
+
+_BLOCKS = "block long, docs binary, places binary, weights binary, tokens array<int>"
+#: A row of a matrix with a row per token, as packed doubles.
+ROWS = "token_id int, data binary"
+BASIS = "token_id int, loadings array<double>"
 
 
-def _tiles(weights: DataFrame) -> DataFrame:
-    """``(docs, tokens, row, col, val)``: the entries of each tile, at most ``PIECE ** 2``."""
+def _pack(weights: DataFrame) -> DataFrame:
+    """The entries of ``A`` by blocks of documents; ``places`` point into a block's ``tokens``."""
     entries = weights.where("weight != 0").select(
-        F.col("doc_id").cast("string").alias("doc_key"), "token_id", "weight")
-    numbered = sequential_ids(entries.select("doc_key").distinct(), ["doc_key"], "doc")
-    entry = F.struct((F.col("doc") % PIECE).cast("int").alias("row"),
-                     (F.col("token_id") % PIECE).cast("int").alias("col"), "weight")
-    tiles = entries.join(numbered, "doc_key").groupBy(
-        F.expr(f"doc div {PIECE}").alias("docs"), F.expr(f"token_id div {PIECE}").alias("tokens")
-    ).agg(F.array_sort(F.collect_list(entry)).alias("e"))
-    return materialize(tiles.select(
-        "docs", "tokens", F.col("e.row").alias("row"), F.col("e.col").alias("col"),
-        F.col("e.weight").alias("val")))
-
-
-def multiply(tiles: DataFrame, pieces: DataFrame, width: int, parts: int, over: str, to: str) -> DataFrame:
-    """``A Z`` for ``over="tokens", to="docs"``, and ``A^T Y`` the other way round.
-
-    ``parts`` is the number of pieces that ``over`` counts.
-    """
-    def times(pdf: pd.DataFrame) -> pd.DataFrame:
-        tile = pdf.iloc[0]
-        dense = np.zeros((PIECE, PIECE))
-        dense[tile["row"], tile["col"]] = tile["val"]
-        factor = np.frombuffer(tile["data"]).reshape(PIECE, width)
-        return _piece(tile[to], tile[over], (dense if to == "docs" else dense.T) @ factor)
-
-    joined = tiles.join(pieces.select(F.col("key").alias(over), "data"), over)
-    return add_pieces(joined.groupBy("docs", "tokens").applyInPandas(times, PIECES), parts)
-
+        F.col("doc_id").cast("string").alias("doc"), F.col("token_id").cast("int"),
+        F.col("weight").cast("double"))
+    blocks = math.ceil(entries.count() / BLOCK_ENTRIES) or 1
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        docs = pd.factorize(rows["doc"].to_pandas())[0]
+        tokens, places = np.unique(rows["token_id"].to_numpy(), return_inverse=True)
+        order = np.argsort(docs, kind="stable")
+        packed = (docs[order].astype(np.int32), places[order].astype(np.int32), rows["weight"].to_numpy()[order])
+        return pa.table({"block": [key[0].as_py()],
+                         **{name: [array.tobytes()] for name, array in zip(("docs", "places", "weights"), packed)},
+                         "tokens": pa.array([tokens], pa.list_(pa.int32()))})
+
+    block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block")
+    return materialize(entries.groupBy(block).applyInArrow(pack, _BLOCKS))
+
+
+def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A matrix from its packed rows."""
+    return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
+
+
+def _table(tokens: np.ndarray, matrix: np.ndarray) -> dict[str, pa.Array]:
+    packed = np.ascontiguousarray(matrix, float)
+    return {"token_id": pa.array(tokens, pa.int32()),
+            "data": pa.array([row.tobytes() for row in packed], pa.binary())}
+
+
+def _times(to: np.ndarray, of: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Adds ``weights * matrix[of]`` up by ``to``, which rises from 0."""
+    out = np.zeros((int(to[-1]) + 1, matrix.shape[1]))
+    for start in range(0, len(to), ENTRIES_AT_ONCE):
+        part = slice(start, start + ENTRIES_AT_ONCE)
+        first = np.flatnonzero(np.diff(to[part], prepend=-1))
+        out[to[part][first]] += np.add.reduceat(weights[part, None] * matrix[of[part]], first)
+    return out
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each token's rows, for one range of tokens."""
+    total, seen = None, np.zeros(TOKENS_AT_ONCE, bool)
+    for batch in batches:
+        places, rows = batch["token_id"].to_numpy() % TOKENS_AT_ONCE, _rows(batch["data"])
+        if total is None:
+            total = np.zeros((TOKENS_AT_ONCE, rows.shape[1]))
+        np.add.at(total, places, rows)
+        seen[places] = True
+    used = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_pydict(_table(key[0].as_py() * TOKENS_AT_ONCE + used, total[used]))
+
+
+def _by_token(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(F.expr(f"token_id div {TOKENS_AT_ONCE}")).applyInArrow(_add_up, ROWS)
+
+
+def _start(blocks: DataFrame, width: int, seed: int) -> DataFrame:
+    """Random combinations of documents, which leave unused tokens without loadings."""
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                docs, places, weights = _entries(block)
+                random = np.random.default_rng([seed, block["block"]])
+                order = np.argsort(places, kind="stable")
+                yield pa.RecordBatch.from_pydict(_table(block["tokens"], _times(
+                    places[order], docs[order], weights[order],
+                    random.standard_normal((int(docs[-1]) + 1, width)))))
+
+    return _by_token(blocks.mapInArrow(combine, ROWS))
+
+
+def _entries(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (np.frombuffer(block["docs"], np.int32), np.frombuffer(block["places"], np.int32),
+            np.frombuffer(block["weights"]))
+
+
+def _turned(vectors: DataFrame, turn: np.ndarray) -> DataFrame:
+    """Each row times ``turn``."""
+    def times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_pydict(
+                    _table(batch["token_id"].to_numpy(), _rows(batch["data"]) @ turn))
+
+    return vectors.mapInArrow(times, ROWS)
+
+
+def _image(blocks: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``A^T A`` times ``vectors``."""
+    def product(entries: pa.Table, rows: pa.Table) -> pa.Table:
+        docs, places, weights = _entries(entries.to_pylist()[0])
+        tokens = rows["token_id"].to_numpy()
+        order = np.argsort(tokens)
+        by_doc = _times(docs, places, weights, _rows(rows["data"])[order])
+        turn = np.argsort(places, kind="stable")
+        return pa.table(_table(tokens[order], _times(places[turn], docs[turn], weights[turn], by_doc)))
+
+    needed = blocks.select(F.col("block").alias("of"), F.explode("tokens").alias("token_id"))
+    sent = needed.join(vectors, "token_id").groupBy("of")
+    return _by_token(blocks.groupBy("block").cogroup(sent).applyInArrow(product, ROWS))
+
+
+def inner_products(vectors: DataFrame, last: int) -> np.ndarray:
+    """The inner products of all columns of ``vectors`` with its ``last`` ones."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if len(batch):
+                rows = _rows(batch["data"])
+                total = total + rows.T @ rows[:, -last:]
+        if np.ndim(total):
+            yield pa.RecordBatch.from_pydict({"data": [total.tobytes()]})
 
-def grams(matrices: list[DataFrame], width: int, parts: int) -> list[np.ndarray]:
-    """``B^T B`` of each matrix of ``width`` columns and at most ``parts`` pieces, in one job."""
-    def square(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = np.frombuffer(pdf["data"].iloc[0]).reshape(-1, width)
-        return _piece(*keys, rows.T @ rows)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(data) for batch in batches for data in batch["data"].to_pylist())
+        total = sum(parts, np.zeros(1))
+        if len(total) > 1 or total[0]:
+            yield pa.RecordBatch.from_pydict({"data": [total.tobytes()]})
+
+    sums = vectors.mapInArrow(add, "data binary").repartition(REDUCERS).mapInArrow(merge, "data binary")
+    return sum(np.frombuffer(row["data"]) for row in sums.collect()).reshape(-1, last)
 
-    pieces = None
-    for i, matrix in enumerate(matrices):
-        named = matrix.select(F.lit(i).cast("long").alias("matrix"), "key", "data")
-        pieces = named if pieces is None else pieces.unionByName(named)
-    squares = pieces.groupBy("matrix", "key").applyInPandas(square, PIECES)
-    found = {r["key"]: r["data"] for r in add_pieces(squares, parts).collect()}
-    return [np.frombuffer(found[i]).reshape(width, width) for i in range(len(matrices))]
-
-
-def _next_block(product: DataFrame, block: DataFrame, turn: np.ndarray, noise: float) -> DataFrame:
-    """The next block and, as ``before``, this one, both times ``turn``.
-
-    A step of the Chebyshev recurrence that damps squared singular values from 0 to ``noise``, so
-    that far fewer passes are needed than with the ``product`` alone.
-    """
-    zeros = bytes(8 * PIECE * len(turn))
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        new, now, before = (np.frombuffer(pdf[c].iloc[0] or zeros).reshape(-1, len(turn))
-                            for c in ("product", "data", "before"))
-        new = new - noise / 2 * now - (noise / 4) ** 2 * before
-        return _piece(pdf["key"].iloc[0], 0, new @ turn).assign(before=[(now @ turn).tobytes()])
-
-    both = product.select("key", F.col("data").alias("product")).join(block, "key")
-    return both.groupBy("key").applyInPandas(step, PIECES + ", before binary")
-
-
-def _ritz(products: np.ndarray, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared singular values of ``A`` within the span of ``Z``, falling, and their directions.
-
-    ``products`` is ``(AZ)^T AZ`` and ``overlaps`` is ``Z^T Z``, so ``Z`` needn't be orthonormal.
-    """
-    size, turn = np.linalg.eigh(overlaps)
-    kept = size > size[-1] * 1e-12
-    whiten = turn[:, kept] / np.sqrt(size[kept])
-    values, vectors = np.linalg.eigh(whiten.T @ products @ whiten)
-    values, vectors = values[::-1], (whiten @ vectors)[:, ::-1]
-    real = values > max(values[0], 0.0) * RANK_TOL ** 2
-    return values[real], vectors[:, real]
+
+def _orthonormal(vectors: np.ndarray, products: np.ndarray, shortest: float) -> np.ndarray:
+    """An orthonormal basis of some combinations of columns with inner ``products``."""
+    size, turn = np.linalg.eigh(vectors.T @ products @ vectors)
+    kept = size > shortest ** 2
+    return vectors @ turn[:, kept] / np.sqrt(size[kept])
 
 
 def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int = OVERSAMPLE,
@@ -148,52 +195,53 @@ def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int =
     the singular values, at most ``k`` and no more than the matrix's numeric rank. Raises
     ``RuntimeError`` if the values haven't settled after ``max_passes``.
     """
-    tiles = _tiles(weights)
-    last = tiles.agg(F.max("docs"), F.max("tokens")).first()
-    if last[0] is None:
+    blocks = _pack(weights)
+    if blocks.isEmpty():
         return weights.sparkSession.createDataFrame([], BASIS), np.zeros(0)
-    doc_parts, token_parts = last[0] + 1, last[1] + 1
-    width = min(k + oversample, PIECE)
-
-    def random(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = int(pdf["key"].iloc[0])
-        start = np.random.default_rng([seed, key]).standard_normal((PIECE, width))
-        return _piece(key, 0, start)
-
-    # Starting from random documents, not tokens, leaves unused tokens without loadings.
-    keys = tiles.select(F.col("docs").alias("key")).distinct()
-    start = multiply(tiles, keys.groupBy("key").applyInPandas(random, PIECES), width, doc_parts,
-                     "docs", "tokens")
-    block = materialize(start.withColumn("before", F.lit(None).cast("binary")))
+    width = k + oversample
+    # All vectors so far, side by side: the start, then the image of each orthonormal block. The
+    # blocks themselves are only kept as combinations of these, in ``basis``.
+    vectors = materialize(_start(blocks, width, seed))
+    products = inner_products(vectors, width)
+    size = math.sqrt(np.linalg.eigvalsh(products)[-1])
+    basis = block = _orthonormal(np.eye(width), products, RANK_TOL * size)
     before = np.zeros(0)
     for _ in range(max_passes):
-        by_doc = materialize(multiply(tiles, block, width, token_parts, "tokens", "docs"))
-        values, vectors = _ritz(*grams([by_doc, block], width, max(doc_parts, token_parts)))
-        sigma = np.sqrt(values[:k])
-        if len(sigma) == len(before) and np.all(np.abs(sigma - before) <= SIGMA_TOL * sigma):
-            return _basis(block, vectors[:, :k]), sigma
-        before = sigma
-        # Dividing by the squared values keeps the columns near unit length.
-        product = multiply(tiles, by_doc, width, doc_parts, "docs", "tokens")
-        noise = float(values[-1]) if len(values) == width > k else 0.0
-        block = materialize(_next_block(product, block, vectors / values, noise))
-        width = len(values)
+        image = _image(blocks, _turned(vectors, block)).withColumnRenamed("data", "image")
+        vectors = materialize(vectors.join(image, "token_id").select(
+            "token_id", F.concat("data", "image").alias("data")))
+        new = block.shape[1]
+        side = inner_products(vectors, new)
+        products = np.block([[products, side[:-new]], [side[:-new].T, side[-new:]]])
+        basis = np.vstack([basis, np.zeros((new, basis.shape[1]))])
+        # The images follow the start, so they are the last columns, one for each of the basis.
+        projected = basis.T @ products[:, -basis.shape[1]:]
+        values, turn = np.linalg.eigh((projected + projected.T) / 2)
+        values, turn = values[::-1][:k], turn[:, ::-1][:, :k]
+        real = values > values[0] * RANK_TOL ** 2
+        sigma = np.sqrt(values[real])
+        block = np.eye(len(products))[:, -new:]
+        for _ in range(2):
+            block = block - basis @ (basis.T @ products @ block)
+        block = _orthonormal(block, products, RANK_TOL * values[0])
+        settled = len(sigma) == len(before) and np.all(np.abs(sigma - before) <= SIGMA_TOL * sigma)
+        if settled or not block.shape[1]:
+            return _basis(vectors, basis @ turn[:, real]), sigma
+        before, basis = sigma, np.hstack([basis, block])
     raise RuntimeError(f"The singular values have not settled after {max_passes} passes.")
 
 
-BASIS = "token_id int, loadings array<double>"
-
-
-def _basis(block: DataFrame, turn: np.ndarray) -> DataFrame:
-    """``(token_id, loadings)`` of the block times ``turn``, each topic's largest absolute loading
+def _basis(vectors: DataFrame, turn: np.ndarray) -> DataFrame:
+    """``(token_id, loadings)`` of the vectors times ``turn``, each topic's largest absolute loading
     positive."""
-    def rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        loadings = np.frombuffer(pdf["data"].iloc[0]).reshape(-1, len(turn)) @ turn
-        used = np.flatnonzero(loadings.any(axis=1))
-        return pd.DataFrame({"token_id": pdf["key"].iloc[0] * PIECE + used,
-                             "loadings": list(loadings[used])})
-
-    basis = materialize(block.groupBy("key").applyInPandas(rows, BASIS))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_pydict({
+                    "token_id": batch["token_id"],
+                    "loadings": pa.array(list(_rows(batch["data"]) @ turn), pa.list_(pa.float64()))})
+
+    basis = materialize(vectors.mapInArrow(rows, BASIS))
     pivots = basis.select(F.posexplode("loadings").alias("topic", "value")).groupBy("topic").agg(
         F.max_by("value", F.struct(F.abs("value"), "value")).alias("pivot")).orderBy("topic").collect()
     signs = F.array(*[F.lit(math.copysign(1.0, r["pivot"])) for r in pivots])

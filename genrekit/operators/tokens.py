@@ -1,12 +1,13 @@
-"""Tokenization and lexicon-based segmentation of unspaced Han text, as Spark joins.
+"""Tokenization and lexicon-based segmentation of unspaced Han text.
 
-Text is first cut into runs (Han runs and runs of other letters/digits). Work is then done
-once per *distinct* run rather than per occurrence: lyrics repeat lines heavily, so the run
-dictionary is far smaller than the corpus. For each distinct Han run, every substring up to
-the longest lexicon word is a candidate piece; candidates are joined with the lexicon, and
-the best cut is found by a dynamic program written with SQL higher-order functions, so it
-stays in the JVM. Documents are then joined back to the dictionary by run (adaptive
-execution splits hot runs) and regrouped in order.
+Text is first cut into runs (Han runs and runs of other letters/digits). A lexicon of up to
+``MAX_SHARED_WORDS`` words goes to every task, which cuts each text on its own, without any
+shuffle and in time that grows with the text's length.
+
+A larger lexicon stays a table. Work is then done once per *distinct* run: every substring up to
+the longest lexicon word is a candidate piece; candidates are joined with the lexicon, and the best
+cut is found by a dynamic program written with SQL higher-order functions. Documents are then joined
+back to the dictionary by run (adaptive execution splits hot runs) and regrouped in order.
 
 Best mode maximises the sum of ``round(1e6 * ln(freq / T))`` over the pieces, ``T`` the
 total lexicon count, a single character outside the lexicon having ``freq = 1``; ties go to
@@ -18,17 +19,21 @@ by start offset then length. Runs that are not Han stay whole.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genrekit.functions.segment import Segmenter
 from genrekit.functions.text import all_digits, is_han_run, remove_chars, runs
 
 BEST = "best"
 ALL = "all"
 # Stop lists up to this size are embedded in the plan; larger ones are applied by a join.
 MAX_INLINE_STOP_WORDS = 2000
-
+# Lexicons up to this size, some 100 MB in memory, are sent to every task.
+MAX_SHARED_WORDS = 1_000_000
 
 
 def tokenize(docs: DataFrame, id_cols: list[str], text_col: str = "text",
@@ -177,28 +182,6 @@ def segment_dictionary(run_rows: DataFrame, lexicon: DataFrame, mode: str = BEST
     return segmented.unionByName(other)
 
 
-def clean_dictionary(dictionary: DataFrame, stop_words: DataFrame | None,
-                     drop_digits: bool) -> DataFrame:
-    """Drop stop words (exact match) and all-digit pieces from each run's pieces.
-
-    Works on the run dictionary, not on every occurrence; runs left with no pieces vanish.
-    """
-    pieces = dictionary.select("run", F.posexplode("pieces").alias("piece_no", "piece"))
-    if stop_words is not None:
-        pieces = pieces.join(stop_words.select(F.col("word").alias("piece")), "piece", "left_anti")
-    if drop_digits:
-        pieces = pieces.where(~all_digits(F.col("piece")))
-    return pieces.groupBy("run").agg(
-        F.array_sort(F.collect_list(F.struct("piece_no", "piece"))).alias("_p")
-    ).select("run", F.col("_p.piece").alias("pieces"))
-
-
-def assemble(run_rows: DataFrame, dictionary: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Join run occurrences with the dictionary and regroup each row's pieces in order."""
-    joined = run_rows.join(dictionary, "run", "left")
-    return _regroup(joined.select(*id_cols, "run_no", "pieces"), id_cols)
-
-
 def _regroup(parts: DataFrame, id_cols: list[str]) -> DataFrame:
     """``(*id_cols, run_no, pieces)`` -> ``(*id_cols, tokens)`` in run order; null pieces
     (a document without runs, or a run left with nothing) add no tokens."""
@@ -208,24 +191,47 @@ def _regroup(parts: DataFrame, id_cols: list[str]) -> DataFrame:
     )
 
 
-def _split_assemble(run_rows: DataFrame, lexicon: DataFrame, mode: str, id_cols: list[str],
-                    keep=None) -> DataFrame:
+def _split_assemble(run_rows: DataFrame, lexicon: DataFrame, mode: str,
+                    id_cols: list[str]) -> DataFrame:
     """Only Han runs go through the segmentation dictionary (built once per distinct Han run
-    and joined back); other runs are their own single piece, filtered in place."""
-    keep = keep or (lambda pieces: pieces)
+    and joined back); other runs are their own single piece."""
     run = F.col("run")
     han = run_rows.where(run.isNotNull() & is_han_run(run))
-    dictionary = segment_dictionary(han, lexicon, mode).select("run", keep(F.col("pieces")).alias("pieces"))
-    han_parts = han.join(dictionary, "run").select(*id_cols, "run_no", "pieces")
+    han_parts = han.join(segment_dictionary(han, lexicon, mode), "run").select(*id_cols, "run_no", "pieces")
     other_parts = run_rows.where(run.isNull() | ~is_han_run(run)).select(
-        *id_cols, "run_no", F.when(run.isNotNull(), keep(F.array(run))).alias("pieces")
-    )
+        *id_cols, "run_no", F.when(run.isNotNull(), F.array(run)).alias("pieces"))
     return _regroup(han_parts.unionByName(other_parts), id_cols)
 
 
+def _cut_in_place(docs: DataFrame, id_cols: list[str], text: Column, lexicon: DataFrame, mode: str,
+                  dropped: list[str], drop_digits: bool) -> DataFrame | None:
+    """Tokens of each row by one projection, or None if the lexicon is too large for it."""
+    if mode not in (BEST, ALL):
+        raise ValueError(f"unknown segmentation mode {mode!r}")
+    costs, unknown, _ = lexicon_costs(lexicon)
+    words = costs.limit(MAX_SHARED_WORDS + 1).collect()
+    if len(words) > MAX_SHARED_WORDS:
+        return None
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ([tuple(w) for w in words if w["word"]], unknown, mode == ALL, frozenset(dropped), drop_digits))
+
+    @F.pandas_udf("array<string>")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        segmenter = Segmenter(*shared.value)
+        for found, is_han in batches:
+            yield pd.Series([segmenter.tokens(*row) for row in zip(found, is_han)], dtype=object)
+
+    with_runs = docs.select(*id_cols, runs(text).alias("_runs"))
+    return with_runs.select(
+        *id_cols, cut("_runs", F.transform("_runs", is_han_run)).alias("tokens"))
+
+
 def segment(docs: DataFrame, id_cols: list[str], lexicon: DataFrame, mode: str = BEST,
             text_col: str = "text") -> DataFrame:
     """Segmented tokens per row, ``(*id_cols, tokens)``, in text order."""
+    found = _cut_in_place(docs, id_cols, F.col(text_col), lexicon, mode, [], False)
+    if found is not None:
+        return found
     return _split_assemble(doc_runs(docs, id_cols, text_col), lexicon, mode, id_cols)
 
 
@@ -269,19 +275,12 @@ def doc_to_tokens(docs: DataFrame, id_cols: list[str], lexicon: DataFrame,
     Per line: delete U+3000, segment, drop stop words and all-digit tokens; lines are joined
     in order. A newline never belongs to a run, so cutting the whole text into runs gives the
     same runs as cutting each line; the line split therefore needs no separate explode.
-    A small stop list is applied inside each run's piece array; a large one by a join.
+    A small stop list is applied while cutting; a large one by a join with the tokens.
     """
-    cleaned = docs.select(*id_cols, remove_chars(F.col(text_col)).alias("_text"))
-    rr = doc_runs(cleaned, id_cols, "_text")
     stops = _inline_stop_list(stop_words)
-    if stops is None:
-        dictionary = clean_dictionary(segment_dictionary(rr, lexicon, mode), stop_words, True)
-        return assemble(rr, dictionary, id_cols)
-    stop_array = F.array(*[F.lit(w) for w in stops]).cast("array<string>")
-
-    def keep(pieces):
-        return F.filter(
-            pieces, lambda p: ~F.array_contains(stop_array, p) & ~all_digits(p)
-        )
-
-    return _split_assemble(rr, lexicon, mode, id_cols, keep)
+    text = remove_chars(F.col(text_col))
+    found = _cut_in_place(docs, id_cols, text, lexicon, mode, stops or [], True)
+    if found is None:
+        cut = segment(docs.select(*id_cols, text.alias("_text")), id_cols, lexicon, mode, "_text")
+        return filter_tokens(cut, id_cols, stop_words, True)
+    return found if stops is not None else filter_tokens(found, id_cols, stop_words, False)

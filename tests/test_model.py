@@ -165,10 +165,19 @@ def test_svm_solution_is_stationary(spark, n_classes, n_parts):
         assert np.linalg.norm(grad) < 1e-4
 
 
-def test_lsi_fit_that_does_not_settle_fails(small):
-    _, tokens, vocab = small
+def _random_weights(spark, shape, entries):
+    """A sparse random matrix, dense and as a table of weights."""
+    random = np.random.default_rng(3)
+    dense = np.zeros(shape)
+    dense[random.integers(0, shape[0], entries), random.integers(0, shape[1], entries)] = random.random(entries)
+    rows = [(str(d), int(t), float(dense[d, t])) for d, t in zip(*np.nonzero(dense))]
+    return dense, spark.createDataFrame(rows, "doc_id string, token_id int, weight double")
+
+
+def test_lsi_fit_that_does_not_settle_fails(spark):
+    _, weights = _random_weights(spark, (300, 400), 4000)
     with pytest.raises(RuntimeError, match="not settled"):
-        lsi.fit(V.tfidf(tokens, vocab, ["doc_id"]), k=2, max_passes=1)
+        lsi.fit(weights, k=5, oversample=2, max_passes=2)
 
 
 def test_lsi_of_no_weights(small):
@@ -221,34 +230,19 @@ def test_stage_store_reuses_only_complete_attempts(spark, scratch):
     assert store.find("vocab", "k2") is None
 
 
-def test_product_of_many_pieces(spark, monkeypatch):
-    """More pieces than one group adds up are summed in several levels, as a dense product is."""
-    monkeypatch.setattr(lsi, "REDUCE_FAN_IN", 3)
-    random = np.random.default_rng(7)
-    parts, width = 11, 4
-    pieces = random.standard_normal((parts, 5, width))
-    rows = [(i, 0, piece.tobytes()) for i, piece in enumerate(pieces)]
-    dense = pieces.reshape(-1, width)
-    assert np.allclose(lsi.grams([spark.createDataFrame(rows, lsi.PIECES)], width, parts)[0],
-                       dense.T @ dense)
-
-
-def test_lsi_over_several_tiles(spark):
-    """Documents and tokens on both sides of a tile's edge give the dense matrix's values."""
-    random = np.random.default_rng(3)
-    entries = {(int(d), int(t)): float(w) for d, t, w in zip(
-        random.integers(0, 1500, 9000), random.integers(0, 2500, 9000), random.random(9000))}
-    dense = np.zeros((1500, 2500))
-    for at, weight in entries.items():
-        dense[at] = weight
-    weights = spark.createDataFrame(
-        [(str(d), t, w) for (d, t), w in entries.items()], "doc_id string, token_id int, weight double")
+@pytest.mark.parametrize("shape", [(1500, 2500), (3000, 400)])
+def test_lsi_over_several_blocks(spark, monkeypatch, shape):
+    """Blocks that share tokens, and several ranges of tokens, give the dense matrix's values."""
+    monkeypatch.setattr(lsi, "BLOCK_ENTRIES", 1000)
+    monkeypatch.setattr(lsi, "ENTRIES_AT_ONCE", 300)
+    dense, weights = _random_weights(spark, shape, 9000)
     basis, sigma = lsi.fit(weights, k=5)
-    assert np.allclose(sigma, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-4)
-    loadings = np.zeros((2500, 5))
+    assert np.allclose(sigma, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-5)
+    loadings = np.zeros((shape[1], 5))
     for row in basis.collect():
         loadings[row["token_id"]] = row["loadings"]
     assert np.allclose(loadings.T @ loadings, np.eye(5), atol=1e-6)
+    assert np.allclose(np.linalg.norm(dense @ loadings, axis=0), sigma, rtol=1e-5)
 
 
 def test_projection_without_broadcast_matches(small, monkeypatch, capsys):
