@@ -40,6 +40,8 @@ SHARED_COUNTS = 20.0
 MARGIN = 1.0
 #: Added to a text's length, so that a few words alone weigh little.
 SPARE_WORDS = 10
+#: New words whose letters are held in memory together.
+WORDS_AT_ONCE = 20_000
 _NOT_WORD = re.compile(r"[^\w\n]+|_+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,9 +114,9 @@ class ToxicityModel:
         return np.bincount(letters.word, leads, len(words))
 
     def describe(self, words: list[str]) -> tuple[np.ndarray]:
-        if not words:
-            return (np.zeros(0),)
-        return (np.maximum(self.word_leads(_plain(words)) - MARGIN, 0),)
+        leads = [self.word_leads(_plain(words[start:start + WORDS_AT_ONCE]))
+                 for start in range(0, len(words), WORDS_AT_ONCE)]
+        return (np.maximum(np.concatenate(leads or [np.zeros(0)]) - MARGIN, 0),)
 
     def mean_leads(self, texts: list[str], table: WordTable) -> np.ndarray:
         words = [text.split() for text in texts]
