@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genrekit.llm import decontamination, html_text, language_id, merkle, mixing, pii
+from genrekit.llm import decontamination, html_text, language_id, license_scan, merkle, mixing, pii
 from genrekit.llm import hard_negatives as mining
 from genrekit.llm import quality_classifier, quality_rules, sharding, simhash_dedup, toxicity
 from genrekit.sources.tables import read_table
@@ -145,3 +145,10 @@ def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def licences_of_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that apply to each file of the stored source trees."""
+    return license_scan.scan_licences(
+        read_table(spark, tables, "source_files"), read_table(spark, tables, "licence_texts")
+    ).select("path", "licences", "basis")
