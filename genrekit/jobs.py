@@ -17,6 +17,7 @@ from genrekit.operators import labels as L
 from genrekit.operators import split as S
 from genrekit.operators import tokens as TK
 from genrekit.operators import vocab as V
+from genrekit.operators.new_words import find_new_words
 from genrekit.operators.ordering import materialize, sequential_ids
 from genrekit.plans import corpus_store as CS
 from genrekit.plans import crawl as C
@@ -28,6 +29,7 @@ from genrekit.plans import train as TR
 from genrekit.plans.model import StageStore, load_model, save_model, stage_key
 from genrekit.session import workspace
 from genrekit.sources import fs
+from genrekit.sources import lyric_folder as LF
 from genrekit.sources.tables import table_path
 from genrekit.sources.corpus import corpus_audit as _audit
 from genrekit.sources.corpus import corpus_documents, strict_utf8
@@ -673,3 +675,35 @@ def genre_terms(spark: SparkSession, tables: str) -> DataFrame:
         means.withColumn("_low", -F.col("mean_weight")), ["_low", "token"], "_rank", ["label"])
     return ranked.select("label", (F.col("_rank") + 1).cast("int").alias("rank"), "token", "n_docs",
                          "mean_weight")
+
+
+def playlist_genre_check(spark: SparkSession, tables: str) -> DataFrame:
+    """How many songs of each start playlist the stored model gives the playlist's own genre."""
+    model = stored_model(spark, tables)
+    sources, playlists, songs = _crawl_inputs(spark, tables)
+    on_page = materialize(C.playlist_songs(sources, playlists, SITE_PREFIX))
+    texts = C.song_texts(songs, on_page).where(F.col("raw").isNotNull())
+    genres = SC.classify(model, texts, "text").select("url", F.col("label").alias("genre"))
+    counts = on_page.join(genres, "url").groupBy("page_url", "genre").agg(F.count("*").alias("n"))
+    seeds = C.seed_expand(sources).where(F.col("url").isNotNull()).select("label", "url").distinct()
+    own = F.col("genre") == F.col("label")
+    return seeds.join(counts, F.col("url") == F.col("page_url"), "left").groupBy("label", "url").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_songs"),
+        F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias("n_agree"))
+
+
+def new_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that the lyrics use but the lexicon lacks, to extend it with."""
+    return find_new_words(documents(spark, tables), lexicon(spark, tables))
+
+
+def write_lyric_folder(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the crawled corpus as one text file per song, twice at one place, and read it back."""
+    sources, playlists, songs = _crawl_inputs(spark, tables)
+    corpus = materialize(C.build_corpus(sources, playlists, songs, SITE_PREFIX))
+    root = fresh_workspace(spark, "lyric-files")
+    LF.write_lyric_folder(corpus, root)
+    LF.write_lyric_folder(corpus, root)
+    name = root.rsplit("/", 1)[-1]
+    return LF.read_lyric_folder(spark, root).select(
+        F.substring("doc_id", F.lit(len(name) + 2), F.char_length("doc_id")).alias("path"), "label", "text")

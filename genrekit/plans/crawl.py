@@ -173,3 +173,27 @@ def missing_song_pages(links: DataFrame, song_pages: DataFrame) -> DataFrame:
     return joined.select("label", "title", "url", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+def fetch_counts(song_pages: DataFrame) -> DataFrame:
+    """``(day, n_fetches, n_ok, n_lyrics)`` per UTC day of the fetches; the day can be null.
+
+    Works on streams too. Only successful pages are parsed.
+    """
+    ok = F.coalesce(ok_status(), F.lit(False))
+    parsed = song_pages.select(
+        F.to_date("fetched_at").alias("day"), ok.alias("ok"),
+        lyric_element(F.when(ok, F.col("html"))).isNotNull().alias("has_lyric"))
+    return parsed.groupBy("day").agg(
+        F.count("*").alias("n_fetches"), F.count_if("ok").alias("n_ok"),
+        F.count_if("has_lyric").alias("n_lyrics"))
+
+
+def playlist_songs(sources: DataFrame, playlist_pages: DataFrame, site_prefix: str) -> DataFrame:
+    """``(page_url, url)``: the distinct songs on the latest fetch of each listed playlist."""
+    seeds = seed_expand(sources).select("url").distinct()
+    latest = latest_fetch(playlist_pages).join(seeds, "url", "left_semi").select(
+        F.col("url").alias("page_url"), "page_id")
+    needed = playlist_pages.select("page_id", "html").join(latest, "page_id")
+    links = link_absolutize(playlist_links(needed), site_prefix).join(latest, "page_id")
+    return links.where(F.col("url").isNotNull()).select("page_url", "url").distinct()
