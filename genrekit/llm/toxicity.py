@@ -44,6 +44,8 @@ SPARE_WORDS = 10
 WORDS_AT_ONCE = 20_000
 _NOT_WORD = re.compile(r"[^\w\n]+|_+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Sets the key of a context and its next letter apart from that of a longer context.
+_NEXT = np.uint64(0x5851F42D4C957F2D)
 
 
 def _plain(words: list[str]) -> list[str]:
@@ -72,7 +74,7 @@ class _Letters:
         for length in range(1, CONTEXTS.stop):
             both = self.codes[1:] + _BASE * context
             if length in CONTEXTS:
-                yield length, context, both
+                yield length, context, both ^ _NEXT
             context = np.concatenate([self.codes[:1], both[:-1]])
 
 

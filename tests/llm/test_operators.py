@@ -209,6 +209,29 @@ def test_items_rich_in_values_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["changed_values"]) for r in found} == {(1, 1, False), (3, 2, True)}
 
 
+def test_names_that_open_sentences_and_short_items(spark):
+    story = "Tom has 5 apples. Ann has 3 apples. Bob has 9 apples. Who has most?"
+    benchmark = spark.createDataFrame([(1, story), (2, "Name a noble gas.")], "item_id long, text string")
+    other = story.replace("Tom", "Eve").replace("Ann", "Lea").replace("Bob", "Max").replace("5", "7")
+    docs = spark.createDataFrame([
+        (1, f"Read this. {other} Good luck."), (2, "name a noble gas"), (3, "He can name a noble gas."),
+        (4, story), (4, story)], "doc_id long, text string").withColumn("item_id", F.lit("x"))
+    found = {(r["doc_id"], r["item_id"], r["changed_values"])
+             for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, True), (2, 2, False), (4, 1, False)}
+    assert [r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()] == [3]
+
+
+def test_phrases_of_many_items_meet_none_without_more(spark):
+    items = [(i, f"Which of the following is the {w} {w}est {w}ing thing about {w}s and {w}ish {w}ous men?")
+             for i, w in enumerate("abcdefghij")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(0, "which of the following is the way to go " * 500), (1, items[3][1])],
+                                 "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 3)]
+
+
 # ---- language ---------------------------------------------------------------------------
 
 def test_best_path_equals_brute_force():
@@ -236,6 +259,8 @@ def test_language_of_held_out_and_mixed_texts(spark, documents, odd_docs):
     odd = language_id.with_language(odd_docs, model).select("text", "language.lang").collect()
     assert len(odd) == odd_docs.count()
     assert {r["lang"] for r in odd if not re.search("[a-zé]", r["text"] or "")} == {"und"}
+    numbers = spark.createDataFrame([(1, "½ ² ① 12 Ⅷ")], "doc_id long, text string")
+    assert language_id.with_language(numbers, model).first()["language"]["lang"] == "und"
     two = [documents.where(F.col("lang") == lang).orderBy("doc_id").first()["text"] for lang in ("en", "de")]
     both = spark.createDataFrame([(1, " ".join(two))], "doc_id long, text string")
     spans = language_id.with_language(both, model).first()["language"]["spans"]
@@ -254,15 +279,63 @@ def test_toxicity_on_held_out_rows(odd_docs, spark, data_root):
     rows = toxicity.with_toxicity(documents.join(labels, "doc_id").where(held_out), model).toPandas()
     toxic, plain = rows.toxicity[rows.toxic == 1], rows.toxicity[rows.toxic == 0]
     better = (toxic.to_numpy()[:, None] > plain.to_numpy()[None, :]).mean()
-    # Almost half of the texts labelled toxic hold nothing toxic and can only be ranked by chance.
-    assert better > 0.7
-    assert (plain < 0.5).mean() > 0.95 and (toxic >= 0.5).mean() > 0.4
-    assert (rows.toxic[rows.toxicity >= 0.5] == 1).mean() > 0.6
+    assert better > 0.93
+    assert (plain < 0.5).mean() > 0.95 and (toxic >= 0.5).mean() > 0.85
     odd = toxicity.with_toxicity(odd_docs, model).collect()
     assert all(0 <= r["toxicity"] <= 1 for r in odd) and len(odd) == odd_docs.count()
     assert toxicity.fit_toxicity(documents, labels.limit(0)) is None
 
 
+def test_rare_expressions_follow_from_the_letters_of_others(spark):
+    """Each made-up slur stands in one text only, so only its beginning can give it away."""
+    rng = np.random.default_rng(5)
+    ends = ["".join(rng.choice(list("aeioumnrst"), 5)) for _ in range(1600)]
+    plain = [" ".join(rng.choice(ends[:200], 30)) for _ in range(1600)]
+    texts = [f"{t} zorg{ends[i]} {t}" if i % 4 == 0 else t for i, t in enumerate(plain)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id < 1200"))
+    scored = toxicity.with_toxicity(docs.where("doc_id >= 1200"), model).collect()
+    assert {r["doc_id"] for r in scored if r["toxicity"] >= 0.5} == set(range(1200, 1600, 4))
+
+
+def test_word_leads_equal_the_plain_formula(spark):
+    texts = {0: ["ab abc", "abd ba"], 1: ["abe abc", "abe", "aba ab"]}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts[0] + texts[1] + ["abe abf"])],
+                                 "doc_id long, text string")
+    model = toxicity._fit_models(texts, docs)
+
+    def pairs(words, length):
+        for word in words:
+            line = f"^{word}$"
+            for i in range(length, len(line)):
+                yield line[i - length:i], line[i]
+
+    counts = {label: [w for t in own for w in set(t.split())] for label, own in texts.items()}
+    every = {w for r in docs.collect() for w in r["text"].split()}
+
+    def lead(word):
+        total, line = 0.0, f"^{word}$"
+        for i in range(1, len(line)):
+            for length in reversed(toxicity.CONTEXTS):
+                context, letter = line[i - length:i], line[i]
+                seen = [[c for h, c in pairs(counts[k], length) if h == context] for k in (0, 1)]
+                if i < length or not seen[0] or not seen[1]:
+                    continue
+                shared = [c for h, c in pairs(every, length) if h == context]
+                # A letter that neither class has there keeps the same share of what is freed.
+                share = shared.count(letter) / len(shared) if letter in seen[0] + seen[1] else 1.0
+                p = [(max(s.count(letter) - toxicity.DISCOUNT, 0)
+                      + (toxicity.SHARED_COUNTS + toxicity.DISCOUNT * len(set(s))) * share)
+                     / (len(s) + toxicity.SHARED_COUNTS) for s in seen]
+                total += np.log(p[1] / p[0])
+                break
+        return total
+
+    words = ["ab", "abe", "abc", "abf", "zz", "abd"]
+    assert np.allclose(model.word_leads(words), [lead(w) for w in words])
+
+
 # ---- personal data ----------------------------------------------------------------------
 
 def _luhn(digits):
@@ -326,6 +399,8 @@ def test_quality_counts_equal_plain_ones(documents, odd_docs):
 def test_blocks_of_broken_markup():
     html = "<title>t</title><p>a <b>b</b>c&amp;<p>d<br>e<script>x<p>y</script><ul><li>f<li>g</ul><!-- h -->"
     assert [b.text for b in html_blocks.blocks_of(html)] == ["t", "a bc&", "d e", "f", "g"]
+    parted = "<p>super<wbr>cali<wbr/>fragi<img src=x>listic<br/>one<hr>two"
+    assert [b.text for b in html_blocks.blocks_of(parted)] == ["supercalifragilistic one two"]
     assert html_blocks.blocks_of(None) == html_blocks.blocks_of("") == []
 
 
@@ -350,15 +425,32 @@ def test_page_labeller_on_held_out_layouts(spark, sf001):
 # ---- licences ---------------------------------------------------------------------------
 
 def test_licences_are_inherited_from_the_nearest_folder(spark):
-    files = spark.createDataFrame([
-        ("LICENSE", "Released under the MIT License."), ("a/x.py", "x"), ("a/b/COPYING.txt",
-         "Licensed under the Apache License, Version 2.0."), ("a/b/c/y.py", "y"), ("a/bc/z.py", None),
-        ("a/b/own.py", "code\nLicensed under CC BY-NC 4.0.\ncode"), (None, "no path"), ("a/x.py", "x"),
-        ("a/b/talk.md", "Nobody needs a license to talk about the weather of last week."),
-    ], "path string, text string")
-    rows = license_scan.scan_licenses(files, license_scan.common_templates(spark)).collect()
-    assert len(rows) == 9
-    found = {r["path"]: (r["license"], r["license_from"]) for r in rows}
-    assert found["a/x.py"] == ("MIT", "LICENSE") and found["a/bc/z.py"] == ("MIT", "LICENSE")
-    assert found["a/b/c/y.py"] == found["a/b/talk.md"] == ("Apache-2.0", "a/b/COPYING.txt")
-    assert found["a/b/own.py"] == ("CC-BY-NC-4.0", "a/b/own.py") and found[None] == (None, None)
+    free = "Free Terms, by <owner>\nAnyone may use this work for any purpose."
+    strict = free + " Changed versions need a new name."
+    texts = spark.createDataFrame(
+        [("Free-1", free), ("Strict-1", strict), ("Twin-1", free), (None, "x"), ("Empty-1", "<owner>")],
+        "licence string, text string")
+    held = free.replace("<owner>", "the Old Mill").replace(" ", "\n * ").upper()
+    rows = [
+        ("LICENSE", held), ("a/x.py", "x"), ("a/b/copying.txt", strict.replace("<owner>", "Ann")),
+        ("a/b/c/y.py", "y"), ("a/bc/z.py", None), ("a/license.py", held), ("p/LICENCE.md", ""), ("p/q/r", ""),
+        ("a/tag.c", "// SPDX-License-Identifier: (free-1 OR Other-2)\r\nx"), (None, "no path"),
+        ("a/b/unknown.c", "# SPDX-License-Identifier: Free-10"), ("a/x.py", "x"),
+        ("a/b/long.txt", "word " * 50_000 + held), ("a/far.txt", held.replace("OLD", "OLD " * 20)),
+    ]
+    files = spark.createDataFrame(rows, "path string, content string").withColumn("basis", F.lit(1)).withColumn(
+        "words", F.lit(2))
+    found = license_scan.scan_licences(files, texts)
+    assert found.columns == ["path", "content", "words", "licences", "basis"] and found.count() == len(rows)
+    got = {r["path"]: (r["licences"], r["basis"]) for r in found.collect()}
+    twins = ["Free-1", "Twin-1"]
+    assert got == {
+        "LICENSE": (twins, "file"), "a/x.py": (twins, "folder"), "a/b/copying.txt": (["Strict-1"], "file"),
+        "a/b/c/y.py": (["Strict-1"], "folder"), "a/bc/z.py": (twins, "folder"), "a/license.py": (twins, "file"),
+        "p/LICENCE.md": ([], "folder"), "p/q/r": ([], "folder"), "a/tag.c": (["Free-1"], "file"),
+        None: ([], "none"), "a/b/unknown.c": ([], "file"), "a/b/long.txt": (twins, "file"),
+        "a/far.txt": (twins, "folder"),
+    }
+    assert license_scan.scan_licences(files.limit(0), texts).count() == 0
+    assert {r["basis"] for r in license_scan.scan_licences(files, texts.limit(0)).collect()} == {
+        "file", "folder", "none"}
