@@ -16,15 +16,17 @@ from genrekit.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters.
+    """Sets ``lang`` to the language of each text, and drops texts without one: null or no letter.
 
-    If no document is labelled with a language, there is none to tell apart, and letters decide.
+    The languages are those that ``lang`` has so far. If it has none, there is none to tell apart:
+    letters decide what stays, and ``lang`` stays null.
     """
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.with_language(docs, model, "_language")
-    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).drop("_language")
+    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).withColumn(
+        "lang", F.col("_language.lang")).drop("_language")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,8 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Adds the shard and slot of each document in a reproducible shuffle."""
-    return sharding.assign_shards(docs, ["doc_id"])
+    """Adds the shard and slot of each document in a reproducible shuffle.
+
+    Rows are ordered by id and text. The place in the stored input tells copies apart, so that they
+    don't all fall to one task.
+    """
+    keyed = docs.withColumns({"_text_hash": F.xxhash64("text"), "_copy": F.monotonically_increasing_id()})
+    return sharding.assign_shards(keyed, ["doc_id", "_text_hash", "_copy"]).drop("_text_hash", "_copy")
 
 
 STAGES = [

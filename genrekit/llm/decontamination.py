@@ -1,7 +1,6 @@
 """Finds benchmark items in documents, also when their numbers, names or units were changed.
 
-Both sides become templates: a number, a unit and a name inside a sentence turn into a typed
-placeholder. Windows of template words are hashed and joined. Windows make up a match where they
+Both sides become templates: a number, a unit and a name turn into a typed placeholder. Windows of template words are hashed and joined. Windows make up a match where they
 lie together in the document and in the item's order, and where each value of the item always
 stands for the same value of the document. So a re-parameterised item is found, and a text that
 merely has the same shape, or holds common phrases of the item here and there, is not. Where
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genrekit.llm.words import WordTable, text_chunks
@@ -37,11 +36,18 @@ UNITS = frozenset(
     "minutes hours days weeks months years km/h mph m/s v w kw j kj cal kcal hz khz mhz usd eur "
     "gbp dollars dollar cents euros euro degrees percent % $ € £ °c °f".split()
 )
+#: Words that open sentences with a capital without being names.
+OPENERS = frozenset(
+    "a about after all an and are as at be before both but by can could did do does during each "
+    "every find for from give had has have he her here his how i if in into is it its let many may "
+    "most my name no not of on one or our she should since so some such than that the their then "
+    "there these they this those to under until was we were what when where which while who whom "
+    "whose why will with would yes you your".split()
+)
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[^\w$€£%°+-]+|[^\w$€£%°]+$|\*\*+|_+")
 PLAIN, NUMBER, UNIT, CAPITAL = range(4)
 _SLOT_NAMES = {NUMBER: "number", UNIT: "unit", CAPITAL: "name"}
-_ENDS = (".", "!", "?", ":", '."', '!"', '?"', ".)", "|")
 _MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, WINDOW_WORDS + 1)],
                         np.uint64)
 
@@ -55,28 +61,24 @@ _SLOTS = np.array([0] + [_hash(f"<{_SLOT_NAMES[kind]}>") for kind in (NUMBER, UN
                   np.uint64)
 
 
-def _describe(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: a hash of its lower-cased core, its kind, and whether it ends a sentence."""
+def _describe(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word: a hash of its lower-cased core, and its kind."""
     cores = [_EDGES.sub("", w) for w in words]
     kinds = [
         NUMBER if _NUMBER.fullmatch(c) else UNIT if c.lower() in UNITS
-        else CAPITAL if c[:1].isupper() and c[1:].islower() else PLAIN
+        else CAPITAL if c[:1].isupper() and c[1:].islower() and c.lower() not in OPENERS else PLAIN
         for c in cores
     ]
-    return (np.array([_hash(c.lower()) for c in cores], np.uint64), np.array(kinds, np.int8),
-            np.array([w.endswith(_ENDS) for w in words], bool))
+    return (np.array([_hash(c.lower()) for c in cores], np.uint64), np.array(kinds, np.int8))
 
 
 def _windows(texts: list[str], table: WordTable, bitmap: np.ndarray | None) -> list[list[dict]]:
     words = [text.split() for text in texts]
     lengths = np.array([len(w) for w in words], np.int64)
     starts = np.cumsum(lengths) - lengths
-    values, kinds, ends = table.look_up([w for ws in words for w in ws])
-    kinds = kinds.copy()
-    opens = np.concatenate([[True], ends[:-1]]) if len(ends) else ends
-    opens[starts[lengths > 0]] = True
-    kinds[(kinds == CAPITAL) & opens] = PLAIN
-    after_number = np.concatenate([[False], kinds[:-1] == NUMBER])[:len(kinds)] & ~opens
+    values, kinds = table.look_up([w for ws in words for w in ws])
+    after_number = np.concatenate([[False], kinds[:-1] == NUMBER])[:len(kinds)]
+    after_number[starts[lengths > 0]] = False
     kinds[(values == _IN) & ~after_number] = PLAIN
     template = np.where(kinds == PLAIN, values, _SLOTS[kinds])
     n = max(0, len(template) - WINDOW_WORDS + 1)
@@ -89,6 +91,7 @@ def _windows(texts: list[str], table: WordTable, bitmap: np.ndarray | None) -> l
     hashes ^= hashes >> np.uint64(32)
     text_of = np.repeat(np.arange(len(texts)), lengths)
     whole = text_of[:n] == text_of[len(text_of) - n:]
+    short = [(i, starts[i], lengths[i]) for i in np.flatnonzero((lengths > 0) & (lengths < WINDOW_WORDS))]
     if bitmap is not None:
         bit = hashes & np.uint64(FILTER_BITS - 1)
         whole &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
@@ -99,6 +102,11 @@ def _windows(texts: list[str], table: WordTable, bitmap: np.ndarray | None) -> l
         found[text].append({"hash": int(hashes[i:i + 1].view(np.int64)[0]),
                             "place": int(i - starts[text]), "n_words": int(lengths[text]),
                             "slots": slots[i:i + WINDOW_WORDS].tolist()})
+    for text, start, n_words in short:
+        # Too short for a window: the whole text is one, and only the same words match it.
+        own = (values[start:start + n_words] * _MULTIPLIERS[:n_words]).sum() + np.uint64(n_words)
+        found[text].append({"hash": int(own.astype(np.int64)), "place": 0, "n_words": int(n_words),
+                            "slots": [0] * int(n_words)})
     return found
 
 
@@ -107,7 +115,8 @@ def template_windows(rows: DataFrame, id_col: str, bitmap: np.ndarray | None = N
 
     ``text_key`` tells texts with the same id apart, ``n_words`` is the text's length. ``slots``
     has a number for each word: a hash of the value behind a placeholder, 0 for a plain word.
-    With a ``bitmap``, only windows whose bit is set are returned.
+    With a ``bitmap``, only windows whose bit is set are returned. A text of fewer words than a window
+    is a window of its own.
     """
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -186,14 +195,31 @@ def _matches(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     wanted = materialize(template_windows(items, "item_id"))
     found = template_windows(docs.select("doc_id", "text"), "doc_id", _bitmap(wanted))
-    item = wanted.select("hash", "item_id", F.col("text_key").alias("item_key"), "n_words",
-                         F.col("place").alias("at"), F.col("slots").alias("own"))
+    # A phrase that many items share would meet each of them in every document that holds it. A match
+    # needs several windows of an item, so its most shared ones can wait until another has matched.
+    shared = wanted.groupBy("hash").agg(F.count_distinct("item_id").alias("items"))
+    most_shared = Window.partitionBy("item_id", "text_key").orderBy(F.desc("items"), "hash", "place")
+    needed = F.ceil(F.col("n_words") * least / WINDOW_WORDS)
+    item = materialize(wanted.join(shared, "hash").select(
+        "hash", "item_id", F.col("text_key").alias("item_key"), "n_words", F.col("place").alias("at"),
+        F.col("slots").alias("own"),
+        ((F.row_number().over(most_shared) < needed) & (F.col("items") > 1)).alias("waits")))
+    found = materialize(found.drop("n_words"))
+    first = found.join(item.where(~F.col("waits")), "hash")
+    pair = ["doc_id", "text_key", "item_id", "item_key"]
+    # Ids can be null, so a key of all four stands for them in the join.
+    met = first.select("doc_id", "text_key", "item_id", "item_key").distinct()
+    waiting = met.join(item.where("waits"), ["item_id", "item_key"]).withColumn(
+        "_doc", F.xxhash64("doc_id", "text_key"))
+    late = found.select(F.xxhash64("doc_id", "text_key").alias("_doc"), "hash", "place", "slots").join(
+        waiting, ["_doc", "hash"])
+    columns = [*pair, "n_words", "place", "at", "slots", "own"]
     # Stretches of two item lengths, one starting at each item length: any match lies within one.
     stretch = F.floor(F.col("place") / F.col("n_words"))
     near = (
-        found.drop("n_words").join(item, "hash")
+        first.select(columns).unionByName(late.select(columns))
         .withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
-        .groupBy("doc_id", "text_key", "item_id", "item_key", "n_words", "stretch")
+        .groupBy(*pair, "n_words", "stretch")
         .agg(F.collect_list(F.struct("place", "at", "slots", "own")).alias("windows"))
         .where(F.size(F.array_distinct("windows.at")) * WINDOW_WORDS >= F.col("n_words") * least)
     )
@@ -213,8 +239,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
     Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``. ``covered`` is the share of the
     item's words that its best match covers, ``changed_values`` tells whether any number, name
     or unit differs there. A match is no longer than about the item. Case, punctuation and white
-    space don't matter. Items of fewer than ``WINDOW_WORDS`` words identify nothing. Null texts
-    hold nothing.
+    space don't matter. Items of fewer than ``WINDOW_WORDS`` words are found only where they are a
+    document's whole text. Null texts hold nothing.
     """
     best = F.max(F.struct("covered", (~F.col("changed_values")).alias("same")))
     return _matches(docs, benchmark, least).groupBy("doc_id", "item_id").agg(best.alias("m")).select(

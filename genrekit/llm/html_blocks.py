@@ -13,6 +13,8 @@ INLINE = frozenset(
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Void elements that part the words around them.
+BREAKS = frozenset(["br", "hr"])
 #: Elements whose text is never shown as part of the page.
 HIDDEN = frozenset("head script style template noscript textarea select iframe svg object".split())
 #: An open element of these kinds ends where the next one of the same kind begins.
@@ -60,7 +62,8 @@ class _BlockParser(HTMLParser):
         if tag == "body" and self.hidden:
             self._drop_from(0)  # the head was left open
         if tag in VOID:
-            self.parts.append(" ")
+            if tag in BREAKS:
+                self.parts.append(" ")
             return
         if tag not in INLINE:
             self.end_block()
@@ -76,7 +79,8 @@ class _BlockParser(HTMLParser):
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
-        self.parts.append(" ")
+        if tag in BREAKS or tag not in VOID | INLINE:
+            self.parts.append(" ")
 
     def handle_endtag(self, tag):
         if tag not in INLINE:

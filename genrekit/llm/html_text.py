@@ -73,8 +73,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray):
-    """LSTM over ``x[time, page, input]``; masked steps keep the state."""
+def _forward(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, traced: bool):
+    """LSTM over ``x[time, page, input]``; masked steps keep the state.
+
+    The trace is what ``_backward`` needs of every step.
+    """
     steps, pages, units = x.shape[0], x.shape[1], u.shape[0]
     drive = x @ w
     h, c = np.zeros((pages, units), np.float32), np.zeros((pages, units), np.float32)
@@ -85,7 +88,8 @@ def _forward(x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray):
         g, m = np.tanh(gates[:, 3 * units:]), mask[t][:, None]
         new_c = m * (f * c + i * g) + (1 - m) * c
         new_h = m * (o * np.tanh(new_c)) + (1 - m) * h
-        trace.append((h, c, i, f, o, g, new_c))
+        if traced:
+            trace.append((h, c, i, f, o, g, new_c))
         h, c = new_h, new_c
         outputs[t] = h
     return outputs, trace
@@ -125,10 +129,10 @@ def _padded(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
 Weights = dict[str, np.ndarray]
 
 
-def _scores(x: np.ndarray, mask: np.ndarray, weights: Weights):
+def _scores(x: np.ndarray, mask: np.ndarray, weights: Weights, traced: bool = False):
     """Log-odds of article text by time and page, and the traces of both directions."""
-    ahead, trace = _forward(x, mask, weights["w1"], weights["u1"])
-    back, trace_back = _forward(x[::-1], mask[::-1], weights["w2"], weights["u2"])
+    ahead, trace = _forward(x, mask, weights["w1"], weights["u1"], traced)
+    back, trace_back = _forward(x[::-1], mask[::-1], weights["w2"], weights["u2"], traced)
     both = np.concatenate([ahead, back[::-1], x], axis=2)
     return both @ weights["out"], both, trace, trace_back
 
@@ -154,7 +158,7 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]]) -> Weights:
             lengths = np.array([len(rows) for rows, _ in some])
             x, mask = _padded(np.concatenate([rows for rows, _ in some]), lengths)
             y, _ = _padded(np.concatenate([labels for _, labels in some])[:, None], lengths)
-            score, both, trace, trace_back = _scores(x, mask, weights)
+            score, both, trace, trace_back = _scores(x, mask, weights, traced=True)
             error = mask * (_sigmoid(score) - y[:, :, 0]) / mask.sum()
             into = error[:, :, None] * weights["out"]
             grads = {"out": np.einsum("tp,tpk->k", error, both, optimize=True)}
@@ -189,7 +193,8 @@ def fit_block_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Weights:
     known = pages.where(F.col("html").isNotNull())
     share = min(1.0, sample / max(1, known.count()))
     drawn = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30))
-    texts = sorted(b.text for r in known.where(drawn).select("html").collect()
+    # A page can fill a third of the table: of equal pages only one is fetched.
+    texts = sorted(b.text for r in known.where(drawn).select("html").distinct().collect()
                    for b in blocks_of(r["html"]))
     generated = training_pages(texts or ["a page without any words"], TRAINING_PAGES)
     paths, buckets = {}, _Buckets()
@@ -207,7 +212,8 @@ def _main_texts(pages: list[list[Block]], weights: Weights, paths: dict, buckets
 def with_main_text(pages: DataFrame, weights: Weights, out: str = "text") -> DataFrame:
     """Add ``out``, the article text of each row of ``pages(html)``; null pages have none.
 
-    White space within a block becomes one space, and so does each gap between blocks.
+    White space within a block becomes one space, and so does each gap between blocks. A column named
+    ``out`` is replaced.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 

@@ -7,13 +7,13 @@ language, labels spans. A text's language is the one that most of its letters be
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ SCRIPT_RANGES = [
     (0xFB50, "arabic"), (0xFF00, "latin"), (0xFF66, "kana"), (0x20000, "han"),
 ]
 _STARTS = np.array([start for start, _ in SCRIPT_RANGES])
-_NOT_LETTERS = re.compile(r"[^\w\n]+|[\d_]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\n]+")
 _END = ord("\n")
 
 

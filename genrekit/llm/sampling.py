@@ -33,5 +33,6 @@ def labelled_sample(
         F.col("doc_id").alias("_drawn"), F.col(label_col).alias("_label")).distinct()
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(
         F.broadcast(ids), F.col("doc_id") == F.col("_drawn"))
-    rows = texts.select("text", F.col("_label").alias(label_col)).collect()
+    # A repeated id can bring many copies of its text along, of which one is enough.
+    rows = texts.select("text", F.col("_label").alias(label_col)).distinct().collect()
     return sorted(rows, key=lambda r: (str(r[label_col]), r["text"])), counts
