@@ -9,10 +9,10 @@ own information. Words above one threshold are generalised, above a higher one r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genrekit.llm.columns import SPACE, texts_with_word, with_value
+from genrekit.llm.columns import SPACE, with_value, word_array
 from genrekit.operators.ordering import materialize
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -32,6 +32,8 @@ LEAST_TEXTS = 3
 GENERALISE_FROM = 0.9
 REMOVE_FROM = 0.97
 TERM = "term"
+#: Texts with spans are sent to every task up to this many characters of spans, else joined by a shuffle.
+MOST_SENT_CHARS = 50_000_000
 _WORD = rf"(?<=[{SPACE}])\p{{L}}[\p{{L}}\p{{N}}]++(?=[{SPACE}\p{{P}}])"
 
 
@@ -56,89 +58,137 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """``start``, ``end`` and ``value`` of all matches, in code points, end exclusive.
+def _matches(text: Column, pattern: Column, rank: int) -> Column:
+    """All matches of a pattern in order, each with the size of the gap before it.
 
-    The pieces between matches and the matches themselves add up to the text, so their lengths
-    give the places.
+    ``before`` and ``after`` are the text beside the match, up to the next match; a space stands for
+    the text's start and end. Empty without a match.
     """
-    def fold(values: Column, gaps: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            value = F.get(values, i)
-            start = state["at"] + F.length(F.get(gaps, i))
-            end = start + F.length(value)
-            span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def edge(gap: Column, at_edge: Column) -> Column:
+        return F.when(at_edge & (F.length(gap) <= CONTEXT_CHARS), " ").otherwise("")
 
-        empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), begin, step)["spans"]
+    def each(values: Column, gaps: Column) -> Column:
+        def match(value: Column, i: Column) -> Column:
+            before, after = F.get(gaps, i), F.get(gaps, i + 1)
+            left = F.right(before, F.lit(CONTEXT_CHARS))
+            right = F.left(after, F.lit(CONTEXT_CHARS))
+            return F.struct(
+                F.lit(rank).alias("rank"), i.alias("i"), F.length(before).alias("gap"), value.alias("value"),
+                F.concat(edge(before, i == 0), left).alias("before"),
+                F.concat(right, edge(after, i == F.size(values) - 1)).alias("after"))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.when(text.rlike(pattern), with_value(
-        found, lambda values: with_value(F.split(text, pattern, -1), lambda g: fold(values, g))))
+        return F.transform(values, match)
 
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    return F.when(F.regexp(text, pattern), with_value(found, lambda values: with_value(
+        F.split(text, pattern, -1), lambda gaps: each(values, gaps))))
 
-def _base_spans(text: Column) -> Column:
-    """All valid matches as ``(start, rank, end, kind, value)``, by start, then kind as listed."""
-    def of_kind(rank: int, kind: str) -> Column:
-        valid = F.filter(_located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
-        ranked = F.transform(valid, lambda s: F.struct(
-            s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
-            F.lit(kind).alias("kind"), s["value"].alias("value")))
-        return F.coalesce(ranked, F.array().cast(_SPANS))
 
-    return F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(PATTERNS)]))
+def _placed(texts: DataFrame) -> DataFrame:
+    """One row per match of ``texts(text_key, ..., found)``, with ``start`` and ``end`` in code points.
 
+    The gaps and the matches add up to the text, so a running sum of their lengths gives the places.
+    """
+    each = texts.select(*[c for c in texts.columns if c != "found"], F.explode("found").alias("m"))
+    so_far = Window.partitionBy("text_key", "m.rank").orderBy("m.i").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    length = F.length("m.value")
+    return each.withColumn("end", F.sum(F.col("m.gap") + length).over(so_far).cast("int")).withColumn(
+        "start", F.col("end") - length)
 
-_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+
+def _key(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def _entities(docs: DataFrame) -> DataFrame:
+    """``(text_key, copies, start, end, rank, kind, value, before, after)`` of all entities.
+
+    Equal texts are searched together; ``copies`` counts them.
+    """
+    text = F.col("text")
+    found = F.flatten(F.array_compact(F.array(*[
+        _matches(text, F.lit(pattern), rank) for rank, pattern in enumerate(PATTERNS.values())])))
+    hits = docs.select("text", found.alias("found")).where(F.size("found") > 0)
+    texts = hits.groupBy(_key(text).alias("text_key")).agg(
+        F.first("found").alias("found"), F.count("*").alias("copies"))
+    placed = _placed(texts)
+    valid = F.lit(False)
+    for rank, kind in enumerate(PATTERNS):
+        valid = F.when(F.col("m.rank") == rank, _valid(kind, F.col("m.value"))).otherwise(valid)
+    kinds = F.array(*[F.lit(kind) for kind in PATTERNS])
+    return materialize(placed.where(valid).select(
+        "text_key", "copies", "start", "end", "m.rank", F.get(kinds, F.col("m.rank")).alias("kind"),
+        "m.value", "m.before", "m.after"))
 
 
-def _company(found: DataFrame) -> DataFrame:
-    """``(text_key, entity, word, start, end)``: the words near each entity of each text."""
-    each = found.select("text_key", "text", F.explode("base").alias("s"))
-    start, end = F.col("s.start"), F.col("s.end")
-    first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    last = F.least(end + CONTEXT_CHARS, F.length("text"))
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
-    def near(begin: Column, stop: Column) -> Column:
-        # A space on both sides lets the text's first and last words count.
-        piece = F.concat(F.when(begin == 0, " ").otherwise(""),
-                         F.substr("text", begin + 1, stop - begin),
-                         F.when(stop == F.length("text"), " ").otherwise(""))
-        shift = begin - F.when(begin == 0, 1).otherwise(0)
-        words = F.transform(_located(piece, _WORD), lambda w: F.struct(
-            (w["start"] + shift).alias("start"), (w["end"] + shift).alias("end"),
-            F.lower(w["value"]).alias("word")))
-        return F.coalesce(words, F.array().cast("array<struct<start:int,end:int,word:string>>"))
 
-    return each.select("text_key", F.concat_ws(":", "s.kind", "s.value").alias("entity"),
-                       F.explode(F.concat(near(first, start), near(end, last))).alias("w")
-                       ).select("text_key", "entity", "w.*")
+def _company(entities: DataFrame) -> DataFrame:
+    """``(text_key, copies, entity, word)``: the words near each entity of each text."""
+    words = F.array_union(F.regexp_extract_all(F.lower("before"), F.lit(_WORD), F.lit(0)),
+                          F.regexp_extract_all(F.lower("after"), F.lit(_WORD), F.lit(0)))
+    return entities.select("text_key", "copies", F.concat_ws(":", "kind", "value").alias("entity"),
+                           F.explode(words).alias("word")).distinct()
 
 
-def revealing_words(docs: DataFrame, company: DataFrame, entities: DataFrame) -> DataFrame:
-    """``(entity, word, disclosure)``: words that tell at least ``GENERALISE_FROM`` of an entity.
+def revealing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """``(token, disclosure)``: how words of ``docs`` look that tell at least ``GENERALISE_FROM`` of an
+    entity.
 
     ``disclosure`` is 1 if all texts with the word name the entity, 0 if the two are independent.
-    ``entities(text_key, entity, copies)`` lists them by text; exact copies count in full, but
-    only different texts make a pair worth looking at.
+    Exact copies count in full, but only different texts make a pair worth looking at: what stands
+    beside an entity in one text only would be half of that text.
     """
-    n_docs = docs.count()
-    per_text = company.select("text_key", "entity", "word").distinct()
-    together = (
-        per_text.join(entities, ["text_key", "entity"]).groupBy("entity", "word")
+    total = F.lit(float(max(docs.count(), 1)))
+    together = materialize(
+        _company(entities).groupBy("entity", "word")
         .agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= LEAST_TEXTS)
-    )
-    alone = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    spread = together.join(alone, "entity").join(texts_with_word(docs), "word")
-    total = F.lit(float(max(n_docs, 1)))
+        .where(F.col("texts") >= LEAST_TEXTS))
+    named = entities.select("text_key", "copies", F.concat_ws(":", "kind", "value").alias("entity")).distinct()
+    alone = named.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    tokens = docs.select(F.explode(F.array_distinct(word_array(F.col("text")))).alias("token"))
+    plain = F.regexp_replace(F.lower("token"), r"[^\p{L}\p{N}]+", "")
+    spellings = materialize(tokens.groupBy("token").count().withColumn("word", plain).join(
+        together.select("word").distinct(), "word"))
+    held = spellings.groupBy("word").agg(F.sum("count").alias("n"))
     mutual = F.log2(total * F.col("both") / (F.col("n_entity") * F.greatest("n", "both")))
     own = F.log2(total / F.col("n_entity"))
-    return spread.select(
-        "entity", "word", F.when(own > 0, mutual / own).otherwise(0.0).alias("disclosure")
-    ).where(F.col("disclosure") >= GENERALISE_FROM)
+    told = together.join(alone, "entity").join(held, "word").select(
+        "word", F.when(own > 0, mutual / own).otherwise(0.0).alias("disclosure"))
+    most = told.groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    return materialize(spellings.join(most.where(F.col("disclosure") >= GENERALISE_FROM), "word").select(
+        "token", "disclosure"))
+
+
+def _terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(text_key, terms)``: every place of a revealing word, without the punctuation around it."""
+    action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
+    words = revealing.select("token", action.alias("action"))
+    held = docs.select(_key(F.col("text")).alias("text_key"), F.explode(
+        F.array_distinct(word_array(F.col("text")))).alias("token"))
+    lists = materialize(held.join(words, "token").groupBy("text_key").agg(
+        F.collect_set(F.struct("token", "action")).alias("words")))
+    quoted = F.transform("words", lambda w: F.concat(
+        F.lit(r"\Q"), F.replace(w["token"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat(F.lit(f"(?<![^{SPACE}])(?:"), F.array_join(quoted, "|"), F.lit(f")(?![^{SPACE}])"))
+    with_list = docs.select("text").withColumn("text_key", _key(F.col("text"))).join(
+        _sent_if_small(lists, F.length(F.array_join("words.token", ""))), "text_key")
+    texts = with_list.withColumn("found", _matches(F.col("text"), pattern, len(PATTERNS))).groupBy("text_key").agg(
+        F.first("found").alias("found"), F.first("words").alias("words"))
+    before = F.length(F.regexp_extract("m.value", r"^[^\p{L}\p{N}]*", 0))
+    after = F.length(F.regexp_extract("m.value", r"[^\p{L}\p{N}]*$", 0))
+    means = F.element_at(F.map_from_entries("words"), F.col("m.value"))
+    return _placed(texts).groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(
+        (F.col("start") + before).alias("start"), F.lit(len(PATTERNS)).alias("rank"),
+        (F.col("end") - after).alias("end"), F.lit(TERM).alias("kind"), means.alias("value")))).alias("terms"))
+
+
+def _sent_if_small(rows: DataFrame, chars: Column) -> DataFrame:
+    """``rows``, marked for a broadcast if their measured size allows it."""
+    size = rows.agg(F.sum(chars + 100)).first()[0] or 0
+    return F.broadcast(rows) if size <= MOST_SENT_CHARS else rows
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -149,30 +199,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     so ids may repeat or be null. A null text has no spans. Columns of ``docs`` named like the new
     ones are replaced.
     """
-    kept = docs.drop("base", "terms")
-    found = kept.withColumn("base", _base_spans(F.coalesce("text", F.lit(""))))
-    naming = materialize(
-        found.where(F.size("base") > 0)
-        .select(F.sha2("text", 256).alias("text_key"), "text", "base")
-        .groupBy("text_key").agg(F.first("text").alias("text"), F.first("base").alias("base"),
-                                 F.count("*").alias("copies"))
-    )
-    entities = naming.select("text_key", "copies", F.explode("base").alias("s")).select(
-        "text_key", F.concat_ws(":", "s.kind", "s.value").alias("entity"), "copies").distinct()
-    company = _company(naming)
-    revealing = revealing_words(kept, company, entities)
-    action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
-    terms = company.join(revealing, ["entity", "word"]).groupBy("text_key", "start", "end").agg(
-        F.max(action).alias("value"))
-    per_text = terms.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit(TERM).alias("kind"), "value",
-    ))).alias("terms"))
-    # Texts without entities match nothing; hashes spread them over all tasks.
-    key = F.when(F.size("base") > 0, F.sha2("text", 256)).otherwise(F.xxhash64("text").cast("string"))
-    return found.withColumn("_key", key).join(
-        per_text, F.col("_key") == F.col("text_key"), "left"
-    ).select(*[F.col(f"`{c}`") for c in kept.columns], "base",
-             F.coalesce("terms", F.array().cast(_SPANS)).alias("terms"))
+    names = [c for c in docs.columns if c not in ("base", "terms")]
+    texts = docs.select("text").where("text IS NOT NULL")
+    entities = _entities(texts)
+    base = entities.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(
+        "start", "rank", "end", "kind", "value"))).alias("base"))
+    spans = materialize(base.join(_terms(texts, revealing_words(texts, entities)), "text_key", "full_outer"))
+    size = 40 * (F.coalesce(F.size("base"), F.lit(0)) + F.coalesce(F.size("terms"), F.lit(0)))
+    none = F.array().cast(_SPANS)
+    return docs.select(*[F.col(f"`{c}`") for c in names], _key(F.col("text")).alias("_key")).join(
+        _sent_if_small(spans, size), F.col("_key") == F.col("text_key"), "left"
+    ).select(*[F.col(f"`{c}`") for c in names], F.coalesce("base", none).alias("base"),
+             F.coalesce("terms", none).alias("terms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

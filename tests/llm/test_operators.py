@@ -365,13 +365,25 @@ def test_personal_data_equals_plain_patterns(spark, documents):
         assert [(s["start"], s["rank"], s["end"]) for s in row["base"]] == _plain_spans(row["text"])
 
 
-def test_revealing_words_are_removed(spark):
-    texts = [f"note {i} by Zebulon a.b@c.example about {w} things" for i, w in enumerate("pqrstu")]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + ["other things by day"] * 30)],
-                                 "doc_id long, text string")
+def test_revealing_words_are_removed_everywhere(spark):
+    """Also far from the address, and in texts that don't hold it."""
+    texts = [f"note {i} by Zebulon, a.b@c.example about {w} things {'and more ' * 40} . Zebulon, left"
+             for i, w in enumerate("pqrstu")]
+    texts += ["Zebulon wrote this.", "a zebulon.", "other zebulonic things by day"] + ["other things by day"] * 3000
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn(
+        "terms", F.lit("x")).withColumn("words", F.lit("y"))
     clean = {r["doc_id"]: r["text"] for r in pii.sanitise(docs).collect()}
-    assert "Zebulon" not in clean[0] and "[email]" in clean[0] and "things" in clean[0]
-    assert clean[10] == "other things by day"
+    assert all("Zebulon" not in clean[i] and "[email]" in clean[i] and "things" in clean[i] for i in range(6))
+    assert "Zebulon" not in clean[6] and "wrote" in clean[6] and "zebulon" not in clean[7]
+    assert clean[8] == texts[8] and clean[20] == texts[20] and len(clean) == len(texts)
+    assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_many_addresses_in_one_text(spark):
+    texts = [" ".join(f"mail u{i}@x.example now" for i in range(n)) for n in (4_000, 16_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.find_personal_data(docs).collect():
+        assert [(s["start"], s["rank"], s["end"]) for s in row["base"]] == _plain_spans(row["text"])
 
 
 # ---- quality ----------------------------------------------------------------------------
