@@ -19,6 +19,7 @@ from genrekit.operators import tokens as TK
 from genrekit.operators import vocab as V
 from genrekit.operators.new_words import find_new_words
 from genrekit.operators.ordering import materialize, sequential_ids
+from genrekit.operators.similar import nearest
 from genrekit.plans import corpus_store as CS
 from genrekit.plans import crawl as C
 from genrekit.session import fresh_workspace
@@ -707,3 +708,9 @@ def write_lyric_folder(spark: SparkSession, tables: str) -> DataFrame:
     name = root.rsplit("/", 1)[-1]
     return LF.read_lyric_folder(spark, root).select(
         F.substring("doc_id", F.lit(len(name) + 2), F.char_length("doc_id")).alias("path"), "label", "text")
+
+
+def similar_songs(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten lyrics closest in topic to each lyric, whatever their genre."""
+    _, weights, basis, sigma = _lsi_on_corpus(spark, tables)
+    return nearest(materialize(LSI.project(weights, basis, len(sigma), ["doc_id"])))
