@@ -168,7 +168,7 @@ def _terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     words = revealing.select("token", action.alias("action"))
     held = docs.select(_key(F.col("text")).alias("text_key"), F.explode(
         F.array_distinct(word_array(F.col("text")))).alias("token"))
-    lists = materialize(held.join(words, "token").groupBy("text_key").agg(
+    lists = materialize(held.join(_sent_if_small(words, F.length("token")), "token").groupBy("text_key").agg(
         F.collect_set(F.struct("token", "action")).alias("words")))
     quoted = F.transform("words", lambda w: F.concat(
         F.lit(r"\Q"), F.replace(w["token"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
