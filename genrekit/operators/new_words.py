@@ -6,16 +6,20 @@ A string is likely a word if its characters stand together far more often than c
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genrekit.functions.text import is_han_run, runs
-from genrekit.operators.ordering import materialize
+from genrekit.operators.ordering import store
 
 LONGEST = 4
 MIN_DOCS = 5
 MIN_COHESION = 3.0
 MIN_FREEDOM = 1.0
+#: Characters whose strings one task counts.
+CHARACTERS_AT_ONCE = 500_000
 
 
 def _strings(han: DataFrame, longest: int) -> DataFrame:
@@ -46,12 +50,19 @@ def find_new_words(docs: DataFrame, lexicon: DataFrame, longest: int = LONGEST,
     """
     found = docs.select("doc_id", F.explode(runs(F.col("text"))).alias("run")).where(is_han_run(F.col("run")))
     # Lyrics repeat their lines: each line of a document is cut up once and counts several times.
-    han = materialize(found.groupBy("doc_id", "run").agg(F.count("*").alias("times")))
-    characters = han.agg(F.sum(F.col("times") * F.char_length("run"))).first()[0] or 0
-    by_doc = _strings(han, longest).groupBy("word", "doc_id").agg(F.sum("times").alias("times"))
-    counts = materialize(by_doc.groupBy("word").agg(F.sum("times").alias("n"), F.count("*").alias("n_docs")))
+    han = store(found.groupBy("doc_id", "run").agg(F.count("*").alias("times")))
+    length = F.char_length("run")
+    totals = han.agg(F.sum(F.col("times") * length).alias("all"), F.sum(length).alias("cut")).first()
+    characters = totals["all"] or 0
+    # The strings of a document are counted where its lines are; only sums by string move on.
+    parts = math.ceil((totals["cut"] or 0) / CHARACTERS_AT_ONCE) or 1
+    by_doc = _strings(han.repartition(parts, "doc_id"), longest).groupBy("word", "doc_id").agg(
+        F.sum("times").alias("times"))
+    # A string is in no more documents than its parts, so rarer ones are neither candidates nor parts of any.
+    counts = store(by_doc.groupBy("word").agg(F.sum("times").alias("n"), F.count("*").alias("n_docs")).where(
+        F.col("n_docs") >= min_docs))
     size = F.char_length("word")
-    candidates = counts.where((size >= 2) & (F.col("n_docs") >= min_docs)).join(
+    candidates = counts.where(size >= 2).join(
         lexicon.select("word"), "word", "left_anti")
 
     def known(part: Column, count: str) -> DataFrame:
@@ -62,11 +73,11 @@ def find_new_words(docs: DataFrame, lexicon: DataFrame, longest: int = LONGEST,
         F.substring("word", F.col("cut") + 1, size).alias("_right"))
     halves = cuts.join(known(F.col("word"), "left"), "_left").join(known(F.col("word"), "right"), "_right")
     information = F.log2(F.col("n") * F.lit(float(characters)) / (F.col("left").cast("double") * F.col("right")))
-    tight = materialize(halves.groupBy("word", "n", "n_docs").agg(
+    tight = store(halves.groupBy("word", "n", "n_docs").agg(
         F.round(F.min(information), 6).alias("cohesion")).where(F.col("cohesion") >= min_cohesion))
 
     places = _strings(han, longest).join(tight.select("word"), "word", "left_semi")
-    beside = materialize(places.groupBy(
+    beside = store(places.groupBy(
         "word", F.when(F.col("at") > 1, F.substring("run", F.col("at") - 1, F.lit(1))).alias("before"),
         F.substring("run", F.col("at") + F.col("len"), F.lit(1)).alias("after"),
     ).agg(F.sum("times").alias("times")))

@@ -38,3 +38,11 @@ def test_equal_and_null_keys_get_different_numbers(spark):
     assert sorted(r["i"] for r in out) == [0, 1, 2, 3, 4]
     assert {r["i"] for r in out if r["k"] is None} == {0, 1}
     assert O.sequential_ids(spark.createDataFrame([], "k string"), ["k"], "i").count() == 0
+
+
+def test_a_stored_table_has_its_true_size(spark):
+    many = O.store(spark.range(20).select(
+        F.explode(F.sequence(F.lit(1), F.lit(200_000))).alias("n"), F.rand(1).alias("x")))
+    assert many.count() == 4_000_000
+    size = many._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)) > 10_000_000
