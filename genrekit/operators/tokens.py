@@ -21,11 +21,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genrekit.functions.segment import Segmenter
+from genrekit.functions.slices import in_slices
 from genrekit.functions.text import all_digits, is_han_run, remove_chars, runs
 
 BEST = "best"
@@ -34,6 +35,8 @@ ALL = "all"
 MAX_INLINE_STOP_WORDS = 2000
 # Lexicons up to this size, some 100 MB in memory, are sent to every task.
 MAX_SHARED_WORDS = 1_000_000
+# Texts that a task holds as Python objects at a time.
+TEXTS_AT_ONCE = 128
 
 
 def tokenize(docs: DataFrame, id_cols: list[str], text_col: str = "text",
@@ -215,11 +218,13 @@ def _cut_in_place(docs: DataFrame, id_cols: list[str], text: Column, lexicon: Da
     shared = docs.sparkSession.sparkContext.broadcast(
         ([tuple(w) for w in words if w["word"]], unknown, mode == ALL, frozenset(dropped), drop_digits))
 
-    @F.pandas_udf("array<string>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<string>")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         segmenter = Segmenter(*shared.value)
         for found, is_han in batches:
-            yield pd.Series([segmenter.tokens(*row) for row in zip(found, is_han)], dtype=object)
+            for rows, marks in zip(in_slices(found, TEXTS_AT_ONCE), in_slices(is_han, TEXTS_AT_ONCE)):
+                yield pa.array([segmenter.tokens(*row) for row in zip(rows.to_pylist(), marks.to_pylist())],
+                               pa.list_(pa.string()))
 
     with_runs = docs.select(*id_cols, runs(text).alias("_runs"))
     return with_runs.select(
