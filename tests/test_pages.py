@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from genrekit.functions.html import element_text_of, table_rows_of
+from genrekit.functions.html import PAGES_AT_ONCE, element_text, element_text_of, playlist_links, table_rows_of
+from genrekit.functions.slices import in_slices
 from genrekit.plans import crawl as C
 
 ROW = '<tr><td><span class="txt"><a href="{href}"><b title="{title}">{title}</b></a></span></td></tr>'
@@ -103,3 +105,16 @@ def test_element_text_column(spark):
     df = spark.createDataFrame([(1, _song("x<br>y")), (2, None)], "page_id bigint, html string")
     got = {r["page_id"]: r["t"] for r in df.select("page_id", C.lyric_text(F.col("html")).alias("t")).collect()}
     assert got == {1: "xy", 2: None}
+
+
+def test_large_batches_of_pages_are_parsed_in_slices(spark):
+    n = 2 * PAGES_AT_ONCE + 3
+    pages = spark.createDataFrame(
+        [(i, _list_page((f"T{i}", f"/s{i}")), _song(f"x{i}")) for i in range(n)] + [(n, None, None)],
+        "page_id long, html string, song string").coalesce(1)
+    links = playlist_links(pages).collect()
+    assert sorted(map(tuple, links)) == [(i, 0, f"T{i}", f"/s{i}") for i in range(n)]
+    texts = pages.select("page_id", element_text(F.col("song")).alias("text")).collect()
+    assert sorted(map(tuple, texts)) == [(i, f"x{i}" if i < n else None) for i in range(n + 1)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n))})
+    assert [len(part) for part in in_slices(batch, PAGES_AT_ONCE)] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 3]
