@@ -197,7 +197,8 @@ def with_language(docs: DataFrame, model: LanguageModel, out: str = "language")
         model = LanguageModel(*shared.value)
         table = WordTable(model.describe)
         for batch in batches:
-            rows = [r for chunk in text_chunks(batch) for r in _label_texts(chunk, model, table)]
-            yield pd.DataFrame(rows, columns=["lang", "score", "spans"])
+            for chunk in text_chunks(batch):
+                yield pd.DataFrame(_label_texts(chunk, model, table), columns=["lang", "score", "spans"])
 
-    return docs.withColumn(out, labelled("text"))
+    # Catalyst would work out the labels once more for a filter on them.
+    return docs.withColumn(out, labelled.asNondeterministic()("text"))

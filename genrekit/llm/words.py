@@ -10,7 +10,7 @@ import pandas as pd
 #: Distinct words that one task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 #: Characters of text whose words are held in memory together; a longer text is held alone.
-CHARS_AT_ONCE = 6_000_000
+CHARS_AT_ONCE = 3_000_000
 
 
 class WordTable:

@@ -250,6 +250,12 @@ def test_best_path_equals_brute_force():
                 assert value(path[start:end]) == pytest.approx(best)
 
 
+def test_languages_are_found_once_for_a_filter_on_them(spark, documents):
+    found = language_id.with_language(documents, language_id.fit_languages(documents))
+    plan = found.where(F.col("language.lang") != "und")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_language_of_held_out_and_mixed_texts(spark, documents, odd_docs):
     held_out = F.col("doc_id") % 4 == 1
     model = language_id.fit_languages(documents.where(~held_out))
