@@ -6,10 +6,10 @@ Underwood 1977): starting from random combinations of documents, a block of vect
 ``A^T A`` in each pass, and the singular values are read off the span of all blocks so far, until the
 wanted ones settle.
 
-``A`` is stored sparsely, in blocks of documents with about ``BLOCK_ENTRIES`` entries each. A pass
-sends each block only the rows of its own tokens and gets as many back, so the data moved grows with
-the entries of ``A``. Vectors stay in a table by token; only matrices of the blocks' width reach the
-driver.
+``A`` is stored sparsely, in blocks of documents with about ``BLOCK_ENTRIES`` entries each. In a pass,
+a block of vectors of up to ``SHARED_BYTES`` goes to every task, which returns one sum over all its
+documents, so the data moved does not grow with their number. Larger vectors stay in a table by token:
+each block of documents gets only the rows of its own tokens and sends as many back.
 
 Topic features are ``x V`` (not divided by the singular values); each topic is flipped so
 that its largest absolute loading is positive.
@@ -18,16 +18,19 @@ that its largest absolute loading is positive.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from genrekit.functions.slices import in_slices
 from genrekit.operators.ordering import materialize
 
 TOPICS = 50
@@ -39,6 +42,8 @@ RANK_TOL = 1e-6
 SIGMA_TOL = 1e-5
 MAX_PASSES = 40
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
+#: A matrix with a row per token goes whole to every task up to this size.
+SHARED_BYTES = 100_000_000
 SEED = 42
 #: Entries of a block of documents, about.
 BLOCK_ENTRIES = 250_000
@@ -113,19 +118,51 @@ def _by_token(parts: DataFrame) -> DataFrame:
     return parts.groupBy(F.expr(f"token_id div {TOKENS_AT_ONCE}")).applyInArrow(_add_up, ROWS)
 
 
-def _start(blocks: DataFrame, width: int, seed: int) -> DataFrame:
+def _summed(blocks: DataFrame, size: int, width: int, rows_of: Callable[[dict], np.ndarray]) -> DataFrame:
+    """Adds up ``rows_of(block)``, which has a row for each of the block's tokens, by token.
+
+    Token ids are below ``size``. If all sums fit, each task adds up its own blocks first.
+    """
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each(batches):
+            yield pa.RecordBatch.from_pydict(_table(block["tokens"], rows_of(block)))
+
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros((size, width)), np.zeros(size, bool)
+        for block in _each(batches):
+            total[block["tokens"]] += rows_of(block)
+            seen[block["tokens"]] = True
+        used = np.flatnonzero(seen)
+        for start in range(0, len(used), TOKENS_AT_ONCE):
+            part = used[start:start + TOKENS_AT_ONCE]
+            yield pa.RecordBatch.from_pydict(_table(part, total[part]))
+
+    if not _fits(size, width):
+        return _by_token(blocks.mapInArrow(single, ROWS))
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism
+    return _by_token(blocks.coalesce(tasks).mapInArrow(together, ROWS))
+
+
+def _fits(size: int, width: int) -> bool:
+    return size * width * 8 <= min(SHARED_BYTES, BROADCAST_LIMIT_BYTES)
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in in_slices(batch, 1):
+            yield from row.to_pylist()
+
+
+def _start(blocks: DataFrame, size: int, width: int, seed: int) -> DataFrame:
     """Random combinations of documents, which leave unused tokens without loadings."""
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                docs, places, weights = _entries(block)
-                random = np.random.default_rng([seed, block["block"]])
-                order = np.argsort(places, kind="stable")
-                yield pa.RecordBatch.from_pydict(_table(block["tokens"], _times(
-                    places[order], docs[order], weights[order],
-                    random.standard_normal((int(docs[-1]) + 1, width)))))
+    def combine(block: dict) -> np.ndarray:
+        docs, places, weights = _entries(block)
+        random = np.random.default_rng([seed, block["block"]])
+        order = np.argsort(places, kind="stable")
+        return _times(places[order], docs[order], weights[order],
+                      random.standard_normal((int(docs[-1]) + 1, width)))
 
-    return _by_token(blocks.mapInArrow(combine, ROWS))
+    return _summed(blocks, size, width, combine)
 
 
 def _entries(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,15 +181,33 @@ def _turned(vectors: DataFrame, turn: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(times, ROWS)
 
 
-def _image(blocks: DataFrame, vectors: DataFrame) -> DataFrame:
+def _product(block: dict, rows: np.ndarray) -> np.ndarray:
+    """The block's part of ``A^T A`` times a matrix, of which ``rows`` has those of the block's tokens."""
+    docs, places, weights = _entries(block)
+    by_doc = _times(docs, places, weights, rows)
+    turn = np.argsort(places, kind="stable")
+    return _times(places[turn], docs[turn], weights[turn], by_doc)
+
+
+def _shared(table: DataFrame, size: int, column: str) -> Broadcast[np.ndarray]:
+    """Sends the rows of a matrix to every task, in the order of the token ids, which are below ``size``."""
+    found = table.select("token_id", column).toArrow()
+    rows = _rows(found[column])
+    matrix = np.zeros((size, rows.shape[1]))
+    matrix[found["token_id"].to_numpy()] = rows
+    return table.sparkSession.sparkContext.broadcast(matrix)
+
+
+def _image(blocks: DataFrame, vectors: DataFrame, size: int, width: int) -> DataFrame:
     """``A^T A`` times ``vectors``."""
+    if _fits(size, width):
+        shared = _shared(vectors, size, "data")
+        return _summed(blocks, size, width, lambda block: _product(block, shared.value[block["tokens"]]))
+
     def product(entries: pa.Table, rows: pa.Table) -> pa.Table:
-        docs, places, weights = _entries(entries.to_pylist()[0])
         tokens = rows["token_id"].to_numpy()
         order = np.argsort(tokens)
-        by_doc = _times(docs, places, weights, _rows(rows["data"])[order])
-        turn = np.argsort(places, kind="stable")
-        return pa.table(_table(tokens[order], _times(places[turn], docs[turn], weights[turn], by_doc)))
+        return pa.table(_table(tokens[order], _product(entries.to_pylist()[0], _rows(rows["data"])[order])))
 
     needed = blocks.select(F.col("block").alias("of"), F.explode("tokens").alias("token_id"))
     sent = needed.join(vectors, "token_id").groupBy("of")
@@ -201,13 +256,14 @@ def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int =
     width = k + oversample
     # All vectors so far, side by side: the start, then the image of each orthonormal block. The
     # blocks themselves are only kept as combinations of these, in ``basis``.
-    vectors = materialize(_start(blocks, width, seed))
+    size = 1 + blocks.agg(F.max(F.array_max("tokens"))).first()[0]
+    vectors = materialize(_start(blocks, size, width, seed))
     products = inner_products(vectors, width)
-    size = math.sqrt(np.linalg.eigvalsh(products)[-1])
-    basis = block = _orthonormal(np.eye(width), products, RANK_TOL * size)
+    longest = math.sqrt(np.linalg.eigvalsh(products)[-1])
+    basis = block = _orthonormal(np.eye(width), products, RANK_TOL * longest)
     before = np.zeros(0)
     for _ in range(max_passes):
-        image = _image(blocks, _turned(vectors, block)).withColumnRenamed("data", "image")
+        image = _image(blocks, _turned(vectors, block), size, block.shape[1]).withColumnRenamed("data", "image")
         vectors = materialize(vectors.join(image, "token_id").select(
             "token_id", F.concat("data", "image").alias("data")))
         new = block.shape[1]
@@ -257,21 +313,57 @@ def spectrum_table(spark, sigma: np.ndarray, frobenius_sq: float) -> DataFrame:
     return spark.createDataFrame(rows, "topic int, sigma double, energy double")
 
 
+def _partial_features(weights: DataFrame, basis: DataFrame, size: int, k: int, id_cols: list[str]) -> DataFrame:
+    """``(*id_cols, v)``: the sums of ``x V`` over entries of a row that lie together."""
+    found = basis.select("token_id", "loadings").toArrow()
+    tokens = found["token_id"].to_numpy()
+    matrix, known = np.zeros((size, k)), np.zeros(size, bool)
+    matrix[tokens] = np.array(found["loadings"].to_pylist()).reshape(-1, k)
+    known[tokens] = True
+    shared = weights.sparkSession.sparkContext.broadcast((matrix, known))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix, known = shared.value
+        for batch in batches:
+            batch = batch.filter(pa.array(known[batch["token_id"].to_numpy()]))
+            if not len(batch):
+                continue
+            first = np.zeros(len(batch), bool)
+            first[0] = True
+            for name in id_cols:
+                codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+                first[1:] |= codes[1:] != codes[:-1]
+            starts = np.flatnonzero(first)
+            sums = np.add.reduceat(
+                batch["weight"].to_numpy()[:, None] * matrix[batch["token_id"].to_numpy()], starts)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name].take(pa.array(starts)) for name in id_cols),
+                 pa.array(list(sums), pa.list_(pa.float64()))], [*id_cols, "v"])
+
+    entries = weights.select(*id_cols, F.col("token_id").cast("int"), F.col("weight").cast("double")).where(
+        F.col("token_id").between(0, size - 1) & F.col("weight").isNotNull())
+    schema = T.StructType([*entries.select(*id_cols).schema, T.StructField("v", T.ArrayType(T.DoubleType()))])
+    return entries.mapInArrow(add, schema)
+
+
 def project(weights: DataFrame, basis: DataFrame, k: int, id_cols: list[str],
             rows: DataFrame | None = None) -> DataFrame:
-    """``(*id_cols, features)`` = ``x V`` per row, by a join with the basis on token_id.
+    """``(*id_cols, features)`` = ``x V`` per row.
 
     With ``rows``, every row of it gets features, zeros when it has no weights.
-    The basis is broadcast when its measured size (stored tokens times ``k`` doubles) is under
-    ``BROADCAST_LIMIT_BYTES``: the weights then keep their partitioning, so each row's sum is
-    combined before any shuffle. A larger basis is joined by a shuffle on token_id.
+    A basis of up to ``SHARED_BYTES`` goes to every task, which adds up neighbouring entries of a row
+    before anything moves. A larger one is joined on token_id, up to ``BROADCAST_LIMIT_BYTES`` by a
+    broadcast and else by a shuffle.
     """
     zeros = F.array_repeat(F.lit(0.0), k)
-    if basis.count() * max(k, 1) * 8 <= BROADCAST_LIMIT_BYTES:
-        basis = F.broadcast(basis)
-    scaled = weights.join(basis, "token_id").select(
-        *id_cols, F.transform("loadings", lambda x: x * F.col("weight")).alias("v")
-    )
+    size = 1 + (basis.agg(F.max("token_id")).first()[0] or 0)
+    if k and _fits(size, k):
+        scaled = _partial_features(weights, basis, size, k, id_cols)
+    else:
+        if basis.count() * max(k, 1) * 8 <= BROADCAST_LIMIT_BYTES:
+            basis = F.broadcast(basis)
+        scaled = weights.join(basis, "token_id").select(
+            *id_cols, F.transform("loadings", lambda x: x * F.col("weight")).alias("v"))
     # A partial (map-side combined) vector sum per row: no row's entries are ever gathered.
     summed = scaled.groupBy(*id_cols).agg(
         vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("features")

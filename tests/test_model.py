@@ -270,3 +270,24 @@ def test_projection_without_broadcast_matches(small, monkeypatch, capsys):
     assert broadcast.keys() == shuffled.keys()
     for doc, values in broadcast.items():
         assert np.allclose(values, shuffled[doc], atol=1e-12)
+
+
+def test_large_vectors_stay_in_tables_with_the_same_topics(spark, monkeypatch):
+    monkeypatch.setattr(lsi, "BLOCK_ENTRIES", 1000)
+    dense, weights = _random_weights(spark, (600, 300), 5000)
+    shared = lsi.fit(weights, k=5)[1]
+    monkeypatch.setattr(lsi, "SHARED_BYTES", 0)
+    assert np.allclose(lsi.fit(weights, k=5)[1], shared, rtol=1e-5)
+
+
+def test_neighbouring_weights_are_added_up_before_they_move(spark):
+    weights = spark.range(0, 3000, 1, 1).select(
+        F.when(F.col("id") >= 1000, (F.col("id") / 1000).cast("int").cast("string")).alias("doc_id"),
+        (F.col("id") % 7).cast("int").alias("token_id"), F.lit(1.0).alias("weight"))
+    basis = spark.createDataFrame([(t, [1.0, float(t)]) for t in range(5)], lsi.BASIS)
+    parts = lsi._partial_features(weights, basis, 5, 2, ["doc_id"])
+    assert parts.count() == 3
+    found = {r["doc_id"]: r["features"] for r in lsi.project(weights, basis, 2, ["doc_id"]).collect()}
+    for doc, start in ((None, 0), ("1", 1000), ("2", 2000)):
+        tokens = [i % 7 for i in range(start, start + 1000) if i % 7 < 5]
+        assert found[doc] == [len(tokens), sum(tokens)]
