@@ -60,6 +60,26 @@ ROWS = "token_id int, data binary"
 BASIS = "token_id int, loadings array<double>"
 
 
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for neighbouring entries of a document, so that its id isn't sorted and sent with each."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        docs = batch["doc"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        starts = np.flatnonzero(np.diff(docs, prepend=-1))
+        ends = [*starts[1:], len(docs)]
+        tokens, weights = batch["token_id"].to_numpy(), batch["weight"].to_numpy()
+        yield pa.RecordBatch.from_pydict({
+            "doc": batch["doc"].take(pa.array(starts)),
+            "tokens": [tokens[start:end].tobytes() for start, end in zip(starts, ends)],
+            "weights": [weights[start:end].tobytes() for start, end in zip(starts, ends)]})
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers, which are at least -1, in as few bytes as hold them all."""
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max())))
+
+
 def _pack(weights: DataFrame) -> DataFrame:
     """The entries of ``A`` by blocks of documents; ``places`` point into a block's ``tokens``."""
     entries = weights.where("weight != 0").select(
@@ -68,16 +88,19 @@ def _pack(weights: DataFrame) -> DataFrame:
     blocks = math.ceil(entries.count() / BLOCK_ENTRIES) or 1
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        docs = pd.factorize(rows["doc"].to_pandas())[0]
-        tokens, places = np.unique(rows["token_id"].to_numpy(), return_inverse=True)
+        held = rows["tokens"].to_pylist()
+        docs = np.repeat(pd.factorize(rows["doc"].to_pandas())[0], [len(ids) // 4 for ids in held])
+        tokens, places = np.unique(np.frombuffer(b"".join(held), np.int32), return_inverse=True)
         order = np.argsort(docs, kind="stable")
-        packed = (docs[order].astype(np.int32), places[order].astype(np.int32), rows["weight"].to_numpy()[order])
+        values = np.frombuffer(b"".join(rows["weights"].to_pylist()))
+        packed = (_small(docs[order]), _small(places[order]), values[order])
         return pa.table({"block": [key[0].as_py()],
                          **{name: [array.tobytes()] for name, array in zip(("docs", "places", "weights"), packed)},
                          "tokens": pa.array([tokens], pa.list_(pa.int32()))})
 
     block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block")
-    return materialize(entries.groupBy(block).applyInArrow(pack, _BLOCKS))
+    pieces = entries.mapInArrow(_by_document, "doc string, tokens binary, weights binary")
+    return materialize(pieces.groupBy(block).applyInArrow(pack, _BLOCKS))
 
 
 def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -166,8 +189,9 @@ def _start(blocks: DataFrame, size: int, width: int, seed: int) -> DataFrame:
 
 
 def _entries(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (np.frombuffer(block["docs"], np.int32), np.frombuffer(block["places"], np.int32),
-            np.frombuffer(block["weights"]))
+    weights = np.frombuffer(block["weights"])
+    docs, places = (np.frombuffer(block[name], f"i{len(block[name]) // len(weights)}") for name in ("docs", "places"))
+    return docs, places, weights
 
 
 def _turned(vectors: DataFrame, turn: np.ndarray) -> DataFrame:
@@ -264,6 +288,9 @@ def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int =
     before = np.zeros(0)
     for _ in range(max_passes):
         image = _image(blocks, _turned(vectors, block), size, block.shape[1]).withColumnRenamed("data", "image")
+        if _fits(size, width):
+            # Else all vectors so far would move again in every pass.
+            image = F.broadcast(image)
         vectors = materialize(vectors.join(image, "token_id").select(
             "token_id", F.concat("data", "image").alias("data")))
         new = block.shape[1]

@@ -78,9 +78,16 @@ def tfidf_from_counts(counts: DataFrame, vocab: DataFrame, id_cols: list[str]) -
 
 
 def tfidf(tokens: DataFrame, vocab: DataFrame, id_cols: list[str]) -> DataFrame:
-    """TF-IDF weights, unit length per row; rows without a non-zero weight are absent."""
+    """TF-IDF weights, unit length per row; rows without a non-zero weight are absent.
+
+    Token lists move once, whole, to where their row is counted and normalised, so that no key is
+    sent along with every single token. The number of partitions is given, since short lists unfold
+    to many weights: Spark would merge partitions by the size of the lists.
+    """
+    partitions = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
-        tokens.select(*id_cols, F.explode("tokens").alias("token"))
+        tokens.select(*id_cols, "tokens").repartition(partitions, *id_cols)
+        .select(*id_cols, F.explode("tokens").alias("token"))
         .groupBy(*id_cols, "token")
         .agg(F.count("*").alias("tf"))
     )

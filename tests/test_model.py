@@ -10,6 +10,7 @@ from genrekit import jobs
 from genrekit.operators import lsi
 from genrekit.operators import tokens as TK
 from genrekit.operators import vocab as V
+from genrekit.operators.ordering import store
 from genrekit.plans import score as SC
 from genrekit.plans import train as TR
 from genrekit.plans.model import load_model, save_model
@@ -291,3 +292,20 @@ def test_neighbouring_weights_are_added_up_before_they_move(spark):
     for doc, start in ((None, 0), ("1", 1000), ("2", 2000)):
         tokens = [i % 7 for i in range(start, start + 1000) if i % 7 < 5]
         assert found[doc] == [len(tokens), sum(tokens)]
+
+
+def test_each_text_moves_once_for_its_weights(small, capsys):
+    _, tokens, vocab = small
+    tokens, vocab = store(tokens), store(vocab)
+    capsys.readouterr()
+    V.tfidf(tokens, vocab, ["doc_id"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_weights_of_a_document_are_packed_before_they_move(spark):
+    entries = spark.range(0, 3000, 1, 1).select(
+        (F.col("id") / 1000).cast("int").cast("string").alias("doc"),
+        (F.col("id") % 1000).cast("int").alias("token_id"), F.lit(0.5).alias("weight"))
+    rows = entries.mapInArrow(lsi._by_document, "doc string, tokens binary, weights binary").collect()
+    assert [(r["doc"], len(r["tokens"]), len(r["weights"])) for r in rows] == [
+        (doc, 4000, 8000) for doc in "012"]
