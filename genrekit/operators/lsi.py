@@ -7,8 +7,9 @@ Underwood 1977): starting from random combinations of documents, a block of vect
 wanted ones settle.
 
 ``A`` is stored sparsely, in blocks of documents with about ``BLOCK_ENTRIES`` entries each. In a pass,
-a block of vectors of up to ``SHARED_BYTES`` goes to every task, which returns one sum over all its
-documents, so the data moved does not grow with their number. Larger vectors stay in a table by token:
+a block of vectors goes to every task, which returns one sum over all its documents, so the data moved
+does not grow with their number. With many tokens, this is done for a few vectors at a time, of up to
+``SHARED_BYTES`` together. If not even ``LEAST_COLUMNS`` of them fit, vectors stay in a table by token:
 each block of documents gets only the rows of its own tokens and sends as many back.
 
 Topic features are ``x V`` (not divided by the singular values); each topic is flipped so
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -44,6 +46,8 @@ MAX_PASSES = 40
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
 #: A matrix with a row per token goes whole to every task up to this size.
 SHARED_BYTES = 100_000_000
+#: A matrix is worked on by parts of its columns if so many fit into ``SHARED_BYTES``.
+LEAST_COLUMNS = 10
 SEED = 42
 #: Entries of a block of documents, about.
 BLOCK_ENTRIES = 250_000
@@ -144,12 +148,8 @@ def _by_token(parts: DataFrame) -> DataFrame:
 def _summed(blocks: DataFrame, size: int, width: int, rows_of: Callable[[dict], np.ndarray]) -> DataFrame:
     """Adds up ``rows_of(block)``, which has a row for each of the block's tokens, by token.
 
-    Token ids are below ``size``. If all sums fit, each task adds up its own blocks first.
+    Token ids are below ``size``. Each task adds up its own blocks first.
     """
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each(batches):
-            yield pa.RecordBatch.from_pydict(_table(block["tokens"], rows_of(block)))
-
     def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros((size, width)), np.zeros(size, bool)
         for block in _each(batches):
@@ -160,10 +160,29 @@ def _summed(blocks: DataFrame, size: int, width: int, rows_of: Callable[[dict],
             part = used[start:start + TOKENS_AT_ONCE]
             yield pa.RecordBatch.from_pydict(_table(part, total[part]))
 
-    if not _fits(size, width):
-        return _by_token(blocks.mapInArrow(single, ROWS))
     tasks = blocks.sparkSession.sparkContext.defaultParallelism
-    return _by_token(blocks.coalesce(tasks).mapInArrow(together, ROWS))
+    return materialize(_by_token(blocks.coalesce(tasks).mapInArrow(together, ROWS)))
+
+
+def _parts(size: int, width: int) -> list[slice]:
+    """The columns of a matrix in parts that fit into every task; none if these would be too narrow."""
+    most = min(SHARED_BYTES, BROADCAST_LIMIT_BYTES) // (8 * size)
+    if most < min(width, LEAST_COLUMNS):
+        return []
+    step = math.ceil(width / math.ceil(width / most))
+    return [slice(start, min(start + step, width)) for start in range(0, width, step)]
+
+
+def _side_by_side(first: DataFrame, others: list[DataFrame], size: int, width: int) -> DataFrame:
+    """One matrix of the columns of all, stored. The ``others`` have ``width`` columns together."""
+    for place, other in enumerate(others):
+        other = other.withColumnRenamed("data", f"data{place}")
+        if size * width * 8 <= BROADCAST_LIMIT_BYTES:
+            # Else the first matrix would move, too.
+            other = F.broadcast(other)
+        first = first.join(other, "token_id")
+    return materialize(first.select(
+        "token_id", F.concat("data", *[f"data{place}" for place in range(len(others))]).alias("data")))
 
 
 def _fits(size: int, width: int) -> bool:
@@ -178,14 +197,23 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _start(blocks: DataFrame, size: int, width: int, seed: int) -> DataFrame:
     """Random combinations of documents, which leave unused tokens without loadings."""
-    def combine(block: dict) -> np.ndarray:
+    def combine(block: dict, part: slice = slice(None)) -> np.ndarray:
         docs, places, weights = _entries(block)
         random = np.random.default_rng([seed, block["block"]])
         order = np.argsort(places, kind="stable")
         return _times(places[order], docs[order], weights[order],
-                      random.standard_normal((int(docs[-1]) + 1, width)))
+                      random.standard_normal((int(docs[-1]) + 1, width))[:, part])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each(batches):
+            yield pa.RecordBatch.from_pydict(_table(block["tokens"], combine(block)))
 
-    return _summed(blocks, size, width, combine)
+    parts = _parts(size, width)
+    if not parts:
+        return materialize(_by_token(blocks.mapInArrow(single, ROWS)))
+    first, *others = (_summed(blocks, size, part.stop - part.start, partial(combine, part=part))
+                      for part in parts)
+    return _side_by_side(first, others, size, width) if others else first
 
 
 def _entries(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,11 +250,17 @@ def _shared(table: DataFrame, size: int, column: str) -> Broadcast[np.ndarray]:
     return table.sparkSession.sparkContext.broadcast(matrix)
 
 
-def _image(blocks: DataFrame, vectors: DataFrame, size: int, width: int) -> DataFrame:
-    """``A^T A`` times ``vectors``."""
-    if _fits(size, width):
-        shared = _shared(vectors, size, "data")
-        return _summed(blocks, size, width, lambda block: _product(block, shared.value[block["tokens"]]))
+def _with_image(blocks: DataFrame, vectors: DataFrame, turn: np.ndarray, size: int) -> DataFrame:
+    """``vectors``, and beside them ``A^T A`` times ``vectors`` times ``turn``."""
+    width = turn.shape[1]
+    images = []
+    for part in _parts(size, width):
+        shared = _shared(_turned(vectors, turn[:, part]), size, "data")
+        images.append(_summed(blocks, size, part.stop - part.start,
+                                   lambda block, shared=shared: _product(block, shared.value[block["tokens"]])))
+        shared.destroy()
+    if images:
+        return _side_by_side(vectors, images, size, width)
 
     def product(entries: pa.Table, rows: pa.Table) -> pa.Table:
         tokens = rows["token_id"].to_numpy()
@@ -234,8 +268,9 @@ def _image(blocks: DataFrame, vectors: DataFrame, size: int, width: int) -> Data
         return pa.table(_table(tokens[order], _product(entries.to_pylist()[0], _rows(rows["data"])[order])))
 
     needed = blocks.select(F.col("block").alias("of"), F.explode("tokens").alias("token_id"))
-    sent = needed.join(vectors, "token_id").groupBy("of")
-    return _by_token(blocks.groupBy("block").cogroup(sent).applyInArrow(product, ROWS))
+    sent = needed.join(_turned(vectors, turn), "token_id").groupBy("of")
+    image = _by_token(blocks.groupBy("block").cogroup(sent).applyInArrow(product, ROWS))
+    return _side_by_side(vectors, [image], size, width)
 
 
 def inner_products(vectors: DataFrame, last: int) -> np.ndarray:
@@ -281,18 +316,13 @@ def fit(weights: DataFrame, k: int = TOPICS, seed: int = SEED, oversample: int =
     # All vectors so far, side by side: the start, then the image of each orthonormal block. The
     # blocks themselves are only kept as combinations of these, in ``basis``.
     size = 1 + blocks.agg(F.max(F.array_max("tokens"))).first()[0]
-    vectors = materialize(_start(blocks, size, width, seed))
+    vectors = _start(blocks, size, width, seed)
     products = inner_products(vectors, width)
     longest = math.sqrt(np.linalg.eigvalsh(products)[-1])
     basis = block = _orthonormal(np.eye(width), products, RANK_TOL * longest)
     before = np.zeros(0)
     for _ in range(max_passes):
-        image = _image(blocks, _turned(vectors, block), size, block.shape[1]).withColumnRenamed("data", "image")
-        if _fits(size, width):
-            # Else all vectors so far would move again in every pass.
-            image = F.broadcast(image)
-        vectors = materialize(vectors.join(image, "token_id").select(
-            "token_id", F.concat("data", "image").alias("data")))
+        vectors = _with_image(blocks, vectors, block, size)
         new = block.shape[1]
         side = inner_products(vectors, new)
         products = np.block([[products, side[:-new]], [side[:-new].T, side[-new:]]])

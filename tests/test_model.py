@@ -309,3 +309,20 @@ def test_weights_of_a_document_are_packed_before_they_move(spark):
     rows = entries.mapInArrow(lsi._by_document, "doc string, tokens binary, weights binary").collect()
     assert [(r["doc"], len(r["tokens"]), len(r["weights"])) for r in rows] == [
         (doc, 4000, 8000) for doc in "012"]
+
+
+def test_data_moved_for_a_large_vocabulary_does_not_grow_with_the_documents(spark, monkeypatch):
+    """Vectors that don't fit into a task as a whole are worked on by parts: a sum from each task, not each block."""
+    monkeypatch.setattr(lsi, "BLOCK_ENTRIES", 100)
+    dense, weights = _random_weights(spark, (600, 300), 5000)
+    monkeypatch.setattr(lsi, "SHARED_BYTES", 300 * 8 * 40)
+    moved, by_token = [], lsi._by_token
+
+    def counted(parts):
+        moved.append(parts.count())
+        return by_token(parts)
+
+    monkeypatch.setattr(lsi, "_by_token", counted)
+    sigma = lsi.fit(weights, k=5)[1]
+    assert np.allclose(sigma, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-5)
+    assert max(moved) <= 300 * spark.sparkContext.defaultParallelism
