@@ -94,11 +94,15 @@ def train(spark: SparkSession, docs: DataFrame, lexicon: DataFrame, stop_words:
     tokens_path, _ = stage("tokens", k_tokens, build_tokens)
     tokens = spark.read.parquet(f"{tokens_path}/tokens")
     split = S.holdout_split(tokens.select("doc_id"), params.seed, params.train_fraction)
-    fit_ids = (
-        split.where(F.col("split") == "train").select("doc_id")
-        if params.fit_on == "train" else None
-    )
-    fit_tokens = tokens if fit_ids is None else tokens.join(fit_ids, "doc_id", "left_semi")
+
+    def fitted_on(rows: DataFrame) -> DataFrame:
+        """The rows to fit on. The split follows from a row's own ``doc_id``, so nothing is joined."""
+        if params.fit_on == "all":
+            return rows
+        return S.holdout_split(rows, params.seed, params.train_fraction).where(
+            F.col("split") == "train").drop("split")
+
+    fit_tokens = fitted_on(tokens)
 
     # 2. vocabulary
     split_part = (params.seed, params.train_fraction) if params.fit_on == "train" else None
@@ -122,7 +126,7 @@ def train(spark: SparkSession, docs: DataFrame, lexicon: DataFrame, stop_words:
 
     tfidf_path, _ = stage("tfidf", k_tfidf, build_tfidf)
     weights = spark.read.parquet(f"{tfidf_path}/tfidf")
-    fit_weights = weights if fit_ids is None else weights.join(fit_ids, "doc_id", "left_semi")
+    fit_weights = fitted_on(weights)
 
     # 4. topics
     k_lsi = stage_key("lsi", k_tfidf, params.topics, params.seed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from genrekit import jobs
 from genrekit.operators import lsi
+from genrekit.operators import split as S
 from genrekit.operators import tokens as TK
 from genrekit.operators import vocab as V
 from genrekit.operators.ordering import store
@@ -181,6 +182,27 @@ def test_lsi_fit_that_does_not_settle_fails(spark):
         lsi.fit(weights, k=5, oversample=2, max_passes=2)
 
 
+def test_weights_of_the_train_split_are_picked_where_they_lie(spark, small, tmp_path, monkeypatch, capsys):
+    docs, _, _ = small
+    lexicon = spark.createDataFrame([], "word string, freq bigint")
+    fitted = []
+
+    def seen(weights, *_):
+        capsys.readouterr()
+        weights.explain()
+        fitted.extend([capsys.readouterr().out, {r["doc_id"] for r in weights.collect()}])
+        raise InterruptedError
+
+    monkeypatch.setattr(lsi, "fit", seen)
+    with pytest.raises(InterruptedError):
+        TR.train(spark, docs, lexicon, spark.createDataFrame([("the",)], "word string"), str(tmp_path),
+                 TR.TrainParams(min_df=2, train_fraction=0.5, fit_on="train"))
+    plan, ids = fitted
+    assert "Join" not in plan and "Exchange" not in plan
+    train = {r["doc_id"] for r in S.holdout_split(docs, train_fraction=0.5).where("split = 'train'").collect()}
+    assert ids == train and len(ids) < len(SMALL)
+
+
 def test_lsi_of_no_weights(small):
     _, tokens, vocab = small
     basis, sigma = lsi.fit(V.tfidf(tokens, vocab, ["doc_id"]).where("false"))
