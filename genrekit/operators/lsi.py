@@ -51,8 +51,8 @@ LEAST_COLUMNS = 10
 SEED = 42
 #: Entries of a block of documents, about.
 BLOCK_ENTRIES = 250_000
-#: Entries that are multiplied at once.
-ENTRIES_AT_ONCE = 16_384
+#: Entries that are multiplied at once; their rows of a block of vectors fit into a core's cache.
+ENTRIES_AT_ONCE = 1_024
 #: Tokens whose partial rows are added up together.
 TOKENS_AT_ONCE = 2_048
 #: Partial products of vectors are added up in so many tasks, then by the driver.
